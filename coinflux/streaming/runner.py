@@ -54,3 +54,10 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
+
+
+def read_batches(spark, root: str, fmt: str = "parquet") -> DataFrame:
+    """All rows written by :func:`write_batch` under ``root``, without the batch folder
+    column."""
+    df = spark.read.format(fmt).load(root)
+    return df.drop("batch_id") if "batch_id" in df.columns else df
