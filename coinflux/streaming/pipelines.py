@@ -41,20 +41,35 @@ def distinct_stream_records(messages: DataFrame, delay: str = "1 minute") -> Dat
             .dropDuplicates([*RECORD_ID, "timestamp"]))
 
 
-def hit_stream(messages: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
-    """Valid decoded hits of a message stream, with ``event_time`` watermarked."""
-    hits = ingest.valid_hit_rows(messages).withColumn(
-        "event_time", F.timestamp_micros(F.call_function("div", F.col("t_ns"), F.lit(1000))
-                                         - F.when(F.col("t_ns") % 1000 < 0, 1).otherwise(0)))
-    return hits.withWatermark("event_time", params.disorder)
-
-
-def track_stream(messages: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
-    """Valid decoded tracks of a message stream, with ``event_time`` watermarked."""
-    trks = ingest.valid_track_rows(messages).withColumn(
-        "event_time", F.timestamp_micros(F.call_function("div", F.col("t_ns"), F.lit(1000))
-                                         - F.when(F.col("t_ns") % 1000 < 0, 1).otherwise(0)))
-    return trks.withWatermark("event_time", params.disorder)
+def _event_time(t_ns: Column) -> Column:
+    return F.timestamp_micros(F.call_function("div", t_ns, F.lit(1000))
+                              - F.when(t_ns % 1000 < 0, 1).otherwise(0))
+
+
+def hit_stream(messages: DataFrame, params: Defaults = DEFAULTS, *,
+               distinct_records: bool = True) -> DataFrame:
+    """Valid decoded hits of a message stream, with ``event_time`` watermarked.
+
+    Repeated rows of one broker record are dropped (keyed on the record id and its event
+    time, so the state is released with the watermark); a copy arriving later than the
+    disorder bound is late and dropped anyway.
+    """
+    hits = ingest.valid_hit_rows(messages).withColumn("event_time", _event_time(F.col("t_ns")))
+    hits = hits.withWatermark("event_time", params.disorder)
+    if distinct_records:
+        hits = hits.dropDuplicates([*RECORD_ID, "event_time"])
+    return hits
+
+
+def track_stream(messages: DataFrame, params: Defaults = DEFAULTS, *,
+                 distinct_records: bool = True) -> DataFrame:
+    """Valid decoded tracks of a message stream, ``event_time`` watermarked, repeated
+    rows of a record dropped as in :func:`hit_stream`."""
+    trks = ingest.valid_track_rows(messages).withColumn("event_time", _event_time(F.col("t_ns")))
+    trks = trks.withWatermark("event_time", params.disorder)
+    if distinct_records:
+        trks = trks.dropDuplicates([*RECORD_ID, "event_time"])
+    return trks
 
 
 def _bounded(left_et: Column, right_et: Column, lower_ns: int, upper_ns: int) -> Column:
