@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to
 from coinflux.operators.matching import match_points, range_join
+from coinflux.operators.runs import assign_runs
 from coinflux.schemas import HIT_KEY, TRACK_KEY
 
 
@@ -229,3 +230,21 @@ def signal_rows_per_window(hit_rows: DataFrame, track_rows: DataFrame,
     return (flagged.groupBy(floor_to("t_ns", window_ns).alias("second_start_ns"))
             .agg(F.sum("_rows").alias("hits"),
                  F.sum(F.when(F.col("_sig"), F.col("_rows")).otherwise(0)).alias("signal")))
+
+
+def spill_summary(track_rows: DataFrame, labelled: DataFrame, max_gap_ns: int = 5 * NS_PER_SEC,
+                  chunk_ns: int = NS_PER_MINUTE) -> DataFrame:
+    """Beam spills: runs of distinct tracks and signal hits with gaps of at most
+    ``max_gap_ns`` (a spill lasts a few seconds and spills are further apart than the
+    default gap). Per spill: first and last time, distinct tracks and signal hit keys.
+
+    Signal hits lie within the tolerance of a track, so adding them to the runs changes a
+    spill's span by at most the tolerance and lets one scan count both.
+    """
+    tracks = distinct_tracks(track_rows).select("t_ns", F.lit(1).alias("_trk"), F.lit(0).alias("_sig"))
+    signal = labelled.filter("is_signal").select("t_ns", F.lit(0).alias("_trk"), F.lit(1).alias("_sig"))
+    rows = assign_runs(tracks.unionByName(signal), [], "t_ns", max_gap_ns, chunk_ns, ["_sig"])
+    return (rows.groupBy(F.col("run_start_ns").alias("spill_start_ns"))
+            .agg(F.max("t_ns").alias("spill_end_ns"), F.sum("_trk").cast("long").alias("tracks"),
+                 F.sum("_sig").cast("long").alias("signal_hits"))
+            .filter(F.col("tracks") > 0))

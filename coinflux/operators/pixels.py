@@ -8,11 +8,12 @@ ordered scans, partitioned by pixel *and* a time chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
-from coinflux.functions.timefn import NS_PER_SEC, floor_div, floor_to
+from coinflux.functions.timefn import NS_PER_SEC, floor_to
+from coinflux.operators.runs import assign_runs
 from coinflux.schemas import HIT_KEY
 
 
@@ -78,40 +79,12 @@ def hit_key_aliases(hit_keys: DataFrame) -> DataFrame:
 
 def pixel_bursts(hit_keys: DataFrame, max_gap_ns: int = 1_000_000, min_hits: int = 3,
                  chunk_ns: int = NS_PER_SEC) -> DataFrame:
-    """Runs of a pixel's hits in which each follows the previous by at most ``max_gap_ns``.
-
-    A gaps-and-islands scan that never holds a whole pixel in one task: rows are
-    partitioned by pixel and a time chunk (``chunk_ns`` >= ``max_gap_ns``). A per-chunk
-    summary carries, across chunks, the last time seen and the last burst start, using a
-    window over the (small) summary table; one join brings them back to the rows.
-    """
-    if chunk_ns < max_gap_ns:
-        raise ValueError("chunk_ns must be at least max_gap_ns")
-    rows = hit_keys.select("ix", "iy", "t_ns", "time_sec",
-                           floor_div("t_ns", chunk_ns).alias("_c"))
-    in_chunk = Window.partitionBy("ix", "iy", "_c").orderBy("t_ns", "time_sec")
-    rows = rows.withColumn("_prev", F.lag("t_ns").over(in_chunk))
-    gap_start = (F.col("t_ns") - F.col("_prev")) > max_gap_ns
-    summary = rows.groupBy("ix", "iy", "_c").agg(
-        F.min("t_ns").alias("_first"), F.max("t_ns").alias("_last"),
-        F.max(F.when(gap_start, F.col("t_ns"))).alias("_last_inner_start"))
-    by_pixel = Window.partitionBy("ix", "iy").orderBy("_c")
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(by_pixel))
-    first_is_start = (F.col("_prev_last").isNull()
-                      | ((F.col("_first") - F.col("_prev_last")) > max_gap_ns))
-    summary = summary.withColumn(
-        "_chunk_start", F.coalesce("_last_inner_start", F.when(first_is_start, F.col("_first"))))
-    summary = summary.withColumn(
-        "_carry", F.max("_chunk_start").over(by_pixel.rowsBetween(Window.unboundedPreceding, -1)))
-    rows = rows.join(summary.select("ix", "iy", "_c", "_prev_last", "_carry"),
-                     ["ix", "iy", "_c"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    is_start = prev.isNull() | ((F.col("t_ns") - prev) > max_gap_ns)
-    rows = rows.withColumn("_start_here", F.when(is_start, F.col("t_ns")))
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("start_ns", F.coalesce(F.max("_start_here").over(upto), F.col("_carry")))
-    bursts = rows.groupBy("ix", "iy", "start_ns").agg(F.max("t_ns").alias("end_ns"),
-                                                      F.count(F.lit(1)).alias("hits"))
+    """Runs of a pixel's hits in which each follows the previous by at most ``max_gap_ns``,
+    with at least ``min_hits`` hit keys; see :func:`coinflux.operators.runs.assign_runs`."""
+    rows = assign_runs(hit_keys.select("ix", "iy", "t_ns", "time_sec"), ["ix", "iy"], "t_ns",
+                       max_gap_ns, chunk_ns, ["time_sec"])
+    bursts = rows.groupBy("ix", "iy", F.col("run_start_ns").alias("start_ns")).agg(
+        F.max("t_ns").alias("end_ns"), F.count(F.lit(1)).alias("hits"))
     return bursts.filter(F.col("hits") >= min_hits)
 
 

@@ -1,6 +1,6 @@
 """Approximate and bounded-memory summaries: distinct pixels, quantiles, heavy pixels.
 
-Each keeps a fixed-size mergeable state per group (HyperLogLog++ or a quantile sketch) that
+Each keeps a bounded, mergeable state per group (an HLL sketch or a quantile sketch) that
 partial aggregation combines map-side, so memory does not grow with the data.
 """
 
@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_to
 
 
-def active_pixels(hit_rows: DataFrame, window_ns: int = NS_PER_SEC, rsd: float = 0.01) -> DataFrame:
-    """Per window of event time: estimated distinct (ix, iy), HyperLogLog++ with relative
-    standard deviation ``rsd``; repeated records add nothing."""
+def active_pixels(hit_rows: DataFrame, window_ns: int = NS_PER_SEC, lg_config_k: int = 14) -> DataFrame:
+    """Per window of event time: estimated distinct (ix, iy); repeated records add nothing.
+
+    A DataSketches HLL sketch per window: it keeps exact coupon lists while a window has
+    few pixels (so small counts are not off by one, as register collisions make them in
+    a plain HyperLogLog) and a fixed 2^``lg_config_k``-register sketch beyond that, with a
+    relative standard error of about 1.04 / 2^(``lg_config_k`` / 2) (0.8% by default).
+    """
     pixel = F.col("ix").cast("long") * F.lit(1 << 32) + F.col("iy").cast("long")
+    sketch = F.hll_sketch_agg(pixel, lg_config_k)
     return (hit_rows.groupBy(floor_to("t_ns", window_ns).alias("second_start_ns"))
-            .agg(F.approx_count_distinct(pixel, rsd).cast("double").alias("active_pixels")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("active_pixels")))
 
 
 def hits_per_track_quantiles(groups: DataFrame, window_ns: int = NS_PER_MINUTE,

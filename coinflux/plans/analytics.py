@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_MINUTE, floor_to
+from coinflux.operators.labelling import label_hits
 from coinflux.operators import (coincidence, feed, ingest, monitoring, pixels, sketches,
                                 store, tracks)
 from coinflux.operators.matching import flag_matches
@@ -112,6 +114,12 @@ def tolerance_scan(spark: SparkSession, base_dir: str) -> DataFrame:
                                       core.hit_rows(spark, base_dir))
 
 
+def spill_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Beam spills found from gaps in track times, with tracks and signal hits per spill."""
+    return coincidence.spill_summary(core.track_rows(spark, base_dir),
+                                     core.labelled_with_time(spark, base_dir))
+
+
 def pixel_time_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     return coincidence.pixel_time_offsets(core.track_rows(spark, base_dir),
                                           core.hit_rows(spark, base_dir))
@@ -123,7 +131,7 @@ def track_position_map(spark: SparkSession, base_dir: str) -> DataFrame:
     dt = coincidence.distinct_tracks(core.track_rows(spark, base_dir))
     finite = ~F.isnan("x") & ~F.isnan("y") & (F.abs("x") != float("inf")) & (F.abs("y") != float("inf"))
     dt = dt.filter(finite)
-    flagged = flag_matches(dt, "t_ns", hits, "t_ns", TRACK_KEY, 70_000 * -1, 70_000,
+    flagged = flag_matches(dt, "t_ns", hits, "t_ns", TRACK_KEY, -DEFAULTS.upper_ns, -DEFAULTS.lower_ns,
                            copy_points=True)
     return (flagged.groupBy(F.floor(F.col("x").cast("double")).cast("int").alias("cell_x"),
                             F.floor(F.col("y").cast("double")).cast("int").alias("cell_y"))
@@ -148,7 +156,8 @@ def run_summary_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("n")))
     dt = coincidence.distinct_tracks(core.track_rows(spark, base_dir))
     matched = flag_matches(dt, "t_ns", core.hit_rows(spark, base_dir).select("t_ns"), "t_ns",
-                           TRACK_KEY + ["t_ns"], -70_000, 70_000, copy_points=True)
+                           TRACK_KEY + ["t_ns"], -DEFAULTS.upper_ns, -DEFAULTS.lower_ns,
+                           copy_points=True)
     track_sets = (matched.groupBy(minute)
                   .agg(F.count(F.lit(1)).alias("d"), F.count_if("matched").alias("m")))
     union = (part(hit_recs, hit_records=F.col("n"))
@@ -251,8 +260,8 @@ def replay_time_range(spark: SparkSession, base_dir: str,
     The hit side is filtered before the join; tracks are kept only where they can reach a
     hit of the range (within the tolerance of its edges), which prunes the scan.
     """
-    from coinflux.operators.labelling import label_hits
     hits = core.hit_rows(spark, base_dir).filter(F.col("t_ns").between(from_ns, to_ns - 1))
+    # a track at t pairs with hits in [t + lower, t + upper]
     trks = core.track_rows(spark, base_dir).filter(
-        F.col("t_ns").between(from_ns - 70_000, to_ns - 1 + 70_000))
+        F.col("t_ns").between(from_ns - DEFAULTS.upper_ns, to_ns - 1 - DEFAULTS.lower_ns))
     return label_hits(hits, trks).select(*HIT_KEY, "is_signal")
