@@ -233,7 +233,7 @@ def signal_rows_per_window(hit_rows: DataFrame, track_rows: DataFrame,
 
 
 def spill_summary(track_rows: DataFrame, labelled: DataFrame, max_gap_ns: int = 5 * NS_PER_SEC,
-                  chunk_ns: int = NS_PER_MINUTE) -> DataFrame:
+                  chunk_ns: int = NS_PER_SEC // 10) -> DataFrame:
     """Beam spills: runs of distinct tracks and signal hits with gaps of at most
     ``max_gap_ns`` (a spill lasts a few seconds and spills are further apart than the
     default gap). Per spill: first and last time, distinct tracks and signal hit keys.

@@ -2,7 +2,7 @@
 
 These read the raw record tables (``topic, partition, offset, timestamp, value``) and the
 decoded records, and never hold a whole topic or partition in one task: ordered scans are
-split into time chunks whose summaries carry state across chunk edges.
+split into balanced ranges whose summaries carry state across range edges.
 """
 
 from __future__ import annotations
@@ -48,23 +48,31 @@ def arrival_delay_quantiles(records: DataFrame, quantiles=(0.5, 0.99, 0.999),
 
 
 def late_records(records: DataFrame, delay_ns: int = DEFAULTS.disorder_ns,
-                 chunk_us: int = US_PER_SEC) -> DataFrame:
+                 chunks: int | None = None) -> DataFrame:
     """Records arriving more than ``delay_ns`` behind the largest event time already seen
     on their topic, in arrival order (broker timestamp, partition, offset).
 
-    The running maximum is computed per chunk of arrival time (``chunk_us``) and the
-    maximum of all earlier chunks is carried in from a window over the per-chunk summary,
-    so no task holds a whole topic.
+    The arrival order is cut into ``chunks`` contiguous ranges of balanced size by range
+    partitioning on the full order key (unique per record), so neither a busy second nor
+    one dominant topic lands in a single task. Each range computes its running maximum;
+    the maximum of all earlier ranges is carried in from a window over the per-range
+    summary, whose size is the number of ranges.
     """
-    r = records.select("topic", "partition", "offset", "timestamp", "t_ns",
-                       floor_div(F.unix_micros("timestamp"), chunk_us).alias("_c"))
-    order = Window.partitionBy("topic", "_c").orderBy("timestamp", "partition", "offset")
+    spark = records.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["topic", "timestamp", "partition", "offset"]
+    r = (records.select("topic", "partition", "offset", "timestamp", "t_ns")
+         .repartitionByRange(n, *order)
+         .withColumn("_c", F.spark_partition_id()))
+    # a range may end in one topic and start the next, so ranges are split by topic
+    in_range = Window.partitionBy("_c", "topic").orderBy(*order)
     r = r.withColumn("_seen_in_chunk",
-                     F.max("t_ns").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    summary = r.groupBy("topic", "_c").agg(F.max("t_ns").alias("_chunk_max"))
+                     F.max("t_ns").over(in_range.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = r.groupBy("_c", "topic").agg(F.max("t_ns").alias("_range_max"))
     earlier = Window.partitionBy("topic").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select("topic", "_c", F.max("_chunk_max").over(earlier).alias("_carry"))
-    r = r.join(summary, ["topic", "_c"])
+    summary = summary.select("_c", "topic", F.max("_range_max").over(earlier).alias("_carry"))
+    # one summary row per range and topic: bounded by the number of ranges
+    r = r.join(F.broadcast(summary), ["_c", "topic"])
     seen = F.greatest("_seen_in_chunk", "_carry")
     late = (r.withColumn("seen_max_ns", seen)
             .filter(F.col("t_ns") < F.col("seen_max_ns") - F.lit(delay_ns)))

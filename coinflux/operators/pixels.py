@@ -78,7 +78,7 @@ def hit_key_aliases(hit_keys: DataFrame) -> DataFrame:
 
 
 def pixel_bursts(hit_keys: DataFrame, max_gap_ns: int = 1_000_000, min_hits: int = 3,
-                 chunk_ns: int = NS_PER_SEC) -> DataFrame:
+                 chunk_ns: int = NS_PER_SEC // 10) -> DataFrame:
     """Runs of a pixel's hits in which each follows the previous by at most ``max_gap_ns``,
     with at least ``min_hits`` hit keys; see :func:`coinflux.operators.runs.assign_runs`."""
     rows = assign_runs(hit_keys.select("ix", "iy", "t_ns", "time_sec"), ["ix", "iy"], "t_ns",
