@@ -494,6 +494,50 @@ r3 AS (SELECT r2.ix, r2.iy, r FROM r2 JOIN s3 USING (ix, iy) WHERE abs(r - m) <=
 SELECT ix, iy, avg(r) AS offset_ns, stddev_pop(r) AS spread_ns, count(*) AS kept FROM r3 GROUP BY ALL
 """)
 
+
+_STATS_WITH_LINE = _with(", " + _groups("pair_t_ns") + """
+, stats AS (
+""" + _STATS + """
+)
+SELECT window_start_ns, track_count, avg_hits_per_track,
+       'Tracks: ' || track_count || ' | Avg hits per track: ' || avg_hits_per_track::VARCHAR AS line
+FROM stats
+""")
+
+STATS_REPORT_SQL = "SELECT window_start_ns, line FROM (" + _STATS_WITH_LINE + ")"
+
+COINCIDENCE_JOB_SQL = _STATS_WITH_LINE
+
+LABEL_HITS_JOB_SQL = _with("""
+SELECT ix, iy, time_sec, time_nanosec, is_signal,
+       '{"ix":' || ix || ',"iy":' || iy || ',"timeSec":' || time_sec || ',"timeNanosec":' || time_nanosec
+       || ',"isSignal":' || CASE WHEN is_signal THEN 'true' ELSE 'false' END || '}' AS feed
+FROM labels
+""")
+
+RESUME_LABELS_AFTER_STOP_SQL = _with("""
+, commits AS (
+  SELECT topic, "partition", max(committed_offset) AS c FROM consumer_offsets
+  WHERE group_id = 'coincidence-labeller' GROUP BY ALL
+),
+rh AS (SELECT h.* FROM hits h LEFT JOIN commits c USING (topic, "partition") WHERE c.c IS NULL OR h."offset" >= c.c),
+rt AS (SELECT t.* FROM tracks t LEFT JOIN commits c USING (topic, "partition") WHERE c.c IS NULL OR t."offset" >= c.c)
+SELECT h.ix, h.iy, h.time_sec, h.time_nanosec, bool_or(t.t_ns IS NOT NULL) AS is_signal
+FROM rh h LEFT JOIN rt t ON h.t_ns - t.t_ns BETWEEN -70000 AND 70000
+GROUP BY h.ix, h.iy, h.time_sec, h.time_nanosec
+""")
+
+LIVE_VIEW_SQL = _with("""
+, frames AS (
+  SELECT l.ix, l.iy, l.is_signal,
+         (l.t_ns - (l.t_ns % 100000000 + 100000000) % 100000000) + 100000000 * k.range AS frame_end_ns
+  FROM labels l, range(1, 6) k
+)
+SELECT frame_end_ns, ix, iy, ix::DOUBLE / 240 * 800 AS x, iy::DOUBLE / 240 * 800 AS y,
+       count(*) AS hits, count(*) FILTER (WHERE is_signal) AS signal
+FROM frames GROUP BY ALL
+""")
+
 # Name -> SQL for every query stated above.
 ALL: dict[str, str] = {
     "ingest_hits": INGEST_HITS_SQL,
@@ -539,4 +583,9 @@ ALL: dict[str, str] = {
     "pixel_bursts": PIXEL_BURSTS_SQL,
     "late_rows": LATE_ROWS_SQL,
     "pixel_time_offsets": PIXEL_TIME_OFFSETS_SQL,
+    "stats_report": STATS_REPORT_SQL,
+    "coincidence_job": COINCIDENCE_JOB_SQL,
+    "label_hits_job": LABEL_HITS_JOB_SQL,
+    "resume_labels_after_stop": RESUME_LABELS_AFTER_STOP_SQL,
+    "live_view": LIVE_VIEW_SQL,
 }
