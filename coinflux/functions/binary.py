@@ -23,10 +23,15 @@ def be_uint32(value, offset: int) -> Column:
     return F.conv(_hex(value, offset, 4), 16, 10).cast("long")
 
 
+def int32_from_bits(bits) -> Column:
+    """The signed 32-bit integer whose two's-complement bits are the unsigned BIGINT
+    ``bits``: shifting left then arithmetically right by 32 extends the sign."""
+    return F.shiftright(F.shiftleft(as_col(bits), 32), 32).cast("int")
+
+
 def be_int32(value, offset: int) -> Column:
     """Signed 32-bit big-endian integer at byte ``offset``."""
-    u = be_uint32(value, offset)
-    return F.when(u >= F.lit(1 << 31), u - F.lit(1 << 32)).otherwise(u).cast("int")
+    return int32_from_bits(be_uint32(value, offset))
 
 
 def be_int64(value, offset: int) -> Column:
@@ -39,13 +44,20 @@ def be_int64(value, offset: int) -> Column:
 
 
 def be_float32(value, offset: int) -> Column:
-    """IEEE-754 single-precision float at byte ``offset``, bit-exact.
+    """IEEE-754 single-precision float at byte ``offset``, bit-exact; see
+    :func:`float32_from_bits`."""
+    return float32_from_bits(be_uint32(value, offset))
+
+
+def float32_from_bits(bits) -> Column:
+    """The float32 whose IEEE-754 bits are the unsigned BIGINT ``bits``.
 
-    The 32 bits are split into sign, exponent and mantissa and the value is rebuilt in
+    The bits are split into sign, exponent and mantissa and the value is rebuilt in
     double, where every float32 is exact, then narrowed. Signed zeros, subnormals,
-    infinities and NaN come out as in the payload.
+    infinities and NaN come out as in the payload. ``bits`` is referenced several times,
+    so pass a column (projected once), not the expression that extracts it.
     """
-    bits = be_uint32(value, offset)
+    bits = as_col(bits)
     sign = F.shiftright(bits, 31)
     exponent = F.shiftright(bits, 23).bitwiseAND(0xFF)
     mantissa = bits.bitwiseAND(0x7FFFFF)

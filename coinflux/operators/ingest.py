@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
-from coinflux.functions.binary import be_float32, be_int32, be_int64, byte_length
+from coinflux.functions.binary import (be_int32, be_int64, be_uint32, byte_length,
+                                       float32_from_bits)
 from coinflux.functions.timefn import event_time, nanos
 from coinflux.schemas import TRACK_FLOATS
 from coinflux.sources.messages import RECORD_ID, distinct_records
@@ -53,15 +54,23 @@ def decode_hits(messages: DataFrame, size: int = DEFAULTS.hit_size) -> DataFrame
 
 
 def decode_tracks(messages: DataFrame, size: int = DEFAULTS.track_size) -> DataFrame:
-    """Decode every track row; as :func:`decode_hits` for the 40-byte layout."""
+    """Decode every track row; as :func:`decode_hits` for the 40-byte layout.
+
+    The six 32-bit words are extracted once into columns and the floats rebuilt from them,
+    so each word is parsed once per row.
+    """
     v = F.col("value")
-    decoded = messages.select(
+    words = messages.select(
         *RECORD_ID, "timestamp",
         byte_length(v).alias("value_length"),
-        *[be_float32(v, 4 * i).alias(name) for i, name in enumerate(TRACK_FLOATS)],
+        *[be_uint32(v, 4 * i).alias(f"_w{i}") for i in range(len(TRACK_FLOATS))],
         be_int64(v, 24).alias("time_sec"),
         be_int64(v, 32).alias("time_nanosec"),
     )
+    decoded = words.select(
+        *RECORD_ID, "timestamp", "value_length",
+        *[float32_from_bits(f"_w{i}").alias(name) for i, name in enumerate(TRACK_FLOATS)],
+        "time_sec", "time_nanosec")
     return _with_time_and_reason(decoded, size)
 
 

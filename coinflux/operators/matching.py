@@ -76,12 +76,15 @@ def range_join(left: DataFrame, right: DataFrame, left_t: str, right_t: str,
 PAIR_COLUMNS = ["x", "y", "z", "vx", "vy", "vz", "track_time_sec", "track_time_nanosec",
                 "track_t_ns", "ix", "iy", "hit_time_sec", "hit_time_nanosec", "hit_t_ns",
                 "pair_t_ns"]
+# Broker record ids of the two sides of a pair: track partition and offset, hit partition
+# and offset.
+PAIR_IDS = ["_tp", "_to", "_hp", "_ho"]
 
 
 def pair_tracks_hits(tracks: DataFrame, hits: DataFrame,
                      lower_ns: int = DEFAULTS.lower_ns,
                      upper_ns: int = DEFAULTS.upper_ns, *,
-                     distinct_records: bool = False) -> DataFrame:
+                     distinct_records: bool = False, keep_ids: bool = False) -> DataFrame:
     """Every (track, hit) with lower <= hit t_ns - track t_ns <= upper, both ends inclusive.
 
     ``tracks`` carry ``x, y, z, vx, vy, vz, time_sec, time_nanosec, t_ns`` and ``hits``
@@ -96,8 +99,12 @@ def pair_tracks_hits(tracks: DataFrame, hits: DataFrame,
     deduplication shuffle of each input before the join, repeated pairs are dropped after
     it, grouped by the hit's bucket and the two record ids, which reuses the join's
     partitioning.
+
+    ``keep_ids=True`` instead keeps repeated pairs together with the record ids
+    (:data:`PAIR_IDS`), for consumers that group the pairs anyway and can count each
+    record pair once inside their own aggregate.
     """
-    ids = distinct_records
+    ids = distinct_records or keep_ids
     t = tracks.select("x", "y", "z", "vx", "vy", "vz",
                       F.col("time_sec").alias("track_time_sec"),
                       F.col("time_nanosec").alias("track_time_nanosec"),
@@ -110,11 +117,12 @@ def pair_tracks_hits(tracks: DataFrame, hits: DataFrame,
                     F.col("t_ns").alias("hit_t_ns"),
                     *([F.col("partition").alias("_hp"), F.col("offset").alias("_ho")]
                       if ids else []))
-    pairs = range_join(t, h, "track_t_ns", "hit_t_ns", lower_ns, upper_ns, keep_bucket=ids)
-    if ids:
-        pairs = pairs.dropDuplicates([BUCKET, "_tp", "_to", "_hp", "_ho"])
+    pairs = range_join(t, h, "track_t_ns", "hit_t_ns", lower_ns, upper_ns,
+                       keep_bucket=distinct_records)
+    if distinct_records:
+        pairs = pairs.dropDuplicates([BUCKET, *PAIR_IDS])
     pairs = pairs.withColumn("pair_t_ns", F.greatest("track_t_ns", "hit_t_ns"))
-    return pairs.select(*PAIR_COLUMNS)
+    return pairs.select(*PAIR_COLUMNS, *(PAIR_IDS if keep_ids else []))
 
 
 def match_points(points: DataFrame, point_t: str, windows: DataFrame, window_t: str,

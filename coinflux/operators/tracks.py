@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coinflux.config import DEFAULTS
 from coinflux.functions.text import report_line
 from coinflux.functions.timefn import floor_to
+from coinflux.operators.matching import PAIR_IDS
 
 PAIR_TRACK = ["x", "y", "z", "vx", "vy", "vz", "track_time_sec", "track_time_nanosec"]
 TRACK_OUT = ["x", "y", "z", "vx", "vy", "vz", "time_sec", "time_nanosec"]
@@ -33,13 +34,20 @@ def hits_per_track(pairs: DataFrame, window_ns: int = DEFAULTS.group_window_ns,
     ``anchor="pair"`` windows on the pair time (the later of track and hit), so a track
     whose pairs straddle a window edge gives two rows; ``anchor="track"`` windows on the
     track's own time, one row per track. Lists are sorted by (t_ns, ix, iy, time_sec).
+
+    Pairs carrying record ids (``keep_ids`` of the pairing) are collected as a set over
+    (hit, record ids), so a record pair repeated by repeated input rows counts once while
+    equal payloads at different offsets still count separately.
     """
+    with_ids = all(c in pairs.columns for c in PAIR_IDS)
     elem = F.struct(F.col("hit_t_ns").alias("t_ns"), "ix", "iy",
                     F.col("hit_time_sec").alias("time_sec"),
-                    F.col("hit_time_nanosec").alias("time_nanosec"))
+                    F.col("hit_time_nanosec").alias("time_nanosec"),
+                    *([F.struct(*PAIR_IDS).alias("ids")] if with_ids else []))
+    collect = F.collect_set(elem) if with_ids else F.collect_list(elem)
     grouped = (pairs.withColumn("window_start_ns", _window_column(anchor, window_ns))
                .groupBy(*PAIR_TRACK, "window_start_ns")
-               .agg(F.sort_array(F.collect_list(elem)).alias("_hits")))
+               .agg(F.sort_array(collect).alias("_hits")))
     hits = F.transform("_hits", lambda h: F.struct(h["ix"].alias("ix"), h["iy"].alias("iy"),
                                                    h["time_sec"].alias("time_sec"),
                                                    h["time_nanosec"].alias("time_nanosec")))
@@ -56,12 +64,14 @@ def group_sizes(pairs: DataFrame, window_ns: int = DEFAULTS.group_window_ns,
     """(track, window) groups with their pair counts, without building hit lists.
 
     The statistics only need list sizes, so this counts pairs with a partial aggregate
-    instead of collecting them.
+    instead of collecting them; pairs carrying record ids are counted once per record pair.
     """
     cols = track_cols or PAIR_TRACK
+    count = (F.count_distinct(*[F.col(c) for c in PAIR_IDS]) if all(c in pairs.columns for c in PAIR_IDS)
+             else F.count(F.lit(1)))
     return (pairs.withColumn("window_start_ns", _window_column(anchor, window_ns))
             .groupBy(*cols, "window_start_ns")
-            .agg(F.count(F.lit(1)).alias("hit_count")))
+            .agg(count.alias("hit_count")))
 
 
 def track_stats(groups: DataFrame, window_ns: int = DEFAULTS.stats_window_ns) -> DataFrame:

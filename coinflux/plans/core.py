@@ -50,6 +50,13 @@ def pairs(spark: SparkSession, base_dir: str, lower_ns: int = DEFAULTS.lower_ns,
                                      lower_ns, upper_ns, distinct_records=True)
 
 
+def record_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Track-hit pairs with the record ids of both sides, repeated rows not yet collapsed,
+    for queries that group pairs and count each record pair once in that aggregate."""
+    return matching.pair_tracks_hits(track_rows(spark, base_dir), hit_rows(spark, base_dir),
+                                     keep_ids=True)
+
+
 def interval_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every track record paired with every hit record within +-70 us."""
     return pairs(spark, base_dir)
@@ -80,22 +87,22 @@ def distinct_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hits_per_track(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hit lists per track and millisecond of pair time."""
-    return tracks.hits_per_track(pairs(spark, base_dir), anchor="pair")
+    return tracks.hits_per_track(record_pairs(spark, base_dir), anchor="pair")
 
 
 def hits_per_track_by_track(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hit lists per track, windowed on the track's own time."""
-    return tracks.hits_per_track(pairs(spark, base_dir), anchor="track")
+    return tracks.hits_per_track(record_pairs(spark, base_dir), anchor="track")
 
 
 def track_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per second: track groups and mean hits per group (pair-time windows)."""
-    return tracks.track_stats(tracks.group_sizes(pairs(spark, base_dir), anchor="pair"))
+    return tracks.track_stats(tracks.group_sizes(record_pairs(spark, base_dir), anchor="pair"))
 
 
 def track_stats_by_track(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per second: tracks with hits and their mean hits (track-time windows)."""
-    return tracks.track_stats(tracks.group_sizes(pairs(spark, base_dir), anchor="track"))
+    return tracks.track_stats(tracks.group_sizes(record_pairs(spark, base_dir), anchor="track"))
 
 
 def stats_report(spark: SparkSession, base_dir: str) -> DataFrame:
