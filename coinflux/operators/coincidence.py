@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to
-from coinflux.operators.matching import match_points, range_join
+from coinflux.operators.matching import flag_covered, match_points, range_join
 from coinflux.operators.runs import assign_runs
 from coinflux.schemas import HIT_KEY, TRACK_KEY
 
@@ -37,16 +37,12 @@ def tracks_without_hits(track_rows: DataFrame, hit_rows: DataFrame,
                         upper_ns: int = DEFAULTS.upper_ns) -> DataFrame:
     """Distinct tracks with no hit within ``lower <= hit - track <= upper``.
 
-    The track side is copied into buckets (it is the smaller side) and the flag is
-    computed per track identity.
+    Hit windows are merged into coverage segments, so each track meets at most one
+    segment (no track-hit pairs are formed).
     """
-    tracks = distinct_tracks(track_rows)
-    hits = hit_rows.select("t_ns")
-    flagged = match_points(tracks, "t_ns", hits, "t_ns", TRACK_KEY,
-                           [F.first("_p_t").alias("t_ns"),
-                            F.count("_w_t").alias("_n")],
-                           -upper_ns, -lower_ns, copy_points=True)
-    return flagged.filter(F.col("_n") == 0).select(*TRACK_KEY, "t_ns")
+    flagged = flag_covered(distinct_tracks(track_rows), "t_ns", hit_rows, "t_ns",
+                           [*TRACK_KEY, "t_ns"], -upper_ns, -lower_ns)
+    return flagged.filter(~F.col("matched")).select(*TRACK_KEY, "t_ns")
 
 
 def shared_hits(track_rows: DataFrame, hit_rows: DataFrame,
@@ -225,8 +221,8 @@ def signal_rows_per_window(hit_rows: DataFrame, track_rows: DataFrame,
     matched once.
     """
     per_time = hit_rows.groupBy("t_ns").agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = match_points(per_time, "t_ns", track_rows.select("t_ns"), "t_ns", ["t_ns", "_rows"],
-                           [F.max(F.col("_w_t").isNotNull()).alias("_sig")], lower_ns, upper_ns)
+    flagged = flag_covered(per_time, "t_ns", track_rows, "t_ns", ["t_ns", "_rows"],
+                           lower_ns, upper_ns, flag="_sig")
     return (flagged.groupBy(floor_to("t_ns", window_ns).alias("second_start_ns"))
             .agg(F.sum("_rows").alias("hits"),
                  F.sum(F.when(F.col("_sig"), F.col("_rows")).otherwise(0)).alias("signal")))

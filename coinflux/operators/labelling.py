@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
-from coinflux.operators.matching import flag_matches
+from coinflux.operators.matching import flag_covered
 from coinflux.schemas import HIT_KEY
 
 
@@ -20,12 +20,14 @@ def label_hits(hits: DataFrame, tracks: DataFrame, lower_ns: int = DEFAULTS.lowe
                upper_ns: int = DEFAULTS.upper_ns, *, with_time: bool = False) -> DataFrame:
     """One row per distinct hit key with ``is_signal``.
 
-    ``hits`` need the key columns and ``t_ns``; ``tracks`` need ``t_ns``. Repeated hit rows
-    need no prior deduplication: they collapse in the labelling aggregate, which runs on
-    the partitioning of the bucketed join. ``with_time`` keeps ``t_ns``.
+    ``hits`` need the key columns and ``t_ns``; ``tracks`` need ``t_ns``. The track
+    windows are merged into disjoint coverage segments first, so a hit meets at most one
+    segment and no (hit, track) pairs are formed, however many tracks pile up. Repeated
+    hit rows need no prior deduplication: they collapse in the labelling aggregate, which
+    runs on the partitioning of the join. ``with_time`` keeps ``t_ns``.
     """
     keys = HIT_KEY + ["t_ns"]
-    labelled = flag_matches(hits, "t_ns", tracks, "t_ns", keys, lower_ns, upper_ns,
+    labelled = flag_covered(hits, "t_ns", tracks, "t_ns", keys, lower_ns, upper_ns,
                             flag="is_signal")
     cols = HIT_KEY + (["t_ns"] if with_time else []) + ["is_signal"]
     return labelled.select(*cols)

@@ -107,23 +107,23 @@ def consumer_lag(offsets: DataFrame, messages: DataFrame) -> DataFrame:
     """Per consumer group and topic partition: committed offset (null if never
     committed), end offset and records not yet consumed.
 
-    Groups come from the committed-offsets table, whose size is the number of groups
-    times partitions, not the data; it is broadcast and every record is checked against
-    each group's position.
+    The group list comes from the committed-offsets table (one row per group and
+    partition, independent of the data volume) as a scalar subquery, and every partition
+    row is expanded to one row per group. Records are checked against their group's
+    position through a broadcast of the positions table, which has that same bound.
     """
     recs = messages.select(*RECORD_ID).dropDuplicates(RECORD_ID)
     parts = recs.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    groups = offsets.select("group_id").distinct()
+    groups = offsets.select(F.array_sort(F.collect_set("group_id"))).scalar()
     commits = offsets.groupBy("group_id", "topic", "partition").agg(
         F.max("committed_offset").alias("committed_offset"))
-    positions = (F.broadcast(groups).crossJoin(parts.select("topic", "partition"))
+    positions = (parts.withColumn("group_id", F.explode(groups))
                  .join(commits, ["group_id", "topic", "partition"], "left"))
-    pending = (recs.join(F.broadcast(positions), ["topic", "partition"])
+    pending = (recs.join(F.broadcast(positions.drop("end_offset")), ["topic", "partition"])
                .filter(F.col("committed_offset").isNull()
                        | (F.col("offset") >= F.col("committed_offset")))
                .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))
-    return (positions.join(parts, ["topic", "partition"])
-            .join(pending, ["group_id", "topic", "partition"], "left")
+    return (positions.join(pending, ["group_id", "topic", "partition"], "left")
             .select("group_id", "topic", "partition", "committed_offset", "end_offset",
                     F.coalesce("pending", F.lit(0)).cast("long").alias("pending")))
 

@@ -14,7 +14,7 @@ from coinflux.functions.timefn import NS_PER_MINUTE, floor_to
 from coinflux.operators.labelling import label_hits
 from coinflux.operators import (coincidence, feed, ingest, monitoring, pixels, sketches,
                                 store, tracks)
-from coinflux.operators.matching import flag_matches
+from coinflux.operators.matching import flag_covered
 from coinflux.plans import core, inputs
 from coinflux.schemas import HIT_KEY, TRACK_KEY
 from coinflux.sources.messages import distinct_records
@@ -131,8 +131,8 @@ def track_position_map(spark: SparkSession, base_dir: str) -> DataFrame:
     dt = coincidence.distinct_tracks(core.track_rows(spark, base_dir))
     finite = ~F.isnan("x") & ~F.isnan("y") & (F.abs("x") != float("inf")) & (F.abs("y") != float("inf"))
     dt = dt.filter(finite)
-    flagged = flag_matches(dt, "t_ns", hits, "t_ns", TRACK_KEY, -DEFAULTS.upper_ns, -DEFAULTS.lower_ns,
-                           copy_points=True)
+    flagged = flag_covered(dt, "t_ns", hits, "t_ns", TRACK_KEY + ["t_ns"], -DEFAULTS.upper_ns,
+                           -DEFAULTS.lower_ns)
     return (flagged.groupBy(F.floor(F.col("x").cast("double")).cast("int").alias("cell_x"),
                             F.floor(F.col("y").cast("double")).cast("int").alias("cell_y"))
             .agg(F.count(F.lit(1)).alias("tracks"), F.count_if("matched").alias("matched")))
@@ -155,9 +155,8 @@ def run_summary_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     track_recs = (_track_records(spark, base_dir).groupBy(minute)
                   .agg(F.count(F.lit(1)).alias("n")))
     dt = coincidence.distinct_tracks(core.track_rows(spark, base_dir))
-    matched = flag_matches(dt, "t_ns", core.hit_rows(spark, base_dir).select("t_ns"), "t_ns",
-                           TRACK_KEY + ["t_ns"], -DEFAULTS.upper_ns, -DEFAULTS.lower_ns,
-                           copy_points=True)
+    matched = flag_covered(dt, "t_ns", core.hit_rows(spark, base_dir).select("t_ns"), "t_ns",
+                           TRACK_KEY + ["t_ns"], -DEFAULTS.upper_ns, -DEFAULTS.lower_ns)
     track_sets = (matched.groupBy(minute)
                   .agg(F.count(F.lit(1)).alias("d"), F.count_if("matched").alias("m")))
     union = (part(hit_recs, hit_records=F.col("n"))
