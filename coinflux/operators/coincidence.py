@@ -15,6 +15,7 @@ from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to
 from coinflux.operators.matching import flag_covered, match_points, range_join
 from coinflux.operators.runs import assign_runs
+from coinflux.operators.sweep import count_within
 from coinflux.schemas import HIT_KEY, TRACK_KEY
 
 
@@ -48,10 +49,10 @@ def tracks_without_hits(track_rows: DataFrame, hit_rows: DataFrame,
 def shared_hits(track_rows: DataFrame, hit_rows: DataFrame,
                 lower_ns: int = DEFAULTS.lower_ns, upper_ns: int = DEFAULTS.upper_ns,
                 min_tracks: int = 2) -> DataFrame:
-    """Hit keys within the tolerance of ``min_tracks`` or more distinct tracks."""
-    counted = match_points(distinct_hit_keys(hit_rows), "t_ns", distinct_tracks(track_rows),
-                           "t_ns", HIT_KEY, [F.count("_w_t").alias("tracks")],
-                           lower_ns, upper_ns)
+    """Hit keys within the tolerance of ``min_tracks`` or more distinct tracks, counted by
+    a sweep over time (no hit-track pairs are formed)."""
+    counted = count_within(distinct_hit_keys(hit_rows), "t_ns", distinct_tracks(track_rows),
+                           "t_ns", HIT_KEY, {"tracks": (lower_ns, upper_ns)})
     return counted.filter(F.col("tracks") >= min_tracks)
 
 
@@ -81,10 +82,10 @@ def time_residual_histogram(pairs: DataFrame, bin_ns: int = 1_000) -> DataFrame:
 def hit_multiplicity_histogram(track_rows: DataFrame, hit_rows: DataFrame,
                                lower_ns: int = DEFAULTS.lower_ns,
                                upper_ns: int = DEFAULTS.upper_ns) -> DataFrame:
-    """How many distinct tracks have n distinct hit keys in range, for each n (0 too)."""
-    per_track = match_points(distinct_tracks(track_rows), "t_ns", distinct_hit_keys(hit_rows),
-                             "t_ns", TRACK_KEY, [F.count("_w_t").alias("n")],
-                             -upper_ns, -lower_ns, copy_points=True)
+    """How many distinct tracks have n distinct hit keys in range, for each n (0 too);
+    the per-track counts come from a sweep over time."""
+    per_track = count_within(distinct_tracks(track_rows), "t_ns", distinct_hit_keys(hit_rows),
+                             "t_ns", TRACK_KEY, {"n": (-upper_ns, -lower_ns)})
     return (per_track.groupBy(F.col("n").alias("hits_per_track"))
             .agg(F.count(F.lit(1)).alias("tracks")))
 
@@ -115,28 +116,20 @@ def accidental_coincidences(track_rows: DataFrame, hit_rows: DataFrame,
                             shift_ns: int = 1_000_000,
                             window_ns: int = NS_PER_MINUTE) -> DataFrame:
     """Per minute of track time: distinct tracks, on-time pairs, and pairs in windows
-    shifted by +-``shift_ns``, whose mean estimates random coincidences."""
-    tracks = distinct_tracks(track_rows).select(
-        floor_to("t_ns", window_ns).alias("minute_start_ns"), "t_ns")
-    hits = distinct_hit_keys(hit_rows).select(F.col("t_ns").alias("_h_t"))
+    shifted by +-``shift_ns``, whose mean estimates random coincidences.
+
+    Pairs are counted per track by one sweep over time with three windows, so no pairs
+    are formed, then summed per minute.
+    """
+    # windows on track - hit; a hit shifted by +d after the track has track - hit = -d
     windows = {"on_time": (-tolerance_ns, tolerance_ns),
-               "off_plus": (shift_ns - tolerance_ns, shift_ns + tolerance_ns),
-               "off_minus": (-shift_ns - tolerance_ns, -shift_ns + tolerance_ns)}
-    parts = [tracks.groupBy("minute_start_ns").agg(F.count(F.lit(1)).alias("tracks"))
-             .select("minute_start_ns", "tracks",
-                     *[F.lit(0).cast("long").alias(k) for k in windows])]
-    for name, (lo, hi) in windows.items():
-        pairs = range_join(tracks, hits, "t_ns", "_h_t", lo, hi)
-        parts.append(pairs.groupBy("minute_start_ns").agg(F.count(F.lit(1)).alias(name))
-                     .select("minute_start_ns", F.lit(0).cast("long").alias("tracks"),
-                             *[(F.col(name) if k == name else F.lit(0).cast("long")).alias(k)
-                               for k in windows]))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    summed = union.groupBy("minute_start_ns").agg(
-        *[F.sum(c).alias(c) for c in ["tracks", *windows]])
-    return (summed.filter(F.col("tracks") > 0)
+               "off_plus": (-shift_ns - tolerance_ns, -shift_ns + tolerance_ns),
+               "off_minus": (shift_ns - tolerance_ns, shift_ns + tolerance_ns)}
+    per_track = count_within(distinct_tracks(track_rows), "t_ns", distinct_hit_keys(hit_rows),
+                             "t_ns", [*TRACK_KEY, "t_ns"], windows)
+    return (per_track.groupBy(floor_to("t_ns", window_ns).alias("minute_start_ns"))
+            .agg(F.count(F.lit(1)).alias("tracks"),
+                 *[F.sum(k).alias(k) for k in windows])
             .withColumn("accidental", (F.col("off_plus") + F.col("off_minus")) / 2.0))
 
 

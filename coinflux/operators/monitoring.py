@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_US, floor_div, minute_of
+from coinflux.operators.ranges import with_range
 from coinflux.sources.messages import RECORD_ID, distinct_records
 
 US_PER_SEC = 1_000_000
@@ -52,18 +53,17 @@ def late_records(records: DataFrame, delay_ns: int = DEFAULTS.disorder_ns,
     """Records arriving more than ``delay_ns`` behind the largest event time already seen
     on their topic, in arrival order (broker timestamp, partition, offset).
 
-    The arrival order is cut into ``chunks`` contiguous ranges of balanced size by range
-    partitioning on the full order key (unique per record), so neither a busy second nor
-    one dominant topic lands in a single task. Each range computes its running maximum;
+    Arrival time is cut into ``chunks`` ranges of balanced size at approximate quantiles
+    (:mod:`coinflux.operators.ranges`), so neither a busy second nor one dominant topic
+    lands in a single task. Each range computes its running maximum;
     the maximum of all earlier ranges is carried in from a window over the per-range
     summary, whose size is the number of ranges.
     """
     spark = records.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["topic", "timestamp", "partition", "offset"]
-    r = (records.select("topic", "partition", "offset", "timestamp", "t_ns")
-         .repartitionByRange(n, *order)
-         .withColumn("_c", F.spark_partition_id()))
+    r = with_range(records.select("topic", "partition", "offset", "timestamp", "t_ns"),
+                   F.unix_micros("timestamp"), n)
     # a range may end in one topic and start the next, so ranges are split by topic
     in_range = Window.partitionBy("_c", "topic").orderBy(*order)
     r = r.withColumn("_seen_in_chunk",
