@@ -152,3 +152,23 @@ def test_spills_match_a_sorted_scan(spark, sf001):
     expected = sorted(tuple(s) for s in spills if s[2] > 0)
     got = sorted(tuple(r) for r in analytics.spill_summary(spark, sf001).collect())
     assert got == expected
+
+
+def test_sweep_counts_match_brute_force(spark):
+    from coinflux.operators.sweep import count_within
+    rnd = random.Random(4)
+    base = 1_772_409_600 * 10 ** 9
+    # a dense burst plus spread-out times, several keys, equal times on both sides
+    pts = [(i, rnd.randint(0, 3), base + (rnd.randint(0, 50_000) if i % 4 == 0 else rnd.randint(0, 10 ** 8)))
+           for i in range(400)]
+    evs = [(rnd.randint(0, 3), base + (rnd.randint(0, 50_000) if j % 3 == 0 else rnd.randint(0, 10 ** 8)))
+           for j in range(3000)] + [(k, t) for _, k, t in pts[:50]]
+    windows = {"a": (-70_000, 70_000), "b": (930_000, 1_070_000), "c": (0, 0)}
+    p = spark.createDataFrame(pts, "id long, k int, t long")
+    e = spark.createDataFrame(evs, "k int, t long")
+    got = {r.id: (r.a, r.b, r.c) for r in count_within(p, "t", e, "t", ["id"], windows).collect()}
+    got_k = {r.id: r.a for r in count_within(p, "t", e, "t", ["id"], {"a": windows["a"]},
+                                             match_keys=["k"]).collect()}
+    for i, k, t in pts:
+        assert got[i] == tuple(sum(1 for _, u in evs if lo <= t - u <= hi) for lo, hi in windows.values())
+        assert got_k[i] == sum(1 for kk, u in evs if kk == k and -70_000 <= t - u <= 70_000)
