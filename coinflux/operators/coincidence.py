@@ -15,7 +15,7 @@ from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to
 from coinflux.operators.matching import flag_covered, match_points, range_join
 from coinflux.operators.runs import assign_runs
-from coinflux.operators.sweep import count_within
+from coinflux.operators.sweep import count_within, nearest_events
 from coinflux.schemas import HIT_KEY, TRACK_KEY
 
 
@@ -60,16 +60,31 @@ def nearest_track_per_hit(track_rows: DataFrame, hit_rows: DataFrame,
                           lower_ns: int = DEFAULTS.lower_ns,
                           upper_ns: int = DEFAULTS.upper_ns) -> DataFrame:
     """For each matched hit key: the closest track time (ties to the earlier), the time
-    difference hit - track and the number of distinct track times in range."""
+    difference hit - track and the number of distinct track times in range.
+
+    The closest track before and after each hit and the candidate count come from sweeps
+    over time, so no hit-track pairs are formed however many tracks pile up. The window
+    must contain zero (lower <= 0 <= upper), so the closest track in range is the closest
+    before or after the hit.
+    """
+    if not lower_ns <= 0 <= upper_ns:
+        raise ValueError("the tolerance window must contain zero")
+    keys = distinct_hit_keys(hit_rows)
     track_times = track_rows.select("t_ns").distinct()
-    best = F.min(F.struct(F.abs(F.col("_p_t") - F.col("_w_t")).alias("d"),
-                          F.col("_w_t").alias("t")))
-    agg = match_points(distinct_hit_keys(hit_rows), "t_ns", track_times, "t_ns", HIT_KEY,
-                       [F.first("_p_t").alias("hit_t_ns"), best.alias("_best"),
-                        F.count("_w_t").alias("candidates")], lower_ns, upper_ns)
-    return (agg.filter(F.col("candidates") > 0)
-            .select(*HIT_KEY, F.col("_best.t").alias("track_t_ns"),
-                    (F.col("hit_t_ns") - F.col("_best.t")).alias("delta_ns"), "candidates"))
+    near = nearest_events(keys, "t_ns", track_times, "t_ns", [*HIT_KEY, "t_ns"])
+    counts = count_within(keys, "t_ns", track_times, "t_ns", HIT_KEY,
+                          {"candidates": (lower_ns, upper_ns)})
+    d_prev = F.col("t_ns") - F.col("prev_t")
+    d_next = F.col("next_t") - F.col("t_ns")
+    ok_prev = F.col("prev_t").isNotNull() & (d_prev <= upper_ns) & (d_prev >= lower_ns)
+    ok_next = F.col("next_t").isNotNull() & (-d_next >= lower_ns) & (-d_next <= upper_ns)
+    best = (F.when(ok_prev & ok_next, F.when(d_prev <= d_next, F.col("prev_t"))
+                   .otherwise(F.col("next_t")))
+            .when(ok_prev, F.col("prev_t")).when(ok_next, F.col("next_t")))
+    chosen = near.join(counts, HIT_KEY).withColumn("track_t_ns", best)
+    return (chosen.filter(F.col("candidates") > 0)
+            .select(*HIT_KEY, "track_t_ns", (F.col("t_ns") - F.col("track_t_ns")).alias("delta_ns"),
+                    "candidates"))
 
 
 def time_residual_histogram(pairs: DataFrame, bin_ns: int = 1_000) -> DataFrame:
@@ -137,42 +152,44 @@ def tolerance_scan(track_rows: DataFrame, hit_rows: DataFrame,
                    tolerances: list[int] | None = None) -> DataFrame:
     """Pairs, signal hits and matched tracks for each coincidence tolerance.
 
-    One range join at the widest tolerance; each pair, hit and track is assigned the
-    smallest tolerance that admits it, and the per-tolerance counts are cumulative sums
-    over that (small, fixed) list.
+    All pair-free: pairs per tolerance are summed from per-track window counts (one sweep
+    with a window per tolerance); a hit is signal at a tolerance when its nearest track is
+    within it, and a track matched when its nearest hit is (nearest-event sweeps). The
+    per-tolerance figures come out of one aggregate and are unpivoted to one row each.
     """
     tols = sorted(tolerances or [10_000 * k for k in range(1, 11)])
-    widest = tols[-1]
-    tracks = distinct_tracks(track_rows).select(*[F.col(c).alias(f"_t_{c}") for c in TRACK_KEY],
-                                                F.col("t_ns").alias("_t_t"))
+    tracks = distinct_tracks(track_rows)
     hits = distinct_hit_keys(hit_rows)
-    pairs = range_join(tracks, hits, "_t_t", "t_ns", -widest, widest, keep_bucket=True)
-    pairs = pairs.withColumn("_d", F.abs(F.col("t_ns") - F.col("_t_t")))
-
-    def level(d):
-        expr = None
-        for i, t in reversed(list(enumerate(tols))):
-            expr = F.when(d <= t, F.lit(i)) if expr is None else F.when(d <= t, F.lit(i)).otherwise(expr)
-        return expr
-
-    per_pair = pairs.groupBy(level(F.col("_d")).alias("lvl")).agg(F.count(F.lit(1)).alias("n"))
-    per_hit = (pairs.groupBy("_bucket", *HIT_KEY).agg(F.min("_d").alias("_d"))
-               .groupBy(level(F.col("_d")).alias("lvl")).agg(F.count(F.lit(1)).alias("n")))
-    per_track = (pairs.groupBy(*[f"_t_{c}" for c in TRACK_KEY]).agg(F.min("_d").alias("_d"))
-                 .groupBy(level(F.col("_d")).alias("lvl")).agg(F.count(F.lit(1)).alias("n")))
-    spark = track_rows.sparkSession
-    levels = spark.createDataFrame([(i, t) for i, t in enumerate(tols)], "lvl int, tolerance_ns long")
-    counts = (levels
-              .join(per_pair.withColumnRenamed("n", "p"), "lvl", "left")
-              .join(per_hit.withColumnRenamed("n", "h"), "lvl", "left")
-              .join(per_track.withColumnRenamed("n", "t"), "lvl", "left")
-              .na.fill(0, ["p", "h", "t"]))
-    running = Window.orderBy("lvl").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.select(
-        "tolerance_ns",
-        F.sum("p").over(running).cast("long").alias("pairs"),
-        F.sum("h").over(running).cast("long").alias("signal_hits"),
-        F.sum("t").over(running).cast("long").alias("matched_tracks"))
+    per_track = count_within(tracks, "t_ns", hits, "t_ns", TRACK_KEY,
+                             {f"_p{i}": (-t, t) for i, t in enumerate(tols)})
+    pair_sums = per_track.agg(*[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(len(tols))])
+
+    def nearest_distance(df):
+        d_prev = F.col("t_ns") - F.col("prev_t")
+        d_next = F.col("next_t") - F.col("t_ns")
+        return F.least(d_prev, d_next)
+
+    hit_near = nearest_events(hits, "t_ns", tracks.select("t_ns"), "t_ns", [*HIT_KEY, "t_ns"])
+    hit_sums = hit_near.select(nearest_distance(hit_near).alias("_d")).agg(
+        *[F.count_if(F.col("_d") <= t).alias(f"_h{i}") for i, t in enumerate(tols)])
+    trk_near = nearest_events(tracks, "t_ns", hits.select("t_ns"), "t_ns", [*TRACK_KEY, "t_ns"])
+    trk_sums = trk_near.select(nearest_distance(trk_near).alias("_d")).agg(
+        *[F.count_if(F.col("_d") <= t).alias(f"_m{i}") for i, t in enumerate(tols)])
+    # three one-row aggregates, combined by a union and a final aggregate (no join)
+    parts = [pair_sums, hit_sums, trk_sums]
+    cols = [c for part in parts for c in part.columns]
+    union = None
+    for part in parts:
+        filled = part.select(*[(F.col(c) if c in part.columns else F.lit(None).cast("long")).alias(c)
+                               for c in cols])
+        union = filled if union is None else union.unionByName(filled)
+    row = union.agg(*[F.max(c).alias(c) for c in cols])
+    levels = F.array(*[F.struct(F.lit(t).cast("long").alias("tolerance_ns"),
+                                F.coalesce(F.col(f"_p{i}"), F.lit(0)).cast("long").alias("pairs"),
+                                F.col(f"_h{i}").cast("long").alias("signal_hits"),
+                                F.col(f"_m{i}").cast("long").alias("matched_tracks"))
+                       for i, t in enumerate(tols)])
+    return row.select(F.explode(levels).alias("_l")).select("_l.*")
 
 
 def pixel_time_offsets(track_rows: DataFrame, hit_rows: DataFrame,
