@@ -1,8 +1,8 @@
 """Clusters of hits touching in space and time: connected components of a link graph.
 
 Two hits are linked when their pixels differ by at most one in each direction and their
-times by at most the tolerance. Links are found with the bucketed range join (keyed on
-time bucket and pixel column), and components with the alternating large-star /
+times by at most the tolerance. A sparse set of edges with the same components is built
+with sweeps over time (see :func:`links`), and components with the alternating large-star /
 small-star algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
 2014), which converges in O(log n) rounds of joins and aggregates. Each round's edges are
 checkpointed to the shared checkpoint folder so lineage stays short and a lost executor
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS, checkpoint_root
-from coinflux.operators.matching import bucket_width, point_bucket, window_buckets
+from coinflux.operators.runs import assign_runs
+from coinflux.operators.sweep import nearest_events
 
 
 def _node(prefix: str = "") -> F.Column:
@@ -26,30 +27,49 @@ def _node(prefix: str = "") -> F.Column:
                       for c in ("t_ns", "ix", "iy", "time_sec", "time_nanosec")])
 
 
-def links(hit_keys: DataFrame, tolerance_ns: int = DEFAULTS.upper_ns,
-          pixel_reach: int = 1) -> DataFrame:
-    """Undirected links (u < v) between distinct hit keys that touch in space and time.
+def links(hit_keys: DataFrame, tolerance_ns: int = DEFAULTS.upper_ns) -> DataFrame:
+    """Edges (u, v) whose connected components are the clusters of hits touching in space
+    (|dix|, |diy| <= 1) and time (|dt| <= tolerance), with at most 17 edges per hit.
 
-    One side is copied into the time buckets and pixel columns it can reach (2 x 3
-    copies), the other stays put; the join key is (bucket, ix) and the exact row and time
-    conditions are checked on the candidates.
+    Forming every touching pair would be quadratic in a busy pixel. Instead: within a
+    pixel, hits form runs along time (gaps <= tolerance) and each hit is linked to its
+    run's first member; across pixels, each hit is linked to the nearest hit before and
+    after it in each of the eight neighbouring pixels, when within the tolerance. Any
+    other touching neighbour lies, in time, between the hit and one of those two, hence
+    in the same run as it, so the components are the same.
     """
-    width = bucket_width(-tolerance_ns, tolerance_ns)
-    a = hit_keys.select(_node().alias("u"), F.col("ix").cast("long").alias("a_ix"),
-                        F.col("iy").cast("long").alias("a_iy"),
-                        F.col("t_ns").alias("a_t"),
-                        F.explode(window_buckets("t_ns", -tolerance_ns, tolerance_ns, width)).alias("a_b"))
-    a = a.withColumn("a_col", F.explode(F.sequence(F.col("a_ix") - pixel_reach,
-                                                   F.col("a_ix") + pixel_reach)))
-    b = hit_keys.select(_node().alias("v"), F.col("ix").cast("long").alias("b_ix"),
-                        F.col("iy").cast("long").alias("b_iy"),
-                        F.col("t_ns").alias("b_t"),
-                        point_bucket(F.col("t_ns"), width).alias("b_b"))
-    cond = ((F.col("a_b") == F.col("b_b")) & (F.col("a_col") == F.col("b_ix"))
-            & (F.abs(F.col("a_iy") - F.col("b_iy")) <= pixel_reach)
-            & (F.abs(F.col("b_t") - F.col("a_t")) <= tolerance_ns)
-            & (F.col("u") < F.col("v")))
-    return a.join(b, cond).select("u", "v")
+    nodes = hit_keys.select(_node().alias("node"), F.col("ix").cast("long").alias("px"),
+                            F.col("iy").cast("long").alias("py"), "t_ns")
+    # same pixel: runs along time
+    runs = assign_runs(nodes, ["px", "py"], "t_ns", tolerance_ns, ranges=None,
+                       order_cols=["node"])
+    firsts = runs.groupBy("px", "py", "run_start_ns").agg(F.min("node").alias("first"))
+    same = (runs.join(firsts, ["px", "py", "run_start_ns"])
+            .filter(F.col("node") != F.col("first"))
+            .select(F.col("node").alias("u"), F.col("first").alias("v")))
+    # neighbouring pixels: nearest hit before and after, per direction
+    offsets = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
+    probes = nodes.select(
+        "node", "t_ns",
+        F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                            for dx, dy in offsets])).alias("_o"))
+    probes = probes.select("node", "t_ns", (F.col("_o.dx") + 0).alias("dx"),
+                           (F.col("_o.dy") + 0).alias("dy"))
+    probes = probes.join(nodes.select("node", "px", "py"), "node").select(
+        "node", "dx", "dy", "t_ns", (F.col("px") + F.col("dx")).alias("px"),
+        (F.col("py") + F.col("dy")).alias("py"))
+    near = nearest_events(probes, "t_ns", nodes, "t_ns", ["node", "dx", "dy", "t_ns", "px", "py"],
+                          match_keys=["px", "py"])
+    reps = nodes.groupBy("px", "py", F.col("t_ns").alias("at")).agg(F.min("node").alias("rep"))
+    sides = []
+    for side in ("prev_t", "next_t"):
+        hit = near.filter(F.col(side).isNotNull()
+                          & (F.abs(F.col(side) - F.col("t_ns")) <= tolerance_ns))
+        sides.append(hit.join(reps, (hit["px"] == reps["px"]) & (hit["py"] == reps["py"])
+                              & (hit[side] == reps["at"]))
+                     .select(hit["node"].alias("u"), reps["rep"].alias("v")))
+    edges = same.unionByName(sides[0]).unionByName(sides[1])
+    return edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -108,22 +108,14 @@ def hit_multiplicity_histogram(track_rows: DataFrame, hit_rows: DataFrame,
 def track_pileup_per_second(track_rows: DataFrame, tolerance_ns: int = DEFAULTS.upper_ns,
                             window_ns: int = NS_PER_SEC) -> DataFrame:
     """Per second: distinct tracks, and those with another distinct track within
-    ``tolerance_ns`` (equal times count)."""
+    ``tolerance_ns`` (equal times count). Each track counts the distinct tracks around it
+    with a sweep over time, itself included, so no track pairs are formed."""
     tracks = distinct_tracks(track_rows)
-    other = tracks.select(*[F.col(c).alias(f"_o_{c}") for c in TRACK_KEY],
-                          F.col("t_ns").alias("_o_t"))
-    same = None
-    for c in TRACK_KEY:
-        eq = F.col(c) == F.col(f"_o_{c}")
-        same = eq if same is None else same & eq
-    joined = range_join(other, tracks, "_o_t", "t_ns", -tolerance_ns, tolerance_ns,
-                        how="right_outer", extra=~same, keep_bucket=True)
-    flagged = (joined.groupBy("_bucket", *TRACK_KEY)
-               .agg(F.first("t_ns").alias("t_ns"),
-                    F.max(F.col("_o_t").isNotNull()).alias("piled")))
-    return (flagged.groupBy(floor_to("t_ns", window_ns).alias("second_start_ns"))
+    counted = count_within(tracks, "t_ns", tracks, "t_ns", [*TRACK_KEY, "t_ns"],
+                           {"_around": (-tolerance_ns, tolerance_ns)})
+    return (counted.groupBy(floor_to("t_ns", window_ns).alias("second_start_ns"))
             .agg(F.count(F.lit(1)).alias("tracks"),
-                 F.count_if("piled").alias("piled_up")))
+                 F.count_if(F.col("_around") > 1).alias("piled_up")))
 
 
 def accidental_coincidences(track_rows: DataFrame, hit_rows: DataFrame,
