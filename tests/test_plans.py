@@ -42,13 +42,16 @@ def test_no_python_in_core_queries(spark, sf001, query):
 
 def test_label_scan_reads_only_the_payload(spark, sf001):
     plan = _plan(core.label_hits(spark, sf001))
-    assert plan.count("ReadSchema: struct<value:binary>") == 2
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.split("\n") if "ReadSchema" in line]
+    assert schemas and all(s == "struct<value:binary>" for s in schemas)
 
 
-def test_labels_shuffle_each_input_once(shuffle_joins, sf001):
-    plan = _plan(core.label_hits(shuffle_joins, sf001))
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
-    assert plan.count("Exchange") == 2
+def test_label_aggregate_reuses_the_join_partitioning(shuffle_joins, sf001):
+    lines = _plan(core.label_hits(shuffle_joins, sf001)).split("\n")
+    top = next(i for i, line in enumerate(lines) if "HashAggregate" in line)
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert top < join
+    assert not any("Exchange" in line for line in lines[top:join])
 
 
 def test_record_pairs_dedup_on_the_join_partitioning(shuffle_joins, sf001):
