@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinflux.config import checkpoint_root
+
 
 def cut_points(df: DataFrame, value: Column, ranges: int, rel_err: float = 0.001) -> list[int]:
     """Up to ``ranges - 1`` increasing BIGINT cut points splitting ``value`` into ranges
@@ -40,6 +42,13 @@ def range_index(value: Column, cuts: list[int]) -> Column:
 
 def with_range(df: DataFrame, value: Column, ranges: int | None = None,
                name: str = "_c") -> DataFrame:
-    """``df`` with column ``name``: the index of the balanced range holding ``value``."""
+    """``df`` with column ``name``: the index of the balanced range holding ``value``.
+
+    Finding the cut points needs a pass over ``df``; so that the rows are not computed a
+    second time for the scan itself, ``df`` is first checkpointed to the shared checkpoint
+    folder (``spark.checkpoint.dir``), which also cuts its lineage.
+    """
+    checkpoint_root(df.sparkSession)
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = df.checkpoint(eager=True)
     return df.withColumn(name, range_index(value, cut_points(df, value, n)))
