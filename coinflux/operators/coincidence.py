@@ -8,12 +8,12 @@ and NaN equal to NaN) unless stated otherwise. Every join is the bucketed range
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to
-from coinflux.operators.matching import flag_covered, match_points, range_join
+from coinflux.operators.matching import flag_covered, range_join
 from coinflux.operators.runs import assign_runs
 from coinflux.operators.sweep import count_within, nearest_events
 from coinflux.schemas import HIT_KEY, TRACK_KEY

@@ -9,6 +9,10 @@ one side small). No pair can appear twice because hits are never copied.
 
 Buckets are tiny (140 us by default), so the key spreads evenly over the cluster; a burst
 that makes one bucket heavy is split by adaptive skew-join handling.
+
+Where only the existence of a window matters (labels, matched tracks), :func:`coverage`
+merges the windows into disjoint segments first and :func:`flag_covered` joins points to
+those, so no pairs are formed at all.
 """
 
 from __future__ import annotations
@@ -125,51 +129,6 @@ def pair_tracks_hits(tracks: DataFrame, hits: DataFrame,
     return pairs.select(*PAIR_COLUMNS, *(PAIR_IDS if keep_ids else []))
 
 
-def match_points(points: DataFrame, point_t: str, windows: DataFrame, window_t: str,
-                 keys: list[str], aggs: list[Column], lower_ns: int = DEFAULTS.lower_ns,
-                 upper_ns: int = DEFAULTS.upper_ns, *, window_cols: list[str] = (),
-                 copy_points: bool = False) -> DataFrame:
-    """Aggregate, per distinct ``keys`` of ``points``, over the ``windows`` rows lying
-    within ``lower <= point - window <= upper`` (a left outer range join plus aggregate).
-
-    The joined rows expose ``_w_t`` (the window time, null when nothing matched), ``_p_t``
-    (the point time) and ``window_cols``; ``aggs`` are evaluated over them, so a point with
-    no match still gets one row (count(_w_t) is 0 there).
-
-    By default the windows are copied into the buckets they touch and each point stays in
-    its own bucket; the bucket is a function of the point time, which the keys determine,
-    so the aggregate reuses the join's partitioning and adds no shuffle. With
-    ``copy_points`` the points are copied instead, which is cheaper when the point side is
-    much smaller than the window side; the aggregate then shuffles on the keys.
-    """
-    width = bucket_width(lower_ns, upper_ns)
-    w = windows.select(F.col(window_t).alias("_w_t"), *window_cols)
-    p = points.select(*keys, F.col(point_t).alias("_p_t"))
-    if copy_points:
-        # point - window in [lower, upper]  <=>  window - point in [-upper, -lower]
-        p = p.withColumn(BUCKET, F.explode(window_buckets("_p_t", -upper_ns, -lower_ns, width)))
-        w = w.withColumn(BUCKET, point_bucket(F.col("_w_t"), width))
-    else:
-        w = w.withColumn(BUCKET, F.explode(window_buckets("_w_t", lower_ns, upper_ns, width)))
-        p = p.withColumn(BUCKET, point_bucket(F.col("_p_t"), width))
-    cond = (p[BUCKET] == w[BUCKET]) & (p["_p_t"] - w["_w_t"]).between(lower_ns, upper_ns)
-    joined = p.join(w, cond, "left_outer").select(
-        p[BUCKET], *[p[k] for k in keys], p["_p_t"], w["_w_t"], *[w[c] for c in window_cols])
-    group = list(keys) if copy_points else [BUCKET, *keys]
-    return joined.groupBy(*group).agg(*aggs).drop(BUCKET)
-
-
-def flag_matches(points: DataFrame, point_t: str, windows: DataFrame, window_t: str,
-                 keys: list[str], lower_ns: int = DEFAULTS.lower_ns,
-                 upper_ns: int = DEFAULTS.upper_ns, flag: str = "matched", *,
-                 copy_points: bool = False) -> DataFrame:
-    """One row per distinct ``keys`` of ``points`` with ``flag`` true when any ``windows``
-    row lies within ``lower <= point - window <= upper``; see :func:`match_points`."""
-    return match_points(points, point_t, windows, window_t, keys,
-                        [F.max(F.col("_w_t").isNotNull()).alias(flag)], lower_ns, upper_ns,
-                        copy_points=copy_points)
-
-
 _LONG_MIN, _LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 
@@ -208,9 +167,9 @@ def flag_covered(points: DataFrame, point_t: str, windows: DataFrame, window_t:
     """One row per distinct ``keys`` of ``points`` with ``flag`` true when some ``windows``
     row lies within ``lower <= point - window <= upper``.
 
-    Same result as :func:`flag_matches`, but the windows are first merged into disjoint
-    coverage segments (:func:`coverage`), so each point meets at most one segment: the
-    join never forms (point, window) pairs, however many windows pile up at one time.
+    The windows are first merged into disjoint coverage segments (:func:`coverage`), so
+    each point meets at most one segment: the join never forms (point, window) pairs,
+    however many windows pile up at one time.
     Segments are copied into the ``segment_bucket_ns`` buckets they span; the aggregate
     groups by (bucket, keys), the point's bucket being a function of its time, so it
     reuses the join's partitioning.

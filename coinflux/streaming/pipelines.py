@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS, Defaults
 from coinflux.operators import ingest
-from coinflux.operators.matching import BUCKET, bucket_width, point_bucket, window_buckets
+from coinflux.operators.matching import bucket_width, point_bucket, window_buckets
 from coinflux.schemas import HIT_KEY, TRACK_KEY
 from coinflux.sources.messages import RECORD_ID
 
@@ -41,6 +41,13 @@ def distinct_stream_records(messages: DataFrame, delay: str = "1 minute") -> Dat
             .dropDuplicates([*RECORD_ID, "timestamp"]))
 
 
+def with_lateness(df: DataFrame, delay: str = DEFAULTS.disorder,
+                  column: str = "event_time") -> DataFrame:
+    """Declare the input's disorder bound: rows later than ``delay`` behind the largest
+    event time seen are dropped by stateful operators, and their state is released."""
+    return df.withWatermark(column, delay)
+
+
 def _event_time(t_ns: Column) -> Column:
     return F.timestamp_micros(F.call_function("div", t_ns, F.lit(1000))
                               - F.when(t_ns % 1000 < 0, 1).otherwise(0))
@@ -55,7 +62,7 @@ def hit_stream(messages: DataFrame, params: Defaults = DEFAULTS, *,
     disorder bound is late and dropped anyway.
     """
     hits = ingest.valid_hit_rows(messages).withColumn("event_time", _event_time(F.col("t_ns")))
-    hits = hits.withWatermark("event_time", params.disorder)
+    hits = with_lateness(hits, params.disorder)
     if distinct_records:
         hits = hits.dropDuplicates([*RECORD_ID, "event_time"])
     return hits
@@ -66,7 +73,7 @@ def track_stream(messages: DataFrame, params: Defaults = DEFAULTS, *,
     """Valid decoded tracks of a message stream, ``event_time`` watermarked, repeated
     rows of a record dropped as in :func:`hit_stream`."""
     trks = ingest.valid_track_rows(messages).withColumn("event_time", _event_time(F.col("t_ns")))
-    trks = trks.withWatermark("event_time", params.disorder)
+    trks = with_lateness(trks, params.disorder)
     if distinct_records:
         trks = trks.dropDuplicates([*RECORD_ID, "event_time"])
     return trks

@@ -1,8 +1,6 @@
 """The golden case worked out by hand: boundaries, a shared hit, a duplicate, windows that
 a track straddles, and a track without hits."""
 
-from pyspark.sql import functions as F
-
 from coinflux.functions.text import report_line
 from coinflux.operators import ingest, labelling, matching, pixels, tracks
 from tests.fixtures import (BASE_SEC, HIT_TIMES, TRACK_TIMES, golden_hit_rows,

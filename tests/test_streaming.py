@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coinflux.operators import ingest, labelling
 from coinflux.sources.messages import stream_files
 from coinflux.streaming import jobs, runner
-from tests.fixtures import (HIT_TIMES, TRACK_TIMES, golden_hit_rows, golden_track_rows,
+from tests.fixtures import (HIT_TIMES, golden_hit_rows, golden_track_rows,
                             hit_payload, track_payload, _ts, messages)
 
 ARROW_SCHEMA = pa.schema([("topic", pa.string()), ("partition", pa.int32()),
