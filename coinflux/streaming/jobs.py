@@ -107,12 +107,24 @@ def hits_per_track(hit_messages: DataFrame, track_messages: DataFrame, folders:
 
 def track_stats(hit_messages: DataFrame, track_messages: DataFrame, folders: StreamFolders,
                 params: Defaults = DEFAULTS, **kw) -> list[StreamingQuery]:
-    """Per-second statistics with report lines (pair-time windows kept)."""
+    """Per-second statistics (pair-time windows kept) written to the ``stats`` table and,
+    as report lines, to the ``report`` text sink; each micro-batch is computed once and
+    written to both under its batch id."""
     groups = P.stream_pair_groups(P.track_stream(track_messages, params),
                                   P.hit_stream(hit_messages, params), params)
     stats = P.stream_stats(groups, params).withColumn(
         "line", report_line("track_count", "avg_hits_per_track"))
-    return [runner.start_file_sink(stats, folders.sink("stats"), folders.checkpoint("stats"), **kw)]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            runner.write_batch(batch, folders.sink("stats"), batch_id)
+            runner.write_batch(batch.orderBy("window_start_ns").select(F.col("line").alias("value")),
+                               folders.sink("report"), batch_id, fmt="text")
+        finally:
+            batch.unpersist()
+
+    return [runner.start_foreach_batch(stats, write, folders.checkpoint("stats"), **kw)]
 
 
 def live_hits(hit_messages: DataFrame, track_messages: DataFrame, folders: StreamFolders,
