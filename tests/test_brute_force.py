@@ -172,3 +172,25 @@ def test_sweep_counts_match_brute_force(spark):
     for i, k, t in pts:
         assert got[i] == tuple(sum(1 for _, u in evs if lo <= t - u <= hi) for lo, hi in windows.values())
         assert got_k[i] == sum(1 for kk, u in evs if kk == k and -70_000 <= t - u <= 70_000)
+
+
+def test_nearest_events_match_brute_force(spark):
+    from coinflux.operators.sweep import nearest_events
+    rnd = random.Random(8)
+    base = 1_772_409_600 * 10 ** 9
+    pts = [(i, rnd.randint(0, 2), base + (rnd.randint(0, 20_000) if i % 5 == 0 else rnd.randint(0, 10 ** 8)))
+           for i in range(500)]
+    evs = [(rnd.randint(0, 2), base + rnd.randint(0, 10 ** 8)) for _ in range(400)] + \
+        [(k, t) for _, k, t in pts[:20]]
+    p = spark.createDataFrame(pts, "id long, k int, t long")
+    e = spark.createDataFrame(evs, "k int, t long")
+    got = {r.id: (r.prev_t, r.next_t) for r in nearest_events(p, "t", e, "t", ["id"]).collect()}
+    got_k = {r.id: (r.prev_t, r.next_t) for r in
+             nearest_events(p, "t", e, "t", ["id"], match_keys=["k"]).collect()}
+    for i, k, t in pts:
+        before = [u for _, u in evs if u <= t]
+        after = [u for _, u in evs if u >= t]
+        assert got[i] == (max(before) if before else None, min(after) if after else None)
+        before_k = [u for kk, u in evs if kk == k and u <= t]
+        after_k = [u for kk, u in evs if kk == k and u >= t]
+        assert got_k[i] == (max(before_k) if before_k else None, min(after_k) if after_k else None)
