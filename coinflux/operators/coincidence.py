@@ -15,7 +15,7 @@ from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to
 from coinflux.operators.matching import flag_covered, range_join
 from coinflux.operators.runs import assign_runs
-from coinflux.operators.sweep import count_within, nearest_events
+from coinflux.operators.sweep import count_within, nearest_events, sweep
 from coinflux.schemas import HIT_KEY, TRACK_KEY
 
 
@@ -71,9 +71,8 @@ def nearest_track_per_hit(track_rows: DataFrame, hit_rows: DataFrame,
         raise ValueError("the tolerance window must contain zero")
     keys = distinct_hit_keys(hit_rows)
     track_times = track_rows.select("t_ns").distinct()
-    near = nearest_events(keys, "t_ns", track_times, "t_ns", [*HIT_KEY, "t_ns"])
-    counts = count_within(keys, "t_ns", track_times, "t_ns", HIT_KEY,
-                          {"candidates": (lower_ns, upper_ns)})
+    near = sweep(keys, "t_ns", track_times, "t_ns", [*HIT_KEY, "t_ns"],
+                 {"candidates": (lower_ns, upper_ns)}, nearest=True)
     d_prev = F.col("t_ns") - F.col("prev_t")
     d_next = F.col("next_t") - F.col("t_ns")
     ok_prev = F.col("prev_t").isNotNull() & (d_prev <= upper_ns) & (d_prev >= lower_ns)
@@ -81,7 +80,7 @@ def nearest_track_per_hit(track_rows: DataFrame, hit_rows: DataFrame,
     best = (F.when(ok_prev & ok_next, F.when(d_prev <= d_next, F.col("prev_t"))
                    .otherwise(F.col("next_t")))
             .when(ok_prev, F.col("prev_t")).when(ok_next, F.col("next_t")))
-    chosen = near.join(counts, HIT_KEY).withColumn("track_t_ns", best)
+    chosen = near.withColumn("track_t_ns", best)
     return (chosen.filter(F.col("candidates") > 0)
             .select(*HIT_KEY, "track_t_ns", (F.col("t_ns") - F.col("track_t_ns")).alias("delta_ns"),
                     "candidates"))
@@ -152,9 +151,9 @@ def tolerance_scan(track_rows: DataFrame, hit_rows: DataFrame,
     tols = sorted(tolerances or [10_000 * k for k in range(1, 11)])
     tracks = distinct_tracks(track_rows)
     hits = distinct_hit_keys(hit_rows)
-    per_track = count_within(tracks, "t_ns", hits, "t_ns", TRACK_KEY,
-                             {f"_p{i}": (-t, t) for i, t in enumerate(tols)})
-    pair_sums = per_track.agg(*[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(len(tols))])
+    trk_near = sweep(tracks, "t_ns", hits.select("t_ns"), "t_ns", [*TRACK_KEY, "t_ns"],
+                     {f"_p{i}": (-t, t) for i, t in enumerate(tols)}, nearest=True)
+    pair_sums = trk_near.agg(*[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(len(tols))])
 
     def nearest_distance(df):
         d_prev = F.col("t_ns") - F.col("prev_t")
@@ -164,7 +163,6 @@ def tolerance_scan(track_rows: DataFrame, hit_rows: DataFrame,
     hit_near = nearest_events(hits, "t_ns", tracks.select("t_ns"), "t_ns", [*HIT_KEY, "t_ns"])
     hit_sums = hit_near.select(nearest_distance(hit_near).alias("_d")).agg(
         *[F.count_if(F.col("_d") <= t).alias(f"_h{i}") for i, t in enumerate(tols)])
-    trk_near = nearest_events(tracks, "t_ns", hits.select("t_ns"), "t_ns", [*TRACK_KEY, "t_ns"])
     trk_sums = trk_near.select(nearest_distance(trk_near).alias("_d")).agg(
         *[F.count_if(F.col("_d") <= t).alias(f"_m{i}") for i, t in enumerate(tols)])
     # three one-row aggregates, combined by a union and a final aggregate (no join)
