@@ -77,3 +77,12 @@ def write_lines(lines: DataFrame, path: str, column: str = "value") -> str:
 def write_table(df: DataFrame, path: str) -> str:
     """Write a Parquet table as a new version."""
     return write_version(df, path, fmt="parquet")
+
+
+def list_folders(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the sub-folders of ``root`` (none when it does not exist)."""
+    fs, hroot, _ = _fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    return sorted(f"{root.rstrip('/')}/{st.getPath().getName()}" for st in fs.listStatus(hroot)
+                  if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")))

@@ -2,8 +2,10 @@
 
 File sinks are exactly-once: Spark commits each micro-batch's files in the sink's own log,
 so a restart from the checkpoint neither loses nor repeats rows. ``foreachBatch`` sinks
-are made idempotent by writing each micro-batch to a folder named after its batch id,
-replaced whole when a batch is replayed after a failure.
+are made idempotent by writing each micro-batch to a folder named after its batch id, as
+a new complete version per attempt (see :mod:`coinflux.sources.sinks`); readers take the
+newest complete version of each batch, so a batch replayed after a failure replaces its
+earlier attempt without anything being deleted.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from coinflux.sources import sinks
+
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parquet",
                     name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
@@ -42,8 +46,8 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder, replacing a partial earlier try."""
-    df.write.format(fmt).mode("overwrite").save(batch_folder(root, batch_id))
+    """Write one micro-batch's rows as the next version of its batch folder."""
+    sinks.write_version(df, batch_folder(root, batch_id), fmt=fmt)
 
 
 def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
@@ -57,7 +61,10 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 def read_batches(spark, root: str, fmt: str = "parquet") -> DataFrame:
-    """All rows written by :func:`write_batch` under ``root``, without the batch folder
-    column."""
-    df = spark.read.format(fmt).load(root)
-    return df.drop("batch_id") if "batch_id" in df.columns else df
+    """All rows written by :func:`write_batch` under ``root``: the newest complete version
+    of every batch folder."""
+    paths = [p for p in (sinks.current_version_path(spark, b) for b in sinks.list_folders(spark, root))
+             if p is not None]
+    if not paths:
+        raise FileNotFoundError(f"no complete batch under {root}")
+    return spark.read.format(fmt).load(paths)

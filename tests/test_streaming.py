@@ -78,7 +78,7 @@ def test_split_batches_equal_batch(spark, scratch_dir):
     assert sorted(tuple(r) for r in labels.collect()) == _batch_labels(spark)
     stats = runner.read_batches(spark, out.sink("stats")).filter(
         F.col("window_start_ns") < CLOSE_NS + 1704067200 * 10 ** 9)
-    report = {r.value for r in spark.read.text(out.sink("report") + "/*").collect()}
+    report = {r.value for r in runner.read_batches(spark, out.sink("report"), fmt="text").collect()}
     assert {"Tracks: 5 | Avg hits per track: 1.8", "Tracks: 1 | Avg hits per track: 1.0"} <= report
     got = sorted((r.track_count, r.avg_hits_per_track, r.line) for r in stats.collect())
     assert got == [(1, 1.0, "Tracks: 1 | Avg hits per track: 1.0"),
