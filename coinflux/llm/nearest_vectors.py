@@ -51,9 +51,9 @@ class Centroids:
         seen = np.full((len(x), len(self.points)), np.inf)
         rows, fresh = np.arange(len(x))[:, None], np.tile(self.entries, (len(x), 1))
         for _ in range(steps):
-            dots = np.einsum("rd,rkd->rk", x, self.points[fresh], optimize=False)
+            dots = np.matmul(self.points[fresh], x[:, :, None])[:, :, 0]
             seen[rows, fresh] = norms[fresh] - 2 * dots
-            best = np.argpartition(seen, min(7, len(self.points) - 1), axis=1)[:, :8]
+            best = np.argpartition(seen, min(3, len(self.points) - 1), axis=1)[:, :4]
             grown = self.near[best].reshape(len(x), -1)
             if np.isfinite(seen[rows, grown]).all():
                 break
@@ -62,7 +62,7 @@ class Centroids:
         return seen[rows, order] + (x * x).sum(axis=1)[:, None], order
 
 
-def fit(rows: DataFrame, id_col: str, vector_col: str, list_size: int = 500,
+def fit(rows: DataFrame, id_col: str, vector_col: str, list_size: int,
         training_rows: int = TRAINING_ROWS, seed: int = 7) -> Centroids | None:
     """Learn one centroid for about ``list_size`` vectors, as far as the sample allows, by
     a few rounds of k-means. None if there are no vectors."""
@@ -72,9 +72,14 @@ def fit(rows: DataFrame, id_col: str, vector_col: str, list_size: int = 500,
         return None
     sample = (rows.join(F.broadcast(sample_rows(rows, id_col, training_rows)), id_col)
               .select(id_col, vector_col).toPandas().sort_values(id_col).head(training_rows))
-    blank = Centroids(np.zeros((0, 1)), np.zeros((0, 0), int), np.zeros(0, int), float(total[1]))
-    x = np.unique(blank.raised(np.stack(sample[vector_col].to_numpy())), axis=0)
-    k = int(np.clip(total[0] // list_size, 1, max(1, len(x) // 8)))
+    return learn(np.stack(sample[vector_col].to_numpy()), total[0], float(total[1]), list_size, seed)
+
+
+def learn(x: np.ndarray, total: int, longest: float, list_size: int, seed: int = 7) -> Centroids:
+    """The numeric part of :func:`fit`, for a sample x of ``total`` vectors."""
+    blank = Centroids(np.zeros((0, 1)), np.zeros((0, 0), int), np.zeros(0, int), longest)
+    x = np.unique(blank.raised(x), axis=0)
+    k = int(np.clip(total // list_size, 1, max(1, len(x) // 8)))
     points = np.random.default_rng(seed).permutation(x)[:k]
     for _ in range(8):
         own = np.concatenate([((points ** 2).sum(1) - 2 * part @ points.T).argmin(1)
@@ -85,7 +90,7 @@ def fit(rows: DataFrame, id_col: str, vector_col: str, list_size: int = 500,
         points = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], points)
     gaps = (points ** 2).sum(1) - 2 * points @ points.T
     near = np.argsort(gaps, axis=1, kind="stable")[:, :min(16, k)]
-    return Centroids(points, near, np.arange(0, k, max(1, k // 32)), float(total[1]))
+    return Centroids(points, near, np.arange(0, k, max(1, k // 32)), longest)
 
 
 def _assign(rows: DataFrame, vector_col: str, centroids: Centroids, beam: int, ratio: float,
@@ -116,15 +121,15 @@ def _assign(rows: DataFrame, vector_col: str, centroids: Centroids, beam: int, r
 
 
 def search(queries: DataFrame, rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-           k: int = 20, list_size: int = 500, replicas: int = 4, boundary: float = 1.05,
-           probes: int = 64, reach: float = 1.25, part_size: int = 5_000) -> DataFrame:
+           k: int = 20, list_size: int = 1000, replicas: int = 4, boundary: float = 1.05,
+           probes: int = 16, reach: float = 1.1, part_size: int = 5_000) -> DataFrame:
     """(query_id, rank, id_col, score): for each query its k nearest rows found by inner
     product, apart from itself; ties go to the smaller id. Queries and rows whose vector is
     null, zero or not finite take no part."""
     rows = usable(rows.select(id_col, vector_col), vector_col)
     queries = usable(queries.select(id_col, vector_col), vector_col)
     kind = dict(rows.dtypes)[id_col]
-    out = f"query_id {kind}, {id_col} {kind}, score double"
+    out = f"query_id {kind}, score array<double>, id array<{kind}>"
     centroids = fit(rows, id_col, vector_col, list_size)
     if centroids is None:
         return rows.sparkSession.createDataFrame([], f"query_id {kind}, rank int, {id_col} {kind}, score double")
@@ -160,13 +165,14 @@ def search(queries: DataFrame, rows: DataFrame, id_col: str = "vec_id", vector_c
                 near = np.flatnonzero((rough >= least - slack) & np.isfinite(rough))
                 exact = (x[near] * q).sum(axis=1)  # the same for equal vectors, unlike a product of matrices
                 order = np.argsort(-exact, kind="stable")[:k]
-                found.append(pd.DataFrame({"query_id": query, id_col: ids[near[order]], "score": exact[order]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], id_col: [], "score": []})
+                found.append((query, exact[order], ids[near[order]]))
+        return pd.DataFrame(found, columns=["query_id", "score", "id"])
 
     cells = ["list", "a", "b"]
     near = asked.groupBy(*cells).cogroup(posted.groupBy(*cells)).applyInPandas(compare, out)
-    best = near.groupBy("query_id").agg(F.array_sort(F.collect_set(
-        F.struct((-F.col("score")).alias("s"), F.col(id_col).alias("id")))).alias("found"))
+    pairs = F.flatten(F.collect_list(F.transform(
+        F.arrays_zip("score", "id"), lambda x: F.struct((-x["score"]).alias("s"), x["id"].alias("id")))))
+    best = near.groupBy("query_id").agg(F.array_sort(F.array_distinct(pairs)).alias("found"))
     return best.select("query_id", F.posexplode(F.slice("found", 1, k)).alias("rank", "x")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), F.col("x.id").alias(id_col),
         (-F.col("x.s")).alias("score"))
