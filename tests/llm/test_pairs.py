@@ -49,6 +49,22 @@ def test_similar_documents_equal_brute_force(spark, n, percent):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_a_slice_key(percent):
+    draw = np.random.default_rng(percent)
+    for _ in range(300):
+        a = np.unique(draw.integers(0, 2 ** 63, int(2 ** draw.uniform(2, 10)), dtype=np.uint64))
+        most = len(a) * (100 - percent) // 100
+        gone = int(draw.integers(0, most + 1))
+        fresh = draw.integers(0, 2 ** 63, int(draw.integers(0, most - gone + 1)), dtype=np.uint64)
+        b = np.unique(np.concatenate([draw.permutation(a)[gone:], fresh]))
+        shared = len(np.intersect1d(a, b))
+        both = len(a) + len(b) - shared
+        if both > shared and 100 * shared >= percent * both:
+            keys = [jaccard_join.slice_keys(x, percent) for x in (a, b)]
+            assert len(np.intersect1d(*keys))
+
+
 def vectors(spark, draw):
     centres = draw.normal(size=(20, 16))
     x = [(centres[k % 20] + draw.normal(size=16) * 0.12).tolist() for k in range(600)]
