@@ -24,8 +24,6 @@ class Defaults:
     # Out-of-order bound of both inputs.
     disorder: str = "1 second"
     disorder_ns: int = 1_000_000_000
-    # Wall-clock hold of the debounce labeller.
-    hold_ms: int = 1_000
     # Live view: frames every 100 ms showing the last 500 ms.
     live_ttl_ns: int = 500_000_000
     live_step_ns: int = 100_000_000

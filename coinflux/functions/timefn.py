@@ -33,8 +33,22 @@ def floor_to(c, width: int) -> Column:
 
 
 def nanos(time_sec, time_nanosec) -> Column:
-    """time_sec * 10^9 + time_nanosec, or null when the result does not fit a BIGINT."""
-    return F.try_add(F.try_multiply(as_col(time_sec), F.lit(NS_PER_SEC)), as_col(time_nanosec))
+    """time_sec * 10^9 + time_nanosec, or null when the result does not fit a BIGINT.
+
+    Whole seconds are carried out of time_nanosec first and both parts get the same sign, so
+    no step overflows unless the sum does.
+    """
+    sec = F.try_add(as_col(time_sec), floor_div(time_nanosec, NS_PER_SEC))
+    rest = F.pmod(as_col(time_nanosec), F.lit(NS_PER_SEC))
+    below = (sec < 0).cast("long")
+    return F.try_add(F.try_multiply(sec + below, F.lit(NS_PER_SEC)), rest - below * NS_PER_SEC)
+
+
+def gap_ns(later, earlier) -> Column:
+    """later - earlier for later >= earlier; the largest BIGINT where it does not fit."""
+    later, earlier = as_col(later), as_col(earlier)
+    return F.when(later.isNotNull() & earlier.isNotNull(),
+                  F.coalesce(F.try_subtract(later, earlier), F.lit(2 ** 63 - 1)))
 
 
 def event_time(t_ns) -> Column:

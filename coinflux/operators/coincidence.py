@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
-from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to
+from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to, gap_ns
 from coinflux.operators.matching import flag_covered, range_join
 from coinflux.operators.runs import assign_runs
 from coinflux.operators.sweep import count_within, nearest_events, sweep
@@ -38,7 +38,7 @@ def tracks_without_hits(track_rows: DataFrame, hit_rows: DataFrame,
                         upper_ns: int = DEFAULTS.upper_ns) -> DataFrame:
     """Distinct tracks with no hit within ``lower <= hit - track <= upper``.
 
-    Hit windows are merged into coverage segments, so each track meets at most one
+    Hits are summed up per bucket of time, so each track meets at most one
     segment (no track-hit pairs are formed).
     """
     flagged = flag_covered(distinct_tracks(track_rows), "t_ns", hit_rows, "t_ns",
@@ -73,8 +73,7 @@ def nearest_track_per_hit(track_rows: DataFrame, hit_rows: DataFrame,
     track_times = track_rows.select("t_ns").distinct()
     near = sweep(keys, "t_ns", track_times, "t_ns", [*HIT_KEY, "t_ns"],
                  {"candidates": (lower_ns, upper_ns)}, nearest=True)
-    d_prev = F.col("t_ns") - F.col("prev_t")
-    d_next = F.col("next_t") - F.col("t_ns")
+    d_prev, d_next = gap_ns("t_ns", "prev_t"), gap_ns("next_t", "t_ns")
     ok_prev = F.col("prev_t").isNotNull() & (d_prev <= upper_ns) & (d_prev >= lower_ns)
     ok_next = F.col("next_t").isNotNull() & (-d_next >= lower_ns) & (-d_next <= upper_ns)
     best = (F.when(ok_prev & ok_next, F.when(d_prev <= d_next, F.col("prev_t"))
@@ -156,9 +155,7 @@ def tolerance_scan(track_rows: DataFrame, hit_rows: DataFrame,
     pair_sums = trk_near.agg(*[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(len(tols))])
 
     def nearest_distance(df):
-        d_prev = F.col("t_ns") - F.col("prev_t")
-        d_next = F.col("next_t") - F.col("t_ns")
-        return F.least(d_prev, d_next)
+        return F.least(gap_ns("t_ns", "prev_t"), gap_ns("next_t", "t_ns"))
 
     hit_near = nearest_events(hits, "t_ns", tracks.select("t_ns"), "t_ns", [*HIT_KEY, "t_ns"])
     hit_sums = hit_near.select(nearest_distance(hit_near).alias("_d")).agg(

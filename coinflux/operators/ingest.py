@@ -128,12 +128,3 @@ def rejected_payloads(hit_messages: DataFrame, track_messages: DataFrame) -> Dat
     """
     bad = rejects(decode_hits(hit_messages)).unionByName(rejects(decode_tracks(track_messages)))
     return distinct_records(bad)
-
-
-def split_valid(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) of a decoded table, for jobs that write both."""
-    return decoded.filter(F.col("reason").isNull()), rejects(decoded)
-
-
-def is_valid(reason: Column | str = "reason") -> Column:
-    return (F.col(reason) if isinstance(reason, str) else reason).isNull()

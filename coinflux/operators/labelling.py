@@ -20,9 +20,9 @@ def label_hits(hits: DataFrame, tracks: DataFrame, lower_ns: int = DEFAULTS.lowe
                upper_ns: int = DEFAULTS.upper_ns, *, with_time: bool = False) -> DataFrame:
     """One row per distinct hit key with ``is_signal``.
 
-    ``hits`` need the key columns and ``t_ns``; ``tracks`` need ``t_ns``. The track
-    windows are merged into disjoint coverage segments first, so a hit meets at most one
-    segment and no (hit, track) pairs are formed, however many tracks pile up. Repeated
+    ``hits`` need the key columns and ``t_ns``; ``tracks`` need ``t_ns``. Tracks are
+    summed up per bucket of time, so a hit meets at most one row and no (hit, track) pairs
+    are formed, however many tracks pile up. Repeated
     hit rows need no prior deduplication: they collapse in the labelling aggregate, which
     runs on the partitioning of the join. ``with_time`` keeps ``t_ns``.
     """
@@ -58,3 +58,20 @@ def distinct_hits(hit_records: DataFrame) -> DataFrame:
 def distinct_hit_keys(hit_rows: DataFrame) -> DataFrame:
     """Distinct hit keys with their ``t_ns``."""
     return hit_rows.select(*HIT_KEY, "t_ns").dropDuplicates(HIT_KEY)
+
+
+def debounce_hits(hits: DataFrame, tracks: DataFrame, hold: str = "1 second") -> DataFrame:
+    """Each hit once per burst of arrivals, with its label.
+
+    Copies of a hit key whose broker times follow each other by less than ``hold`` leave as
+    one row (``arrived_from``, the first arrival, and ``leaves_at``, ``hold`` after the
+    last); a copy after a longer pause leaves again. Only recorded times count, so a replay
+    gives the same rows. ``hits`` need the key columns, ``t_ns`` and ``timestamp``.
+    """
+    keys = HIT_KEY + ["t_ns"]
+    bursts = (hits.groupBy(*keys, F.session_window("timestamp", hold).alias("_w")).agg(
+        F.count_distinct("partition", "offset").alias("copies"))
+        .select(*keys, "copies", F.col("_w.start").alias("arrived_from"), F.col("_w.end").alias("leaves_at")))
+    shown = ["arrived_from", "leaves_at", "copies"]
+    return flag_covered(bursts, "t_ns", tracks, "t_ns", keys + shown, flag="is_signal").select(
+        *HIT_KEY, "is_signal", *shown)

@@ -10,9 +10,8 @@ one side small). No pair can appear twice because hits are never copied.
 Buckets are tiny (140 us by default), so the key spreads evenly over the cluster; a burst
 that makes one bucket heavy is split by adaptive skew-join handling.
 
-Where only the existence of a window matters (labels, matched tracks), :func:`coverage`
-merges the windows into disjoint segments first and :func:`flag_covered` joins points to
-those, so no pairs are formed at all.
+Where only the existence of a window matters (labels, matched tracks), :func:`flag_covered`
+joins points to a summary of each bucket instead, so no pairs are formed at all.
 """
 
 from __future__ import annotations
@@ -129,59 +128,32 @@ def pair_tracks_hits(tracks: DataFrame, hits: DataFrame,
     return pairs.select(*PAIR_COLUMNS, *(PAIR_IDS if keep_ids else []))
 
 
-_LONG_MIN, _LONG_MAX = -(2 ** 63), 2 ** 63 - 1
-
-
-def _shift(t: Column, d: int) -> Column:
-    """t + d, clamped to the BIGINT range instead of overflowing."""
-    if d > 0:
-        return F.when(t <= F.lit(_LONG_MAX - d), t + F.lit(d)).otherwise(F.lit(_LONG_MAX))
-    if d < 0:
-        return F.when(t >= F.lit(_LONG_MIN - d), t + F.lit(d)).otherwise(F.lit(_LONG_MIN))
-    return t
-
-
-def coverage(windows: DataFrame, window_t: str, lower_ns: int = DEFAULTS.lower_ns,
-             upper_ns: int = DEFAULTS.upper_ns, ranges: int | None = None) -> DataFrame:
-    """Disjoint segments ``[seg_from, seg_to]`` whose union is the union of the windows
-    ``[t + lower, t + upper]`` over all rows of ``windows``.
-
-    All windows have the same length, so two consecutive times (in time order) belong to
-    one segment when they are at most ``upper - lower + 1`` apart: the segments are the
-    runs of :func:`coinflux.operators.runs.assign_runs`, found over balanced ranges of
-    the time order, so no time hot-spot lands in one task. However many windows pile up,
-    the segments are disjoint.
-    """
-    from coinflux.operators.runs import assign_runs
-    times = windows.select(F.col(window_t).alias("_t"))
-    runs = assign_runs(times, [], "_t", upper_ns - lower_ns + 1, ranges=ranges)
-    segs = runs.groupBy("run_start_ns").agg(F.max("_t").alias("_last"))
-    return segs.select(_shift(F.col("run_start_ns"), lower_ns).alias("seg_from"),
-                       _shift(F.col("_last"), upper_ns).alias("seg_to"))
-
-
 def flag_covered(points: DataFrame, point_t: str, windows: DataFrame, window_t: str,
                  keys: list[str], lower_ns: int = DEFAULTS.lower_ns,
-                 upper_ns: int = DEFAULTS.upper_ns, flag: str = "matched",
-                 segment_bucket_ns: int = 1_000_000) -> DataFrame:
+                 upper_ns: int = DEFAULTS.upper_ns, flag: str = "matched") -> DataFrame:
     """One row per distinct ``keys`` of ``points`` with ``flag`` true when some ``windows``
     row lies within ``lower <= point - window <= upper``.
 
-    The windows are first merged into disjoint coverage segments (:func:`coverage`), so
-    each point meets at most one segment: the join never forms (point, window) pairs,
-    however many windows pile up at one time.
-    Segments are copied into the ``segment_bucket_ns`` buckets they span; the aggregate
-    groups by (bucket, keys), the point's bucket being a function of its time, so it
-    reuses the join's partitioning.
+    Time is cut into buckets as wide as the tolerance window, so the window times that match
+    a point lie in the end of one bucket and the beginning of the next. The latest time of
+    the one and the earliest of the other, kept in one row, therefore decide: each point
+    meets at most one row, however many windows pile up. Times are compared by their offset
+    in the bucket, which cannot overflow. The point's bucket is a function of its time, so
+    the aggregate over (bucket, keys) reuses the join's partitioning.
     """
-    segs = coverage(windows, window_t, lower_ns, upper_ns)
-    segs = segs.withColumn(BUCKET, F.explode(F.sequence(
-        floor_div("seg_from", segment_bucket_ns), floor_div("seg_to", segment_bucket_ns))))
-    p = points.select(*keys, F.col(point_t).alias("_p_t"))
-    p = p.withColumn(BUCKET, point_bucket(F.col("_p_t"), segment_bucket_ns))
-    cond = (p[BUCKET] == segs[BUCKET]) & p["_p_t"].between(segs["seg_from"], segs["seg_to"])
-    joined = p.join(segs, cond, "left_outer").select(p[BUCKET], *[p[k] for k in keys],
-                                                     segs["seg_from"])
-    return (joined.groupBy(BUCKET, *keys)
-            .agg(F.max(F.col("seg_from").isNotNull()).alias(flag))
+    width = upper_ns - lower_ns + 1
+    bucket, offset = floor_div(window_t, width), F.pmod(F.col(window_t), F.lit(width))
+    none = F.lit(None).cast("long")
+    ends = windows.select(F.explode(F.array(
+        F.struct(bucket.alias(BUCKET), offset.alias("last"), none.alias("first")),
+        F.struct(F.try_subtract(bucket, F.lit(1)).alias(BUCKET), none.alias("last"),
+                 offset.alias("first")))).alias("_e"))
+    ends = (ends.groupBy(F.col("_e")[BUCKET].alias(BUCKET))
+            .agg(F.max("_e.last").alias("_last"), F.min("_e.first").alias("_first")))
+    rest = F.pmod(F.col(point_t), F.lit(width)) - F.lit(upper_ns)
+    p = points.select(*keys, F.try_add(floor_div(point_t, width), floor_div(rest, width)).alias(BUCKET),
+                      F.pmod(rest, F.lit(width)).alias("_from"))
+    hit = (F.coalesce(F.col("_last") >= F.col("_from"), F.lit(False))
+           | F.coalesce(F.col("_first") < F.col("_from"), F.lit(False)))
+    return (p.join(ends, BUCKET, "left_outer").groupBy(BUCKET, *keys).agg(F.max(hit).alias(flag))
             .drop(BUCKET))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
-from coinflux.functions.timefn import NS_PER_US, floor_div, minute_of
+from coinflux.functions.timefn import NS_PER_US, floor_div, gap_ns, minute_of
 from coinflux.operators.ranges import with_range
 from coinflux.sources.messages import RECORD_ID, distinct_records
 
@@ -75,9 +75,9 @@ def late_records(records: DataFrame, delay_ns: int = DEFAULTS.disorder_ns,
     r = r.join(F.broadcast(summary), ["_c", "topic"])
     seen = F.greatest("_seen_in_chunk", "_carry")
     late = (r.withColumn("seen_max_ns", seen)
-            .filter(F.col("t_ns") < F.col("seen_max_ns") - F.lit(delay_ns)))
+            .filter((F.col("t_ns") < F.col("seen_max_ns")) & (gap_ns("seen_max_ns", "t_ns") > delay_ns)))
     return late.select("topic", "partition", "offset", "t_ns", "seen_max_ns",
-                       (F.col("seen_max_ns") - F.col("t_ns")).alias("lateness_ns"))
+                       gap_ns("seen_max_ns", "t_ns").alias("lateness_ns"))
 
 
 def partition_profile(decoded: DataFrame) -> DataFrame:

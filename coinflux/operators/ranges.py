@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from coinflux.config import checkpoint_root
 
 
-def cut_points(df: DataFrame, value: Column, ranges: int, rel_err: float = 0.001) -> list[int]:
+def cut_points(df: DataFrame, value: Column, ranges: int) -> list[int]:
     """Up to ``ranges - 1`` increasing BIGINT cut points splitting ``value`` into ranges
-    of about equal row counts."""
+    of at most about 1.5 times the mean row count, apart from equal values."""
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
-    q = df.select(value.cast("double").alias("_v")).approxQuantile("_v", probs, rel_err)
+    q = df.select(value.cast("double").alias("_v")).approxQuantile("_v", probs, min(0.001, 0.25 / ranges))
     return sorted({int(b) for b in q if b is not None})
 
 

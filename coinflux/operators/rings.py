@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinflux.config import DEFAULTS
 from coinflux.operators.tracks import PAIR_TRACK, TRACK_OUT
 
 
@@ -18,11 +19,12 @@ def _det3(a, b, c, d, e, f, g, h, i):
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
-def ring_fit(pairs: DataFrame, min_hits: int = 3) -> DataFrame:
-    """Per track identity with at least ``min_hits`` distinct hit keys: ring centre (in
-    pixel units), radius and the RMS of x^2 + y^2 + Dx + Ey + F scaled to a distance
-    (null when the pixels are collinear)."""
-    hits = pairs.select(*PAIR_TRACK, F.col("ix").cast("double").alias("x_"),
+def ring_fit(pairs: DataFrame, min_hits: int = 3, grid: int = DEFAULTS.grid) -> DataFrame:
+    """Per track identity with at least ``min_hits`` distinct hit keys inside the
+    grid: ring centre (in pixel units) and radius, null when the pixels are collinear."""
+    inside = F.col("ix").between(0, grid - 1) & F.col("iy").between(0, grid - 1)
+    hits = pairs.filter(inside).select(
+                        *PAIR_TRACK, F.col("ix").cast("double").alias("x_"),
                         F.col("iy").cast("double").alias("y_"), "ix", "iy",
                         "hit_time_sec", "hit_time_nanosec").dropDuplicates(
         [*PAIR_TRACK, "ix", "iy", "hit_time_sec", "hit_time_nanosec"])

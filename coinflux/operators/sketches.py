@@ -20,7 +20,8 @@ def active_pixels(hit_rows: DataFrame, window_ns: int = NS_PER_SEC, lg_config_k:
     a plain HyperLogLog) and a fixed 2^``lg_config_k``-register sketch beyond that, with a
     relative standard error of about 1.04 / 2^(``lg_config_k`` / 2) (0.8% by default).
     """
-    pixel = F.col("ix").cast("long") * F.lit(1 << 32) + F.col("iy").cast("long")
+    pixel = F.shiftleft(F.col("ix").cast("long"), 32).bitwiseOR(
+        F.col("iy").cast("long").bitwiseAND(F.lit((1 << 32) - 1)))
     sketch = F.hll_sketch_agg(pixel, lg_config_k)
     return (hit_rows.groupBy(floor_to("t_ns", window_ns).alias("second_start_ns"))
             .agg(F.hll_sketch_estimate(sketch).cast("double").alias("active_pixels")))

@@ -21,15 +21,18 @@ def compact(store: DataFrame) -> DataFrame:
 
 def merge_labels(store: DataFrame, labels: DataFrame) -> DataFrame:
     """Upsert ``labels`` (one row per key) into ``store``: one row per key of either side,
-    signal winning, ``in_new`` marking keys with a new label. Idempotent: merging the same
-    labels into the result changes nothing but ``in_new``, which stays true for them."""
-    old = store.groupBy(*HIT_KEY).agg(F.bool_or("is_signal").alias("_old"))
+    signal winning, ``in_new`` marking keys with a new label. ``written_at`` moves on only
+    for new keys and changed labels, so merging the same labels again changes nothing."""
+    old = store.groupBy(*HIT_KEY).agg(F.bool_or("is_signal").alias("_old"),
+                                      F.max("written_at").alias("_at"))
     new = labels.select(*HIT_KEY, F.col("is_signal").alias("_new"))
     merged = old.join(new, HIT_KEY, "full_outer")
     return merged.select(*HIT_KEY,
                          (F.coalesce("_old", F.lit(False)) | F.coalesce("_new", F.lit(False)))
                          .alias("is_signal"),
-                         F.col("_new").isNotNull().alias("in_new"))
+                         F.col("_new").isNotNull().alias("in_new"),
+                         F.when(F.col("_old").isNull() | (~F.col("_old") & F.col("_new")),
+                                F.current_timestamp()).otherwise(F.col("_at")).alias("written_at"))
 
 
 def label_changes(store: DataFrame, labels: DataFrame) -> DataFrame:

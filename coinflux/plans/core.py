@@ -83,6 +83,11 @@ def distinct_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select(*HIT_KEY, "t_ns", "copies", "is_signal")
 
 
+def debounce_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hit once per burst of its arrivals (pauses under a second), with its label."""
+    return labelling.debounce_hits(hit_rows(spark, base_dir), track_rows(spark, base_dir))
+
+
 # --- per-track groups and statistics -----------------------------------------------------
 
 def hits_per_track(spark: SparkSession, base_dir: str) -> DataFrame:

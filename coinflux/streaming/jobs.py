@@ -18,6 +18,7 @@ from coinflux.config import DEFAULTS, Defaults
 from coinflux.functions.text import feed_line, report_line
 from coinflux.operators import feed, ingest, pixels
 from coinflux.schemas import HIT_KEY
+from coinflux.sources.messages import RECORD_ID
 from coinflux.streaming import pipelines as P
 from coinflux.streaming import runner
 
@@ -34,20 +35,33 @@ class StreamFolders:
         return f"{self.checkpoints}/{name}"
 
 
-def raw_records(messages: DataFrame, folders: StreamFolders, **kw) -> list[StreamingQuery]:
-    """One row per broker record with its byte length; nothing decoded or filtered."""
-    recs = P.distinct_stream_records(messages).select(
-        "topic", "partition", "offset", "timestamp", "value",
-        F.length("value").alias("value_length"))
-    return [runner.start_file_sink(recs, folders.sink("records"), folders.checkpoint("records"),
-                                   **kw)]
+def raw_records(messages: DataFrame, folders: StreamFolders, *, exported: bool = True,
+                **kw) -> list[StreamingQuery]:
+    """One row per broker record with its byte length; nothing decoded or filtered.
+    ``exported`` files may repeat records; a broker source delivers each offset once and
+    needs no comparison with what is written."""
+    recs = messages.select("topic", "partition", "offset", "timestamp", "value",
+                           F.length("value").alias("value_length"))
+    sink = folders.sink("records")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = runner.unseen(batch, sink, batch_id, RECORD_ID) if exported else batch
+        runner.write_batch(rows, sink, batch_id)
 
+    return [runner.start_foreach_batch(recs, write, folders.checkpoint("records"), **kw)]
 
-def ingest_hits(messages: DataFrame, folders: StreamFolders, **kw) -> list[StreamingQuery]:
+
+def ingest_hits(messages: DataFrame, folders: StreamFolders, *, exported: bool = True,
+                **kw) -> list[StreamingQuery]:
     """Decode hit records as they arrive; valid hits to ``hits``, bad records with their
-    reason to ``quarantine``. Both sinks come from one pass over each micro-batch."""
-    recs = P.distinct_stream_records(messages)
-    decoded = ingest.decode_hits(recs)
+    reason to ``quarantine``. Both sinks come from one pass over each micro-batch;
+    ``exported`` is as in :func:`raw_records`."""
+    decoded = ingest.decode_hits(messages)
+
+    def write_new(rows: DataFrame, name: str, batch_id: int) -> None:
+        if exported:
+            rows = runner.unseen(rows, folders.sink(name), batch_id, ["partition", "offset"])
+        runner.write_batch(rows, folders.sink(name), batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -58,8 +72,8 @@ def ingest_hits(messages: DataFrame, folders: StreamFolders, **kw) -> list[Strea
                                    - F.when(F.col("t_ns") % 1000 < 0, 1).otherwise(0))
                 .alias("event_time"),
                 F.lit(False).alias("is_signal"))
-            runner.write_batch(good, folders.sink("hits"), batch_id)
-            runner.write_batch(ingest.rejects(batch), folders.sink("quarantine"), batch_id)
+            write_new(good, "hits", batch_id)
+            write_new(ingest.rejects(batch), "quarantine", batch_id)
         finally:
             batch.unpersist()
 

@@ -31,16 +31,6 @@ def _interval_ms(ns: int) -> Column:
     return F.expr(f"INTERVAL {ms} MILLISECONDS")
 
 
-def distinct_stream_records(messages: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Drop repeated rows of a broker record from a stream.
-
-    Repeated rows are whole copies, broker timestamp included, so deduplicating on the
-    record id plus that timestamp under a watermark on it keeps state bounded.
-    """
-    return (messages.withWatermark("timestamp", delay)
-            .dropDuplicates([*RECORD_ID, "timestamp"]))
-
-
 def with_lateness(df: DataFrame, delay: str = DEFAULTS.disorder,
                   column: str = "event_time") -> DataFrame:
     """Declare the input's disorder bound: rows later than ``delay`` behind the largest
