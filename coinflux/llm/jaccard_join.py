@@ -70,52 +70,49 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(total)
 
 
-def _most(size: int, percent: int) -> int:
-    """In how many members two similar sets differ at most, the smaller having ``size``."""
-    return size * (100 - percent) // percent
-
-
 @cache
-def slicing(percent: int) -> list[tuple[int, int]]:
-    """(first size, slices) of each class of set sizes; a class ends at twice its first size.
-    There are more slices than similar sets differ in members, with room for empty ones."""
-    found = []
-    for power in range(40):
-        high = 2 ** (power + 1)
-        slices = most = _most(high - 1, percent)
-        for _ in range(20):
-            slices = min(2 * most + 2, most + 2 + int(2 * slices * np.exp(-high / max(1, slices))))
-        found.append((2 ** power, slices))
+def slicing(percent: int) -> list[tuple[int, int, int]]:
+    """(first size, slices, differences) of each class of set sizes. Two sets of which the
+    smaller is in the class and that are similar enough differ in so many members at most."""
+    found, low = [], 1
+    while low < 2 ** 40:
+        high = max(low + 1, low * 5 // 4)
+        most = (high - 1) * (100 - percent) // percent
+        slices = most + 2
+        for _ in range(20):  # leave room for slices that are empty
+            slices = min(2 * most + 2, most + 2 + int(1.5 * slices * np.exp(-low / slices))) if most else 1
+        found.append((low, slices, most))
+        low = high
     return found
 
 
 def slice_keys(members: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two similar, unequal sets share one.
 
-    For each size class that the smaller of two similar sets can be in, a set has one key for
-    every slice that is not empty. If all but d keys of both sets agree, the least common key
-    is among the d + 1 least keys of either, so no others are needed.
+    A set has a key for every slice that is not empty, in each size class that the smaller of
+    two similar sets can be in. If all but d keys of both sets agree, the least common key is
+    among the d + 1 least keys of either, so no others are needed.
     """
     classes, n, keys = slicing(percent), len(members), []
+    last = int(np.searchsorted([c[0] for c in classes], n, side="right")) - 1
     smallest = -(-n * percent // 100)
-    for number in range(n.bit_length() - 1, -1, -1):
-        low, slices = classes[number]
-        if 2 * low <= smallest:
+    for number in range(last, -1, -1):
+        low, slices, most = classes[number]
+        if number < last and classes[number + 1][0] <= smallest:
             break
-        most = _most(min(n, 2 * low - 1), percent)
         if not most:
             continue  # so small sets are similar only if they are equal
+        needed = min(most, n * (100 - percent) // percent) + 1
         for salt in range(1, 9):
             own = np.sort(_mixed(members, salt))
             place = ((own >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(place, prepend=np.uint64(2 ** 63)))
             tag = _mixed(place[starts] + np.uint64((number * 16 + salt) << 32), 9)
-            found = _mixed(np.add.reduceat(_mixed(own, 10), starts) ^ tag, 11)
-            keys.append(np.sort(found)[:most + 1])
-            if len(starts) > most:
-                break  # a similar set has one of these slices unchanged
+            keys.append(np.sort(_mixed(np.add.reduceat(_mixed(own, 10), starts) ^ tag, 11))[:needed])
+            if slices - len(starts) < slices - most:
+                break  # similar sets agree in more slices than are empty
         else:
-            keys.append(np.sort(_mixed(members, 12))[:most + 1])
+            keys.append(np.sort(_mixed(members, 12))[:needed])
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
 
 
