@@ -7,12 +7,15 @@ that are joined on their own:
 2. A set is cut into slices by the hashes of its members, more slices than a similar set
    can differ in. Similar sets therefore agree in a slice, and documents that share one of
    their least slice keys are connected to families. No link leaves its family.
-3. A family too large for one task gets pivots, whose nearest documents form Voronoi
-   regions. A document also enters the region of every pivot that is at most twice the
-   distance threshold farther than its nearest: by the triangle inequality it meets all its
-   similar documents. Regions that are still too large are cut again; one that pivots no
-   longer shrink is cut into blocks, and each two blocks are joined.
-4. In a region all sets are compared exactly. Only the links needed to connect the region's
+3. A family too large for one task gets pivots. Documents similar to a pivot are linked to it,
+   and those that meet through pivots are tied: they need no comparison with each other.
+   Once few documents are loose, they are compared with all others, in blocks.
+4. Until then the pivots' nearest documents form Voronoi regions. A document also enters the
+   region of every pivot that is at most twice the distance threshold farther than its
+   nearest: by the triangle inequality it meets all its similar documents. Regions that are
+   still too large get pivots again; one that pivots neither shrink nor tie is cut into
+   blocks, and each two blocks are joined.
+5. In a region all sets are compared exactly. Only the links needed to connect the region's
    documents leave the task, never all pairs.
 
 Null and empty texts have no n-grams and are linked with nothing; a text with fewer words
@@ -21,11 +24,12 @@ than n has its whole sequence as one n-gram. Rows with the same id belong togeth
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinflux.llm.vectors import forest
@@ -139,52 +143,107 @@ def _longs(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
-def _distance(a: np.ndarray, b: np.ndarray) -> float:
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 1.0 - shared / max(1, len(a) + len(b) - shared)
-
-
-def _regions(sets: DataFrame, percent: int, limit: int, pivots: int = 8) -> DataFrame:
-    """sets (id, members, region) with regions of at most ``limit`` rows, as step 3 has it."""
+def _hub(groups: list[dict], pivots: int) -> tuple[int, int]:
+    """Pivots that rows connect with each other and with the tied rows, as a bit mask, and the
+    number of rows that stay loose. groups: rows by tied, near (mask of similar pivots)."""
+    parts = []  # masks of connected pivots; bit ``pivots`` stands for the tied rows
+    for x in groups:
+        own = x["near"] | (x["tied"] << pivots)
+        apart = [p for p in parts if not p & own]
+        for p in parts:
+            own |= p if p & own else 0
+        parts = [*apart, own] if own else apart
+    rows = lambda mask: sum(x["rows"] for x in groups if x["tied"] << pivots & mask or x["near"] & mask)
+    hub = max(parts, key=lambda p: (p >> pivots, rows(p), p), default=0)
+    return hub, sum(x["rows"] for x in groups) - rows(hub)
+
+
+def _regions(sets: DataFrame, percent: int, limit: int, pivots: int = 8) -> tuple[DataFrame, DataFrame | None]:
+    """Steps 3 and 4 for sets (id, members, region): regions of about ``limit`` rows, in which
+    all sets are to be compared, and the links (u, v) that pivots found."""
     window = 2 * (1 - percent / 100) + 1e-9
-    done, spark = None, sets.sparkSession
 
-    @F.pandas_udf("array<int>")
-    def homes(members: pd.Series, centres: pd.Series) -> pd.Series:
+    @F.pandas_udf("homes array<int>, near int")
+    def placed(members: pd.Series, centres: pd.Series) -> pd.DataFrame:
         out = []
         for own, others in zip(members, centres):
-            gaps = np.array([_distance(own, x) for x in others])
-            out.append(np.flatnonzero(gaps <= gaps.min() + window).astype(np.int32))
-        return pd.Series(out, dtype=object)
-
+            shared = np.array([len(np.intersect1d(own, x, assume_unique=True)) for x in others])
+            union = len(own) + np.array([len(x) for x in others]) - shared
+            gaps = 1.0 - shared / union
+            near = int(((100 * shared >= percent * union) << np.arange(len(others))).sum())
+            out.append((np.flatnonzero(gaps <= gaps.min() + window).astype(np.int32), near))
+        return pd.DataFrame(out, columns=["homes", "near"])
+
+    @F.pandas_udf("hub int, still_loose bigint")
+    def joined(groups: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_hub(list(x), pivots) for x in groups], columns=["hub", "still_loose"])
+
+    done, links = None, None
+    columns = ["id", "members", "region"]
+    sets = sets.withColumn("tied", F.lit(0))
     while True:
-        sizes = sets.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
-        sized = sets.drop("rows").join(sizes, "region").checkpoint()
-        small = sized.filter(F.col("rows") <= limit).select("id", "members", "region")
+        # sums are written before they are joined: Spark can then split a region's rows
+        sets = sets.checkpoint()
+        sizes = (sets.groupBy("region").agg(F.count(F.lit(1)).alias("rows"), F.sum(1 - F.col("tied")).alias("loose"))
+                 .filter(F.col("rows") > limit).checkpoint())
+        small = sets.join(sizes, "region", "left_anti").select(columns)
         done = small if done is None else done.unionByName(small)
-        large = sized.filter(F.col("rows") > limit)
-        if large.isEmpty():
-            return done
-        # about as many rows of each region as it needs pivots, by a hash of their ids
-        chance = F.pmod(F.xxhash64("id", "region"), F.lit(1 << 40)) / (1 << 40)
-        centres = (large.filter(chance < 4 * pivots / F.col("rows")).groupBy("region")
-                   .agg(F.slice(F.collect_list("members"), 1, pivots).alias("centres")))
-        cut = (large.join(centres, "region", "left").withColumn("homes", F.when(
-            F.col("centres").isNotNull(), homes("members", F.coalesce("centres", F.array("members")))))
-            .select("id", "members", "region", "rows", "homes").checkpoint())
-        entered = cut.groupBy("region").agg(F.sum(F.size("homes")).alias("entered"))
-        cut = cut.join(entered, "region")
-        # worth it if the parts are less work than the whole
-        helped = F.col("homes").isNotNull() & (F.col("entered") < F.col("rows") * pivots / 3)
-        sets = cut.filter(helped).select("id", "members", F.explode("homes").alias("home"), "region") \
-            .select("id", "members", F.xxhash64("region", "home").alias("region"))
+        if sizes.isEmpty():
+            return done, links
+        large = sets.join(sizes, "region")
+        # about as many loose rows of each region as it needs pivots, by a hash of their ids
+        chance = F.pmod(F.xxhash64("id", "region", "loose"), F.lit(1 << 40)) / (1 << 40)
+        centres = (large.filter((F.col("tied") == 0) & (chance < 4 * pivots / F.col("loose"))).groupBy("region")
+                   .agg(F.slice(F.collect_list(F.struct("id", "members")), 1, pivots).alias("centres")))
+        cut = (large.join(centres, "region", "left")
+               .withColumn("at", placed("members", F.coalesce("centres.members", F.array("members"))))
+               .select(*columns, "rows", "loose", "tied", "at.homes", F.col("centres.id").alias("pivots"),
+                       F.when(F.col("centres").isNull(), 0).otherwise(F.col("at.near")).alias("near"))
+               .checkpoint())
+        found = (cut.select(F.col("id").alias("v"), F.posexplode("pivots").alias("k", "u"), "near")
+                 .filter("u != v and shiftright(near, k) % 2 = 1").select("u", "v"))
+        links = found if links is None else links.unionByName(found)
+        groups = cut.groupBy("region", "tied", "near").agg(F.count(F.lit(1)).alias("rows"),
+                                                           F.sum(F.size("homes")).alias("entered"))
+        hubs = groups.groupBy("region").agg(F.sum("entered").alias("entered"), F.collect_list(
+            F.struct("tied", "near", "rows")).alias("groups")).select("region", "entered", joined("groups").alias("x"))
+        cut = (cut.join(hubs.select("region", "entered", "x.*").checkpoint(), "region")
+               .withColumn("tied", F.when((F.col("tied") == 1) | (F.col("near").bitwiseAND(F.col("hub")) != 0), 1)
+                           .otherwise(0)))
+        step = (F.when(F.col("still_loose") <= limit / 2, "compare loose")
+                .when(F.col("pivots").isNotNull() & (F.col("entered") < F.col("rows") * pivots / 3), "split")
+                .when(F.col("still_loose") < 0.8 * F.col("loose"), "tie more").otherwise("compare all"))
+        cut = cut.withColumn("step", step).checkpoint()
+
+        parts = F.ceil(2 * (F.col("rows") - F.col("still_loose")) / limit).cast("int")
+        part = F.when(F.col("tied") == 1, F.array(F.pmod(F.xxhash64("id"), parts.cast("long")).cast("int"))) \
+            .otherwise(F.sequence(F.lit(0), parts - 1))
+        few = (cut.filter("step = 'compare loose' and still_loose > 0").withColumn("part", F.explode(part))
+               .select("id", "members", F.xxhash64("region", "part").alias("region")))
         blocks = F.ceil(2 * F.col("rows") / (0.8 * limit)).cast("int")
         own = F.pmod(F.xxhash64("id"), blocks.cast("long")).cast("int")
-        pairs = (cut.filter(~helped | F.col("homes").isNull()).withColumn("own", own)
+        pairs = (cut.filter("step = 'compare all'").withColumn("own", own)
                  .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                  .select("id", "members", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
                          .alias("region")))
-        done = done.unionByName(pairs)
+        done = done.unionByName(few).unionByName(pairs)
+        split = (cut.filter("step = 'split'").withColumn("home", F.explode("homes"))
+                 .select("id", "members", F.xxhash64("region", "home").alias("region"), "tied"))
+        sets = split.unionByName(cut.filter("step = 'tie more'").select(*columns, "tied"))
+
+
+def _local_roots(keys: np.ndarray, owner: np.ndarray, rows: int) -> np.ndarray:
+    """For each of some rows, the first row that it reaches over common keys."""
+    root = np.arange(rows)
+    while True:
+        least = np.full(int(keys.max()) + 1 if len(keys) else 0, rows)
+        np.minimum.at(least, keys, root[owner])
+        lower = root.copy()
+        np.minimum.at(lower, owner, least[keys])
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -193,15 +252,30 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the smallest id reachable over pairs with at least ``percent`` % similarity."""
     kind = dict(docs.dtypes)[id_col]
 
-    @F.pandas_udf("size bigint, first bigint, second bigint, keys array<bigint>")
+    @F.pandas_udf("size bigint, first bigint, second bigint")
     def measured(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            members = shingles(text, n)
-            rows.append((len(members), int(_longs(np.array([_mixed(members, 20).sum(dtype=np.uint64)]))[0]),
-                         int(_longs(np.array([_mixed(members, 21).sum(dtype=np.uint64)]))[0]),
-                         _longs(slice_keys(members, percent)) if len(members) else np.zeros(0, np.int64)))
-        return pd.DataFrame(rows, columns=["size", "first", "second", "keys"])
+        sets = [shingles(text, n) for text in texts]
+        sums = np.array([[_mixed(x, salt).sum(dtype=np.uint64) for salt in (20, 21)] for x in sets], np.uint64)
+        sums = _longs(sums.reshape(len(sets), 2))
+        return pd.DataFrame({"size": [len(x) for x in sets], "first": sums[:, 0], "second": sums[:, 1]})
+
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """(key, id) with each key once in a batch: rows of a batch that share a key are
+        connected here, and have a key of their own in common instead."""
+        for rows in batches:
+            ids = rows["id"].to_numpy()
+            found = [slice_keys(x, percent) if len(x := shingles(text, n)) else x for text in rows["text"]]
+            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            keys, place = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_inverse=True)
+            root = _local_roots(place, owner, len(found))
+            first = np.zeros(len(keys), np.int64)
+            first[place] = root[owner]
+            moved = np.flatnonzero(root != np.arange(len(root)))
+            # any key of the root is one that only this group has in the batch
+            own = np.zeros(len(found), np.uint64)
+            own[first] = keys
+            yield pd.DataFrame({"key": _longs(np.concatenate([keys, own[root[moved]]])),
+                                "id": np.concatenate([ids[first], ids[moved]])})
 
     @F.pandas_udf("array<bigint>")
     def members(texts: pd.Series) -> pd.Series:
@@ -214,19 +288,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pd.DataFrame({"u": root, "v": ids})[root != ids]
 
     same = ["size", "first", "second"]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     all_rows = docs.select(F.col(id_col).alias("id"), measured(text_col).alias("m")).select("id", "m.*").checkpoint()
     classes = all_rows.filter("size > 0").groupBy(*same).agg(F.min("id").alias("id"))
-    keys = (all_rows.join(classes, ["id", *same], "left_semi").dropDuplicates(["id", *same])
-            .select("id", F.explode("keys").alias("key")))
-    shared = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    near = keys.join(shared, "key").filter("id > least").select(F.col("least").alias("u"), F.col("id").alias("v")).distinct()
+    least = F.min("id").over(Window.partitionBy("key"))
+    near = (texts.mapInPandas(keyed, f"key bigint, id {kind}").select(least.alias("u"), F.col("id").alias("v"))
+            .filter("u < v").distinct())
     families = components(near).select(F.col("node").alias("id"), F.col("root").alias("region"))
-    sets = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(families, "id")
-            .dropDuplicates(["id", "text"]).select("id", members("text").alias("members"), F.xxhash64("region").alias("region")))
-    links = (_regions(sets, percent, region_size).groupBy("region")
-             .applyInPandas(connect, f"u {kind}, v {kind}").distinct())
+    families = families.join(classes.select("id").distinct(), "id", "left_semi")
+    sets = (texts.join(families, "id").dropDuplicates(["id", "text"])
+            .select("id", members("text").alias("members"), F.xxhash64("region").alias("region")))
+    regions, links = _regions(sets, percent, region_size)
+    compared = regions.groupBy("region").applyInPandas(connect, f"u {kind}, v {kind}")
+    links = (compared if links is None else compared.unionByName(links)).distinct()
     roots = components(links).withColumnRenamed("node", "id")
     classes = classes.join(roots, "id", "left").select(*same, F.coalesce("root", "id").alias("component_id"))
-    return (all_rows.drop("keys").join(classes, same, "left")
+    return (all_rows.join(classes, same, "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.coalesce("component_id", "id").alias("component_id")))
