@@ -7,7 +7,7 @@ that are joined on their own:
 2. A set is cut into slices by the hashes of its members, more slices than a similar set
    can differ in. Similar sets therefore agree in a slice, and documents that share one of
    their least slice keys are connected to families. No link leaves its family.
-3. A family too large for one task gets pivots. Documents similar to a pivot are linked to it,
+3. A family too large for one task is cut by the sizes of its sets, then gets pivots. Documents similar to a pivot are linked to it,
    and those that meet through pivots are tied: they need no comparison with each other.
    Once few documents are loose, they are compared with all others, in blocks.
 4. Until then the pivots' nearest documents form Voronoi regions. A document also enters the
@@ -178,7 +178,7 @@ def _regions(sets: DataFrame, percent: int, limit: int, pivots: int = 8) -> tupl
     def joined(groups: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_hub(list(x), pivots) for x in groups], columns=["hub", "still_loose"])
 
-    done, links = None, None
+    done, links, by_size = None, None, False
     columns = ["id", "members", "region"]
     sets = sets.withColumn("tied", F.lit(0))
     while True:
@@ -191,6 +191,12 @@ def _regions(sets: DataFrame, percent: int, limit: int, pivots: int = 8) -> tupl
         if sizes.isEmpty():
             return done, links
         large = sets.join(sizes, "region")
+        if not by_size:  # similar sets are in the same size class or in neighbouring ones
+            by_size = True
+            level = F.floor(F.log(F.size("members")) / (np.log(100 / percent) + 1e-9))
+            sets = (large.withColumn("level", F.explode(F.array(level, level + 1)))
+                    .select("id", "members", F.xxhash64("region", "level").alias("region"), "tied"))
+            continue
         # about as many loose rows of each region as it needs pivots, by a hash of their ids
         chance = F.pmod(F.xxhash64("id", "region", "loose"), F.lit(1 << 40)) / (1 << 40)
         centres = (large.filter((F.col("tied") == 0) & (chance < 4 * pivots / F.col("loose"))).groupBy("region")
