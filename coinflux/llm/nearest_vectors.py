@@ -2,9 +2,10 @@
 
 Centroids are learnt from a bounded sample of the vectors; all vectors are indexed. A
 vector goes to the list of its nearest centroid and, near a boundary, to the lists of a few
-others about as near. A query searches the lists whose centroid is not much farther than
-the nearest one. Centroids are found by walking a graph of neighbouring centroids in
-memory. Long lists are cut into parts of bounded size, as are the queries of a list, and
+others about as near; these centroids are found by walking a graph of neighbouring ones in
+memory. A query searches the lists of its nearest centroids. How many is measured on the
+data: a few queries are compared with all vectors, and as many lists are searched as these
+queries need to find the wanted share of their true neighbours. Long lists are cut into parts of bounded size, as are the queries of a list, and
 each pair of parts is compared exactly, so a list with a third of all vectors is shared by
 many tasks.
 
@@ -14,12 +15,12 @@ long, turns the largest inner product into the smallest distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.llm.sampling import sample_rows
@@ -27,6 +28,8 @@ from coinflux.llm.vectors import usable
 
 #: Vectors from which centroids are learnt, at most.
 TRAINING_ROWS = 20_000
+#: Queries that are compared with all vectors to choose the number of lists, at most.
+TRIAL_QUERIES = 200
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,13 @@ class Centroids:
         order = np.argsort(seen, axis=1, kind="stable")[:, :beam]
         return seen[rows, order] + (x * x).sum(axis=1)[:, None], order
 
+    def ranked(self, x: np.ndarray) -> np.ndarray:
+        """For each query, the numbers of all centroids, nearest first. Only a query's
+        direction matters; it is taken to lie at the vectors' length."""
+        x = x * (self.longest / np.sqrt((x * x).sum(axis=1)))[:, None]
+        gaps = (self.points ** 2).sum(axis=1) - 2 * x @ self.points[:, :-1].T
+        return np.argsort(gaps, axis=1, kind="stable")
+
 
 def fit(rows: DataFrame, id_col: str, vector_col: str, list_size: int,
         training_rows: int = TRAINING_ROWS, seed: int = 7) -> Centroids | None:
@@ -93,38 +103,68 @@ def learn(x: np.ndarray, total: int, longest: float, list_size: int, seed: int =
     return Centroids(points, near, np.arange(0, k, max(1, k // 32)), longest)
 
 
-def _assign(rows: DataFrame, vector_col: str, centroids: Centroids, beam: int, ratio: float,
-            indexed: bool) -> DataFrame:
-    """rows with ``lists``: the centroids found whose distance is at most ratio times the
-    smallest."""
+def _lists(vector: Column, numbers: Callable[[np.ndarray], list[np.ndarray]]) -> Column:
+    """The lists of each vector, by a function of a matrix of vectors."""
 
     @F.pandas_udf("array<int>")
     def lists(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for vectors in batches:
             out = []
             for part in np.array_split(vectors.to_numpy(), len(vectors) // 500 + 1):
-                if not len(part):
-                    continue
-                x = np.stack(part)
-                if indexed:
-                    x = centroids.raised(x)
-                else:  # only a query's direction matters; it lies at the vectors' length
-                    x = x * (centroids.longest / np.sqrt((x * x).sum(axis=1)))[:, None]
-                    x = np.hstack([x, np.zeros((len(x), 1))])
-                gaps, found = centroids.nearest(x, beam)
-                gaps = np.sqrt(np.maximum(gaps, 0.0))
-                near = gaps <= ratio * gaps[:, :1] + 1e-12
-                out += [own[ok].astype(np.int32) for own, ok in zip(found, near)]
+                if len(part):
+                    out += [own.astype(np.int32) for own in numbers(np.stack(part))]
             yield pd.Series(out, dtype=object)
 
-    return rows.withColumn("lists", lists(vector_col))
+    return lists(vector)
+
+
+def _true_neighbours(queries: pd.DataFrame, posted: DataFrame, k: int) -> pd.DataFrame:
+    """(query, found): the k nearest of all rows for each of a few queries, with the lists
+    they are in. Every task keeps its own k best, so little is shuffled."""
+    kind = dict(posted.dtypes)["id"]
+    asked, q = queries["id"].to_numpy(), np.stack(queries["vector"].to_numpy())
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: list[list[tuple]] = [[] for _ in asked]
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids, lists = batch["id"].to_numpy(), batch["lists"].to_numpy()
+            scores = q @ np.stack(batch["vector"].to_numpy()).T
+            scores[asked[:, None] == ids] = -np.inf
+            n = min(k, len(ids))
+            for j, top in enumerate(np.argpartition(-scores, n - 1, axis=1)[:, :n]):
+                kept[j] += [(-scores[j, i], ids[i], lists[i]) for i in top if scores[j, i] > -np.inf]
+                kept[j] = sorted(kept[j], key=lambda x: x[:2])[:k]
+        yield pd.DataFrame({"query": np.arange(len(asked)), "found": [
+            [{"s": s, "id": i, "lists": own} for s, i, own in x] for x in kept]})
+
+    rows = posted.mapInPandas(best, f"query int, found array<struct<s:double,id:{kind},lists:array<int>>>")
+    return rows.groupBy("query").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k)
+                                     .alias("found")).toPandas()
+
+
+def lists_needed(queries: DataFrame, posted: DataFrame, centroids: Centroids, k: int, recall: float,
+                 trial_queries: int = TRIAL_QUERIES) -> int:
+    """The least number of lists in which a bounded sample of the queries finds the wanted
+    share of its k nearest rows."""
+    sample = (queries.join(F.broadcast(sample_rows(queries, "id", trial_queries)), "id")
+              .toPandas().sort_values("id").drop_duplicates("id"))
+    if not len(sample):
+        return 1
+    places = np.argsort(centroids.ranked(np.stack(sample["vector"].to_numpy())), axis=1)
+    needed = sorted(int(places[own.query, list(x["lists"])].min()) + 1
+                    for own in _true_neighbours(sample, posted, k).itertuples(index=False)
+                    for x in own.found)
+    return needed[max(0, int(np.ceil(recall * len(needed))) - 1)] if needed else 1
 
 
 def search(queries: DataFrame, rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
            k: int = 20, list_size: int = 1000, replicas: int = 4, boundary: float = 1.05,
-           probes: int = 16, reach: float = 1.1, part_size: int = 5_000) -> DataFrame:
+           least_probes: int = 16, recall: float = 0.95, part_size: int = 5_000) -> DataFrame:
     """(query_id, rank, id_col, score): for each query its k nearest rows found by inner
-    product, apart from itself; ties go to the smaller id. Queries and rows whose vector is
+    product, apart from itself; ties go to the smaller id. As many lists are searched as give
+    the wanted recall, but at least ``least_probes``. Queries and rows whose vector is
     null, zero or not finite take no part."""
     rows = usable(rows.select(id_col, vector_col), vector_col)
     queries = usable(queries.select(id_col, vector_col), vector_col)
@@ -133,15 +173,22 @@ def search(queries: DataFrame, rows: DataFrame, id_col: str = "vec_id", vector_c
     centroids = fit(rows, id_col, vector_col, list_size)
     if centroids is None:
         return rows.sparkSession.createDataFrame([], f"query_id {kind}, rank int, {id_col} {kind}, score double")
-    posted = (_assign(rows, vector_col, centroids, replicas, boundary, True)
-              .select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.explode("lists").alias("list"))
-              .checkpoint())
-    asked = (_assign(queries, vector_col, centroids, probes, reach, False)
-             .select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.explode("lists").alias("list"))
-             .checkpoint())
+
+    def near_lists(x: np.ndarray) -> list[np.ndarray]:
+        gaps, found = centroids.nearest(centroids.raised(x), replicas)
+        gaps = np.sqrt(np.maximum(gaps, 0.0))
+        return [own[ok] for own, ok in zip(found, gaps <= boundary * gaps[:, :1] + 1e-12)]
+
+    named = [F.col(id_col).alias("id"), F.col(vector_col).alias("vector")]
+    posted = rows.select(*named, _lists(F.col(vector_col), near_lists).alias("lists")).checkpoint()
+    queries = queries.select(*named)
+    probes = max(least_probes, lists_needed(queries, posted, centroids, k, recall))
+    posted = posted.select("id", "vector", F.explode("lists").alias("list"))
+    asked = queries.withColumn("lists", _lists(F.col("vector"), lambda x: list(centroids.ranked(x)[:, :probes])))
+    asked = asked.select("id", "vector", F.explode("lists").alias("list")).checkpoint()
 
     # one count for each centroid, of which there is a bounded number
-    def parts(table: DataFrame) -> F.Column:
+    def parts(table: DataFrame) -> Column:
         sizes = {r["list"]: r["count"] // part_size + 1 for r in table.groupBy("list").count().collect()}
         return F.element_at(F.lit([sizes.get(j, 1) for j in range(len(centroids.points))]), F.col("list") + 1)
 

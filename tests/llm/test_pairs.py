@@ -106,3 +106,16 @@ def test_nearest_vectors_recall_and_order(spark):
     assert found.query_id.nunique() == 32
     assert hits / (32 * 20) >= 0.9
     assert nearest_vectors.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_nearest_vectors_recall_does_not_depend_on_the_number_of_lists(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(12_000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = nearest_vectors.search(table.filter("vec_id % 100 = 0"), table, k=20, list_size=40).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        order = np.argsort(-(x @ x[query]))
+        hits += len(set(order[order != query][:20]) & set(own.vec_id))
+    assert hits / (120 * 20) >= 0.9
