@@ -1,120 +1,147 @@
-"""Cross-entropy difference of two n-gram models that share one vocabulary.
+"""Cross-entropy difference of two word-pair models that share one vocabulary.
 
 A target model (texts one wants more of) and a background model (the whole corpus) give
 every word pair a smoothed probability. A document's score is the mean over its words of
 the target loss minus the background loss: the lower, the closer to the target.
 
-Words outside the vocabulary count as one word. Pair counts lie in a table of 2^bits
-buckets for each model, so what travels to the executors has a fixed size, whereas the
-counts are gathered from all documents. Null and empty texts have no words and score 0.
+Every word and pair of the corpus is counted, in tables that grow with it. Words are known
+by 64-bit hashes. A document's pairs are counted first and then joined to the losses of
+the pairs; only the most frequent pairs, of which there is a bounded number, are sent to
+all tasks instead, so no pair gathers many rows. Null and empty texts have no words and
+score 0.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORDS = re.compile(r"\w+|[^\w\s]").findall
-#: Words of the vocabulary, and the bits of the table of pairs.
-VOCABULARY, BITS = 30_000, 20
-
-
-@dataclass(frozen=True)
-class Counts:
-    """Counts of single words and of buckets of pairs, for one model."""
-
-    words: np.ndarray
-    pairs: np.ndarray
+from coinflux.llm.tables import written
 
+_WORDS = re.compile(r"\w+|[^\w\s]").findall
+#: A pair with at least this share of all pairs is frequent.
+FREQUENT = 1e-5
+#: Words that a task counts before it hands on its sums, and hashes that it remembers.
+CHUNK, REMEMBERED = 2_000_000, 500_000
 
-def vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY) -> dict[str, int]:
-    """Numbers, from 1, of the most frequent words of all documents; ties by the word."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch[text_col]:
-                own.update(_WORDS(text.lower()) if text else ())
-                if len(own) > 300_000:
-                    yield pd.DataFrame({"word": list(own.keys()), "n": list(own.values())})
-                    own.clear()
-        yield pd.DataFrame({"word": list(own.keys()), "n": list(own.values())},
-                           columns=["word", "n"]).astype({"word": "object", "n": "int64"})
+class _Hashes(dict):
+    """Hashes of words, remembered."""
 
-    words = docs.select(text_col).mapInPandas(counted, "word string, n bigint")
-    top = (words.groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(size).toPandas())
-    return {word: k + 1 for k, word in enumerate(top["word"])}
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        digest = blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        self[word] = found = int.from_bytes(digest, "little", signed=True)
+        return found
 
+    def of(self, text: str | None) -> np.ndarray:
+        """Hashes of a text's words after a start mark, 0."""
+        return np.array([0, *[self[w] for w in _WORDS(text.lower())]] if text else [0], dtype=np.int64)
 
-def _ids(text: str | None, numbers: dict[str, int]) -> np.ndarray:
-    """Numbers of a text's words after a start mark; 0 stands for both unknown and start."""
-    words = _WORDS(text.lower()) if text else []
-    return np.array([0, *[numbers.get(w, 0) for w in words]], dtype=np.int64)
 
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    bits = first.view(np.uint64)
+    return ((bits << np.uint64(21)) | (bits >> np.uint64(43))).view(np.int64) ^ second
 
-def _buckets(ids: np.ndarray, bits: int) -> np.ndarray:
-    mixed = (ids[:-1] * 1_000_003 + ids[1:]) * np.int64(-7046029254386353131)
-    return (mixed >> np.int64(64 - bits)) & np.int64((1 << bits) - 1)
 
+def pair_counts(docs: DataFrame, text_col: str, target: Column) -> DataFrame:
+    """(first, second, target, background): how often each pair of words stands in the
+    documents for which ``target`` is true, and in all."""
 
-def count(docs: DataFrame, numbers: dict[str, int], text_col: str = "text", bits: int = BITS) -> Counts:
-    """Word and pair counts of all documents: summed in each task, then over tasks."""
-    size = len(numbers) + 1
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+    def summed(ids: list[np.ndarray], wanted: list[bool]) -> pd.DataFrame:
+        first, second = (np.concatenate([np.zeros(0, np.int64), *[x[part] for x in ids]])
+                         for part in (slice(None, -1), slice(1, None)))
+        _, at, own = np.unique(_pair(first, second), return_index=True, return_inverse=True)
+        chosen = np.repeat(np.array(wanted, dtype=bool), [len(x) - 1 for x in ids])
+        return pd.DataFrame({"first": first[at], "second": second[at],
+                             "target": np.bincount(own[chosen], minlength=len(at)),
+                             "background": np.bincount(own, minlength=len(at))})
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, numbers = np.zeros(size + (1 << bits), np.int64), shared.value
+        hashes, ids, wanted, size = _Hashes(), [], [], 0
         for batch in batches:
-            for text in batch[text_col]:
-                ids = _ids(text, numbers)
-                np.add.at(own, ids[1:], 1)
-                np.add.at(own, size + _buckets(ids, bits), 1)
-        cells = np.flatnonzero(own)
-        yield pd.DataFrame({"cell": cells.astype(np.int32), "n": own[cells]})
-
-    sums = (docs.select(text_col).mapInPandas(counted, "cell int, n bigint")
-            .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    out = np.zeros(size + (1 << bits))
-    out[sums["cell"].to_numpy(np.int64)] = sums["n"].to_numpy(np.float64)
-    return Counts(out[:size], out[size:])
-
-
-def _losses(ids: np.ndarray, buckets: np.ndarray, model: Counts, prior: float = 50.0) -> np.ndarray:
-    total, size = model.words.sum(), len(model.words)
-    alone = (model.words[ids[1:]] + 0.5) / (total + 0.5 * size)
-    before = model.words[ids[:-1]]
-    # a bucket may hold several pairs, but no pair is more frequent than its first word
-    pair = np.minimum(model.pairs[buckets], before)
-    return -np.log((pair + prior * alone) / (before + prior))
-
-
-def difference(text: Column, spark: SparkSession, numbers: dict[str, int], target: Counts,
-               background: Counts) -> Column:
-    """struct of n_words, target_loss, background_loss (means per word) and score."""
-    bits = int(np.log2(len(target.pairs)))
-    shared = spark.sparkContext.broadcast((numbers, target, background))
-
-    @F.pandas_udf("n_words bigint, target_loss double, background_loss double, score double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        numbers, target, background = shared.value
-        for texts in batches:
+            for text, chosen in zip(batch["text"], batch["chosen"]):
+                ids.append(hashes.of(text))
+                wanted.append(chosen)
+                size += len(ids[-1])
+                if size >= CHUNK:
+                    yield summed(ids, wanted)
+                    ids, wanted, size = [], [], 0
+        if ids:
+            yield summed(ids, wanted)
+
+    rows = docs.select(F.col(text_col).alias("text"), F.coalesce(target, F.lit(False)).alias("chosen"))
+    return (rows.mapInPandas(counted, "first bigint, second bigint, target bigint, background bigint")
+            .groupBy("first", "second").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
+
+
+def pair_losses(counts: DataFrame, prior: float = 50.0) -> DataFrame:
+    """(pair, share, target_loss, background_loss) of every pair; share is the pair's part
+    of all pairs. A pair's probability given its first word is smoothed with that of its
+    second word alone."""
+    models = ("target", "background")
+    totals = lambda by, name: counts.groupBy(by).agg(*[F.sum(m).alias(f"{name}_{m}") for m in models])
+    words = totals("second", "word")
+    size, *sums = words.agg(F.count(F.lit(1)), *[F.sum(f"word_{m}") for m in models]).first()
+
+    def loss(model: str, total: int) -> Column:
+        alone = (F.col(f"word_{model}") + 0.5) / F.lit(float(total or 0) + 0.5 * max(size, 1))
+        return -F.log((F.col(model) + prior * alone) / (F.col(f"before_{model}") + prior))
+
+    first = F.col("first")
+    pair = F.shiftleft(first, 21).bitwiseOR(F.shiftrightunsigned(first, 43)).bitwiseXOR(F.col("second"))
+    return counts.join(words, "second").join(totals("first", "before"), "first").select(
+        pair.alias("pair"), (F.col("background") / F.lit(float(sums[1] or 1))).alias("share"),
+        *[loss(m, total).alias(f"{m}_loss") for m, total in zip(models, sums)])
+
+
+def differences(docs: DataFrame, target: Column, id_col: str = "doc_id", text_col: str = "text",
+                frequent: float = FREQUENT) -> DataFrame:
+    """id_col, n_words, target_loss, background_loss (means per word) and score of each
+    document; the target model is that of the documents for which ``target`` is true."""
+    losses = written(pair_losses(written(pair_counts(docs, text_col, target))))
+    known = losses.filter(F.col("share") >= frequent).toPandas().sort_values("pair")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (known["pair"].to_numpy(np.int64), known[["target_loss", "background_loss"]].to_numpy(np.float64)))
+
+    @F.pandas_udf("words bigint, target double, background double, pairs array<bigint>, times array<bigint>")
+    def described(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        (often, loss), hashes = shared.value, _Hashes()
+        for texts, keys in batches:
             rows = []
-            for text in texts:
-                ids = _ids(text, numbers)
-                if len(ids) == 1:
-                    rows.append((0, 0.0, 0.0, 0.0))
-                    continue
-                buckets = _buckets(ids, bits)
-                a, b = (float(_losses(ids, buckets, m).mean()) for m in (target, background))
-                rows.append((len(ids) - 1, a, b, a - b))
-            yield pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss", "score"])
-
-    return scored(text)
+            for text, key in zip(texts, keys):
+                ids = hashes.of(text)
+                pairs, times = np.unique(_pair(ids[:-1], ids[1:]), return_counts=True)
+                at = np.searchsorted(often, pairs)
+                here = at < len(often)
+                here[here] = often[at[here]] == pairs[here]
+                sums = times[here] @ loss[at[here]]
+                # the first entry stands for the document itself and counts no pair
+                rows.append((len(ids) - 1, *sums, np.append(key, pairs[~here]), np.append(0, times[~here])))
+            yield pd.DataFrame(rows, columns=["words", "target", "background", "pairs", "times"])
+
+    text = F.col(text_col)
+    rows = (docs.select(F.col(id_col), F.xxhash64(text).alias("_text"),
+                        described(text, F.xxhash64(id_col, text)).alias("x"))
+            .select(id_col, "_text", "x.words", "x.target", "x.background",
+                    F.posexplode(F.arrays_zip("x.pairs", "x.times")).alias("at", "y")))
+    head = lambda name: F.when(F.col("at") == 0, F.col(name)).otherwise(0).alias(name)
+    rows = rows.select(id_col, "_text", head("words"), head("target"), head("background"),
+                       F.col("y.pairs").alias("pair"), F.col("y.times").alias("times"))
+    rare = losses.filter(F.col("share") < frequent).drop("share")
+    total = lambda m: F.sum(F.col(m) + F.col("times") * F.coalesce(f"{m}_loss", F.lit(0.0)))
+    sums = rows.join(rare, "pair", "left").groupBy(id_col, "_text").agg(
+        F.count_if(F.col("times") == 0).alias("copies"), F.sum("words").alias("words"),
+        total("target").alias("target"), total("background").alias("background"))
+    mean = lambda m: F.coalesce(F.try_divide(m, "words"), F.lit(0.0)).alias(f"{m}_loss")
+    return (sums.select(id_col, (F.col("words") / F.col("copies")).cast("long").alias("n_words"),
+                        mean("target"), mean("background"),
+                        F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")).drop("_copy"))

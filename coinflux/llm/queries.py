@@ -81,12 +81,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much closer each document is to the documents labelled good than to all."""
     docs = _table(spark, sf_dir, "documents")
-    good = _table(spark, sf_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id").distinct()
-    numbers = lm_score.vocabulary(docs)
-    target = lm_score.count(docs.join(good, "doc_id", "left_semi"), numbers)
-    background = lm_score.count(docs, numbers)
-    return docs.select("doc_id", lm_score.difference(F.col("text"), spark, numbers, target, background)
-                       .alias("x")).select("doc_id", "x.*")
+    good = (_table(spark, sf_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id").distinct()
+            .withColumn("good", F.lit(True)))
+    return lm_score.differences(docs.join(good, "doc_id", "left"), F.col("good"))
 
 
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -160,12 +161,40 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.posteriors(docs, none).count() == len(rows)
 
 
-def test_language_model_difference(spark):
+@pytest.mark.parametrize("frequent", [0.0, 0.01, 2.0])
+def test_language_model_difference(spark, frequent):
     target, other = ["red green blue red green blue"] * 30, ["one two three four one two"] * 60
-    docs = documents(spark, target + other + ODD)
-    numbers = lm_score.vocabulary(docs)
-    models = [lm_score.count(d, numbers, bits=12) for d in (docs.filter("doc_id < 30"), docs)]
-    assert models[1].words.sum() == models[1].pairs.sum() > models[0].words.sum() == 180
-    rows = docs.select("doc_id", lm_score.difference(F.col("text"), spark, numbers, *models).alias("x")).collect()
-    score = {r.doc_id: r.x.score for r in rows}
+    texts = target + other + ODD
+    docs = documents(spark, texts)
+    docs = docs.unionByName(docs.filter("doc_id = 3"))
+    counts = lm_score.pair_counts(docs, "text", F.col("doc_id") < 30).agg(F.sum("target"), F.sum("background")).first()
+    assert counts[1] > counts[0] == 186
+    rows = lm_score.differences(docs, F.col("doc_id") < 30, frequent=frequent).collect()
+    assert len(rows) == len(texts) + 1
+    score = {r.doc_id: r.score for r in rows}
     assert score[0] < 0 < score[40] and score[90] == score[91] == 0.0
+    assert {r.n_words for r in rows if r.doc_id < 90} == {6}
+
+
+def test_language_model_counts_every_word_and_pair(spark):
+    texts = [" ".join(f"w{k * 50 + j}" for j in range(50)) for k in range(800)] + ["w1 w2 w1 w2"]
+    counts, models = [Counter(), Counter()], (texts[:400], texts)
+    for own, part in zip(counts, models):
+        for text in part:
+            words = text.split()
+            own.update(zip(["", *words], words))
+    alone, before = [Counter(), Counter()], [Counter(), Counter()]
+    for k, own in enumerate(counts):
+        for (a, b), n in own.items():
+            alone[k][b] += n
+            before[k][a] += n
+    size = len(alone[1])
+    docs = documents(spark, texts)
+    found = {r.doc_id: r for r in lm_score.differences(docs, F.col("doc_id") < 400, frequent=5e-5).collect()}
+    assert size == 40_000 and len(found) == len(texts)
+    for doc in (0, 399, 400, 799, 800):
+        words = texts[doc].split()
+        for k, loss in enumerate((found[doc].target_loss, found[doc].background_loss)):
+            p = [(counts[k][a, b] + 50 * (alone[k][b] + 0.5) / (alone[k].total() + 0.5 * size)) / (before[k][a] + 50)
+                 for a, b in zip(["", *words], words)]
+            assert loss == pytest.approx(-np.log(p).mean(), rel=1e-9)
