@@ -4,14 +4,14 @@ For every host, the pages that contain a line are divided by the host's pages; l
 a share are boilerplate (menus, footers, banners) and are removed from the host's pages.
 Lines are compared without the spaces around them and counted once per page.
 
-Whole copies of a page also repeat its lines. A page that would lose more than
-``max_loss`` of its characters is taken for such a copy and stays as it is; removing
-copies is the task of document deduplication.
+Whole copies of a page also repeat its lines. They are known by a hash of their text and
+count as one page, so they stay as they are; removing copies is the task of document
+deduplication. A page with nothing but boilerplate becomes empty.
 
 Everything runs on built-in functions. Counts are partial aggregates and only hashes of
 lines are shuffled, so a host with most of the pages is spread over all tasks. Pages with
-a null host or text, or of a host with fewer than ``min_pages`` copies of a line, keep
-all their lines.
+a null host or text keep all their lines, and so do lines on fewer than ``min_pages``
+different pages, where a share says nothing.
 """
 
 from __future__ import annotations
@@ -40,8 +40,7 @@ def _lines(text: Column) -> Column:
 
 
 def drop_boilerplate(pages: DataFrame, id_col: str, host_col: str, text_col: str = "text",
-                     max_share: float = 0.02, min_pages: int = 20,
-                     max_loss: float = 0.5) -> DataFrame:
+                     max_share: float = 0.02, min_pages: int = 3) -> DataFrame:
     """The rows and columns of ``pages``, with boilerplate lines removed from the text."""
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(host_col, text_col).alias("text"))
     known = pages.select(key.alias("_page"), F.col(host_col).alias("_host"),
@@ -49,8 +48,10 @@ def drop_boilerplate(pages: DataFrame, id_col: str, host_col: str, text_col: str
     hashes = F.array_distinct(F.transform(
         F.filter(_lines(F.col("_text")), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x))))
     lines = known.select("_page", "_host", F.explode(hashes).alias("_line"))
-    totals = known.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
-    common = (lines.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_with"))
+    different = (known.select("_host", F.col("_page.text").alias("_copy"), hashes.alias("_lines"))
+                 .groupBy("_host", "_copy").agg(F.first("_lines").alias("_lines")))
+    totals = different.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
+    common = (different.select("_host", F.explode("_lines").alias("_line")).groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_with"))
               .filter(F.col("_with") >= min_pages).join(totals, "_host")
               .filter(F.col("_with") > max_share * F.col("_pages")).select("_host", "_line"))
     drops = (lines.join(common, ["_host", "_line"]).groupBy("_page")
@@ -58,8 +59,6 @@ def drop_boilerplate(pages: DataFrame, id_col: str, host_col: str, text_col: str
     kept = F.filter(_lines(F.col(text_col)),
                     lambda x: ~F.array_contains(F.col("_drop"), F.xxhash64(F.trim(x))))
     cleaned = F.array_join(kept, "\n")
-    whole = F.col("_drop").isNull() | (F.length("_clean") < (1 - max_loss) * F.length(text_col))
     return (pages.withColumn("_page", key).join(drops, "_page", "left")
-            .withColumn("_clean", F.when(F.col("_drop").isNotNull(), cleaned))
-            .withColumn(text_col, F.when(whole, F.col(text_col)).otherwise(F.col("_clean")))
+            .withColumn(text_col, F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(cleaned))
             .select(*pages.columns))

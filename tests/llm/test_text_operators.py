@@ -137,6 +137,16 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert line_dedup.drop_boilerplate(table.limit(0), "id", "host").count() == 0
 
 
+def test_boilerplate_goes_from_small_hosts_and_short_pages(spark):
+    menu = "Home | About | Contact | Imprint"
+    pages = [(k, "small.org", f"{menu}\npage {k}") for k in range(5)]
+    pages += [(10, "small.org", menu), (11, "small.org", "seen\ntwice"), (12, "small.org", "seen\nonce")]
+    pages += [(20 + k, "small.org", "a page\ncopied whole") for k in range(4)]
+    table = spark.createDataFrame(pages, "id bigint, host string, text string")
+    found = {r.id: r.text for r in line_dedup.drop_boilerplate(table, "id", "host").collect()}
+    assert found == {k: f"page {k}" if k < 5 else "" if k == 10 else text for k, _, text in pages}
+
+
 def test_page_text_and_host(spark):
     row = spark.createDataFrame([("HTTPS://u@WWW.A.org:80/x", "<p>One <b>two</b></p><script>var a='<p>'</script> x<!-- no -->")],
                                 "url string, html string").select(
