@@ -3,8 +3,9 @@
 In each pass the vectors are ordered by group and by the signs of their projections on
 random directions, read as one string of bits; similar vectors come to stand near each
 other. Every vector is compared with its neighbours in a window of that order, and beyond
-the window with all vectors that have the same bits, so no run of alike vectors outgrows
-the window. The links of all passes together form the components.
+the window with all vectors that have the same bits. The order is cut into blocks as long as
+the window, and two blocks at a time are compared, so a long run of alike vectors is shared by
+many tasks, each with a bounded number of rows. The links of all passes together form the components.
 
 A pair that meets in several passes is counted in the first one only: a vector carries its
 place in every pass, so this is known where the pair is compared and no pair leaves its
@@ -60,6 +61,25 @@ def _places(rows: DataFrame, number: int) -> DataFrame:
                           (offsets[part.cast("int")] + within).cast("long").alias("place"))
 
 
+def _block_pairs(full: DataFrame, window: int) -> DataFrame:
+    """The vectors of each pass once for every pair of blocks (a, b) they are compared in:
+    their own block with its neighbours and with all others that their run of equal bits
+    reaches."""
+    at = full.select("*", F.posexplode("places").alias("pass", "place")).withColumn(
+        "key", F.col("bits")[F.col("pass")])
+    runs = at.groupBy("group", "pass", "key").agg(F.min("place").alias("start"), F.max("place").alias("end"))
+    block = lambda place: F.floor(F.col(place) / window)
+    own = F.col("own")
+    later = F.transform(F.sequence(own + 1, F.greatest(own + 1, block("end"))),
+                        lambda b: F.struct(own.alias("a"), b.alias("b")))
+    earlier = F.transform(F.sequence(F.least(own - 1, block("start")), own - 1),
+                          lambda a: F.struct(a.alias("a"), own.alias("b")))
+    return (at.join(runs, ["group", "pass", "key"]).withColumn("own", block("place"))
+            .select("id", "group", "vector", "copies", "bits", "places", "pass", "own",
+                    F.explode(F.concat(later, earlier)).alias("pair"))
+            .select("*", "pair.a", "pair.b").drop("pair").filter("a >= 0"))
+
+
 def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     group_col: str = "label", threshold: float = 0.98, passes: int = 6,
                     window: int = 1000, seed: int = 7) -> DataFrame:
@@ -78,20 +98,10 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         F.array_sort(F.collect_list(F.struct("pass", "place"))), lambda x: x["place"]).alias("places"))
     full = keyed.join(places, "id")
 
-    # A vector's own block and the next hold all neighbours within the window; a run of equal
-    # bits may reach further blocks.
-    at = full.select("*", F.posexplode("places").alias("pass", "place")).withColumn(
-        "key", F.col("bits")[F.col("pass")])
-    runs = at.groupBy("group", "pass", "key").agg(F.max("place").alias("run_end"))
-    own = F.floor(F.col("place") / window)
-    blocks = at.join(runs, ["group", "pass", "key"]).select(
-        "id", "group", "vector", "copies", "bits", "places", "pass", own.alias("own"), F.explode(
-            F.sequence(own, F.greatest(own + 1, F.floor(F.col("run_end") / window)))).alias("block"))
-
     def compare(table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values("id", ignore_index=True)
-        number, block = int(table["pass"][0]), table["block"][0]
-        inside = (table["own"] == block).to_numpy()
+        number, a, b = int(table["pass"][0]), table["a"][0], table["b"][0]
+        first = (table["own"] == a).to_numpy()
         x = np.stack(table["vector"].to_numpy())
         x = x / np.abs(x).max(axis=1, keepdims=True)  # squares of very long vectors overflow
         x /= np.sqrt((x * x).sum(axis=1))[:, None]
@@ -99,11 +109,11 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         group = table["group"].to_numpy()
         linked = (x @ x.T >= threshold) & (group[:, None] == group)
         np.fill_diagonal(linked, False)
-        linked &= inside[:, None] | inside  # pairs of earlier blocks are compared there
+        # pairs inside a block are compared together with the next block only
+        linked &= (first[:, None] | first) if b == a + 1 else (first[:, None] != first)
         met = lambda k: ((np.abs(places[:, k, None] - places[:, k]) < window)
                          | (bits[:, k, None] == bits[:, k]))
         linked &= met(number)
-        # both rows in this block, or one here and one before: each pair in one block only
         fresh = linked.copy()
         for k in range(number):
             fresh &= ~met(k)
@@ -112,7 +122,7 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         return pd.DataFrame({"id": table["id"], "links": fresh @ copies,
                              "root": table["id"].to_numpy()[root]})
 
-    found = (blocks.groupBy("pass", "block").applyInPandas(compare, "id bigint, links bigint, root bigint")
+    found = (_block_pairs(full, window).groupBy("pass", "a", "b").applyInPandas(compare, "id bigint, links bigint, root bigint")
              .filter("links > 0 or root != id").checkpoint())
     edges = found.filter("root != id").select(F.col("root").alias("u"), F.col("id").alias("v")).distinct()
     joined = components(edges).withColumnsRenamed({"node": "id"})

@@ -90,6 +90,24 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_long_runs_of_alike_vectors_are_compared_in_bounded_parts(spark, monkeypatch):
+    sizes, real = [], embedding_dedup._block_pairs
+
+    def measured(full, window):
+        pairs = real(full, window)
+        sizes.append(pairs.groupBy("pass", "a", "b").count().agg(F.max("count")).first()[0])
+        return pairs
+
+    monkeypatch.setattr(embedding_dedup, "_block_pairs", measured)
+    draw = np.random.default_rng(6)
+    x = draw.normal(size=16) + draw.normal(size=(500, 16)) * 1e-6
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)],
+                                  "vec_id bigint, embedding array<double>, label int")
+    found = embedding_dedup.near_duplicates(table, window=50).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(499, 0)} and len(found) == 500
+    assert sizes[0] <= 100
+
+
 def test_nearest_vectors_recall_and_order(spark):
     rows, table = vectors(spark, np.random.default_rng(3))
     found = nearest_vectors.search(table.filter("vec_id % 20 = 0"), table, k=20, list_size=40).toPandas()
