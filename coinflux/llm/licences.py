@@ -1,7 +1,7 @@
 """Licence scans: ordered signature rules gated by keywords.
 
 A text is reduced to its lower-case words. One automaton pass finds which keywords occur;
-only the rules whose keyword is present run, in priority order. A detection that lies
+only the rules with a keyword present run, in priority order. A detection that lies
 inside the words of a kept detection of the same or a higher priority is suppressed, so
 "gnu lesser general public license version 3" is not also reported as a bare mention.
 Phrases in ``PHRASES`` are always reported, wherever their words stand.
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 #: Phrase and label of the mentions that are always reported.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-#: Licence: identifier, keyword that any mention has, pattern of its name. A pattern applies
+#: Licence: identifier, keywords of which any mention has one, pattern of its name. A pattern applies
 #: to lower-case words separated by single spaces; V stands for "version" or "v", if any.
 LICENCES = r"""
-0bsd | bsd | (?:zero clause bsd|bsd zero clause|0bsd)
+0bsd | bsd 0bsd | (?:zero clause bsd|bsd zero clause|0bsd)
 afl-3.0 | academic | academic free licen[sc]e V3(?: 0)?
 agpl-3.0 | affero | (?:gnu )?affero general public licen[sc]e V3(?: 0)?
 agpl | affero | (?:gnu )?affero general public licen[sc]e
@@ -45,20 +45,20 @@ bsd-3-clause | bsd | (?:(?:3|three) clause|new|modified|revised) bsd|bsd (?:3|th
 bsd-4-clause | bsd | (?:(?:4|four) clause|original) bsd|bsd (?:4|four) clause
 bsd | bsd | bsd(?: style)? licen[sc]e
 busl-1.1 | business | business source licen[sc]e(?: V1 1)?
-cc0-1.0 | cc0 | (?:creative commons zero|cc0)(?: V?1 0)?(?: universal)?
-cc-by-1.0 | by | (?:cc|creative commons) (?:by|attribution) V?1 0
-cc-by-2.0 | by | (?:cc|creative commons) (?:by|attribution) V?2 0
-cc-by-2.5 | by | (?:cc|creative commons) (?:by|attribution) V?2 5
-cc-by-3.0 | by | (?:cc|creative commons) (?:by|attribution) V?3 0
-cc-by-4.0 | by | (?:cc|creative commons) (?:by|attribution) V?4 0
+cc0-1.0 | cc0 zero | (?:creative commons zero|cc0)(?: V?1 0)?(?: universal)?
+cc-by-1.0 | by attribution | (?:cc|creative commons) (?:by|attribution) V?1 0
+cc-by-2.0 | by attribution | (?:cc|creative commons) (?:by|attribution) V?2 0
+cc-by-2.5 | by attribution | (?:cc|creative commons) (?:by|attribution) V?2 5
+cc-by-3.0 | by attribution | (?:cc|creative commons) (?:by|attribution) V?3 0
+cc-by-4.0 | by attribution | (?:cc|creative commons) (?:by|attribution) V?4 0
 cc-by-sa-3.0 | sa | cc by sa V?3 0
 cc-by-sa-4.0 | sa | cc by sa V?4 0
-cc-by-sa | alike | creative commons attribution share ?alike
+cc-by-sa | alike sharealike | creative commons attribution share ?alike
 cc-by-nc-3.0 | nc | cc by nc V?3 0
 cc-by-nc-4.0 | nc | cc by nc V?4 0
-cc-by-nc | commercial | creative commons attribution non ?commercial
+cc-by-nc | commercial noncommercial | creative commons attribution non ?commercial
 cc-by-nd-4.0 | nd | cc by nd V?4 0
-cc-by-nd | derivatives | creative commons attribution no ?derivatives
+cc-by-nd | derivatives noderivatives | creative commons attribution no ?derivatives
 cc-by-nc-sa-3.0 | nc | cc by nc sa V?3 0
 cc-by-nc-sa-4.0 | nc | cc by nc sa V?4 0
 cc-by-nc-nd-3.0 | nc | cc by nc nd V?3 0
@@ -93,7 +93,7 @@ lgpl-3.0 | lesser | (?:gnu )?lesser general public licen[sc]e V3(?: 0)?
 lgpl | lesser | (?:gnu )?lesser general public licen[sc]e
 lppl-1.3c | latex | latex project public licen[sc]e(?: V1 3c?)?
 mit-0 | attribution | mit no attribution
-mit | mit | mit(?: x11)? licen[sc]e|expat licen[sc]e
+mit | mit expat | mit(?: x11)? licen[sc]e|expat licen[sc]e
 mpl-1.0 | mozilla | mozilla public licen[sc]e V1(?: 0)?
 mpl-1.1 | mozilla | mozilla public licen[sc]e V1 1
 mpl-2.0 | mozilla | mozilla public licen[sc]e V2(?: 0)?
@@ -101,7 +101,7 @@ mpl | mozilla | mozilla public licen[sc]e
 ms-pl | microsoft | microsoft public licen[sc]e
 ms-rl | microsoft | microsoft reciprocal licen[sc]e
 mulan-psl-2.0 | mulan | mulan (?:permissive software|psl) licen[sc]e(?: V2)?
-ncsa | illinois | (?:university of illinois )?ncsa open source licen[sc]e
+ncsa | ncsa | (?:university of illinois )?ncsa open source licen[sc]e
 npl-1.1 | netscape | netscape public licen[sc]e(?: V1 1)?
 odbl-1.0 | database | open (?:data commons open )?database licen[sc]e
 odc-by-1.0 | data | open data commons attribution licen[sc]e
@@ -126,7 +126,7 @@ zlib | zlib | zlib(?: libpng)? licen[sc]e
 zpl-2.1 | zope | zope public licen[sc]e(?: V2 1)?
 """
 
-#: Notices that name no licence: label, keyword, pattern.
+#: Notices that name no licence: label, keywords, pattern.
 NOTICES = r"""
 all-rights-reserved | reserved | all rights reserved
 public-domain | domain | (?:released|placed|dedicated) (?:in ?to|in|to) the public domain
@@ -163,25 +163,25 @@ def _table(text: str) -> list[list[str]]:
 
 @cache
 def rules() -> tuple[list[tuple], ahocorasick.Automaton]:
-    """(priority, label, confidence, phrase, keyword, compiled pattern) of every rule in the
+    """(priority, label, confidence, phrase, keywords, compiled pattern) of every rule in the
     order they run, and the automaton of their keywords."""
     found = []
     for phrase, label in PHRASES:
-        found.append((4, label, 0.6, True, phrase.split()[0], phrase))
-    for label, keyword, name in _table(LICENCES):
+        found.append((4, label, 0.6, True, phrase.split()[:1], phrase))
+    for label, keys, name in _table(LICENCES):
         name = re.sub(r"V\?", r"(?:version |v ?)?", name)
         name = re.sub("V(?=[0-9])", "(?:version |v ?)?", name)
         written = re.sub("[-.]", " ", label)
         for form, priority, confidence in FORMS:
-            key = written.split()[0] if "ID" in form else keyword
+            own = written.split()[:1] if "ID" in form else keys.split()
             pattern = form.replace("ID", written).replace("NAME", name)
-            found.append((priority, label, confidence, False, key, pattern))
-    for label, keyword, pattern in _table(NOTICES):
-        found.append((1, label, 0.8, False, keyword, pattern))
+            found.append((priority, label, confidence, False, own, pattern))
+    for label, keys, pattern in _table(NOTICES):
+        found.append((1, label, 0.8, False, keys.split(), pattern))
     found = [(*x[:5], re.compile(f"(?<= )(?:{x[5]})(?= )".encode())) for x in
              sorted(found, key=lambda x: x[0])]
     keywords = ahocorasick.Automaton()
-    for key in {x[4] for x in found}:
+    for key in {key for x in found for key in x[4]}:
         keywords.add_word(f" {key} ", key)
     keywords.make_automaton()
     return found, keywords
@@ -199,8 +199,8 @@ def scan(text: str | None) -> tuple[int, list[tuple]]:
     # keywords share the space between them, so each is looked for with its own spaces
     present = {key for _, key in keywords.iter(words.decode("utf-8", "replace").replace(" ", "  "))}
     found, kept, covered = [], [], []
-    for priority, label, confidence, phrase, key, pattern in all_rules:
-        if key in present:
+    for priority, label, confidence, phrase, keys, pattern in all_rules:
+        if not present.isdisjoint(keys):
             found += [(priority, m.start() - m.end(), m.start(), m.end(), label, confidence, phrase)
                       for m in pattern.finditer(words)]
     for priority, _, start, end, label, confidence, phrase in sorted(found):

@@ -57,6 +57,32 @@ def test_every_licence_is_found_by_its_identifier():
         assert label in {f[0] for f in licences.scan(f"SPDX-License-Identifier: {label}")[1]}, label
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Creative Commons Attribution-ShareAlike", "cc-by-sa"), ("Creative Commons Attribution-NonCommercial", "cc-by-nc"),
+    ("Creative Commons Attribution-NoDerivatives", "cc-by-nd"), ("Creative Commons Attribution 4.0", "cc-by-4.0"),
+    ("Creative Commons Zero", "cc0-1.0"), ("Expat License", "mit"), ("NCSA Open Source License", "ncsa"), ("0BSD", "0bsd")])
+def test_licences_are_found_by_their_usual_names(text, label):
+    assert [f[0] for f in licences.scan(f"under {text}.")[1] if not f[5]] == [label]
+
+
+def spellings(pattern):
+    """All texts that a pattern of plain words, groups, sets and optional parts matches."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\](\??)|([\w ])(\?)", pattern)
+    if not group:
+        return set(pattern.split("|"))
+    inner = group[1].split("|") if group[1] is not None else list(group[3] or group[5])
+    if group[2] or group[4] or group[6]:
+        inner = [*inner, ""]
+    return {x for part in inner for x in spellings(pattern[:group.start()] + part + pattern[group.end():])}
+
+
+def test_every_spelling_of_a_licence_is_found():
+    for label, _, pattern in licences._table(licences.LICENCES) + licences._table(licences.NOTICES):
+        for text in spellings(re.sub(r"V\??(?=[0-9(])|V(?=\))", "", pattern)):
+            n_words, found = licences.scan(text)
+            assert any(f[2] == 0 and f[3] == n_words - 1 and not f[5] for f in found), (label, text)
+
+
 def strict_spans(text):
     """The strict forms by plain patterns over the whole text."""
     email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
