@@ -18,15 +18,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
+from pyspark.ml.feature import HashingTF, Normalizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinflux.llm.sampling import sample_rows
-
-#: Labelled documents used for fitting the classifier, at most.
-TRAINING_ROWS = 10_000
+#: Labelled documents used for fitting the classifier, about, and how many of each domain at
+#: least, as far as it has them.
+TRAINING_ROWS, DOMAIN_ROWS = 10_000, 100
 
 
 @dataclass(frozen=True)
@@ -41,19 +40,27 @@ def _words(text: Column) -> Column:
 
 def fit_domains(labelled: DataFrame, id_col: str, text_col: str, domain_col: str,
                 training_rows: int = TRAINING_ROWS, features: int = 4096) -> Domains:
-    """Fit the domain classifier on at most ``training_rows`` ids of rows with a domain."""
+    """Fit the domain classifier for all domains of the table on about ``training_rows`` of
+    its rows. Rare domains have a larger part of their rows in this sample; weights make up
+    for it."""
     known = labelled.select(id_col, text_col, domain_col).filter(F.col(domain_col).isNotNull())
-    rows = (known.join(F.broadcast(sample_rows(known, id_col, training_rows)), id_col)
-            .select(_words(F.col(text_col)).alias("_words"), F.col(domain_col).alias("_domain")))
-    names = sorted(r[0] for r in rows.select("_domain").distinct().collect())
+    sizes = {r[0]: r[1] for r in known.groupBy(domain_col).agg(F.count(F.lit(1))).collect()}
+    names, total = sorted(sizes), sum(sizes.values())
     if len(names) < 2:
         return Domains(names, None)
-    stages = [StringIndexer(inputCol="_domain", outputCol="_index", stringOrderType="alphabetAsc"),
+    parts = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (
+        name, min(1.0, max(training_rows / total, DOMAIN_ROWS / n)))])
+    draw = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    rows = (known.withColumn("_part", parts[F.col(domain_col)]).filter(draw < F.col("_part"))
+            .select(_words(F.col(text_col)).alias("_words"), F.col(domain_col).alias("_domain"),
+                    (1 / F.col("_part")).alias("_weight")))
+    indexer = StringIndexerModel.from_labels([str(name) for name in names], "_domain", "_index")
+    stages = [indexer,
               HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features),
               Normalizer(inputCol="_counts", outputCol="_features")]
     prepared = Pipeline(stages=stages).fit(rows)
-    table = prepared.transform(rows).select("_features", "_index").persist()
-    model = LogisticRegression(featuresCol="_features", labelCol="_index", regParam=1e-3, maxIter=25,
+    table = prepared.transform(rows).select("_features", "_index", "_weight").persist()
+    model = LogisticRegression(featuresCol="_features", labelCol="_index", weightCol="_weight", regParam=1e-3, maxIter=25,
                                probabilityCol="_p", predictionCol="_best",
                                rawPredictionCol="_raw").fit(table)
     table.unpersist()

@@ -197,6 +197,17 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.posteriors(docs, none).count() == len(rows)
 
 
+def test_mixing_knows_domains_that_a_sample_would_miss(spark):
+    docs = spark.range(20_000).select("id", F.expr("if(id % 5000 = 77, 'is', if(id % 3 = 0, 'de', 'en'))").alias("lang"))
+    docs = docs.withColumn("text", F.expr("decode(lang, 'is', 'og er hann', 'de', 'der die das', 'the of and')"))
+    domains = mixing.fit_domains(docs, "id", "text", "lang", training_rows=200)
+    assert domains.names == ["de", "en", "is"]
+    members = mixing.posteriors(docs, domains).checkpoint()
+    row = members.filter("lang = 'is'").select(F.min(F.col("domain_p")[2])).first()
+    assert row[0] > 0.5
+    assert set(mixing.smoothed_targets(members, domains)) == {"de", "en", "is"}
+
+
 @pytest.mark.parametrize("frequent", [0.0, 0.01, 2.0])
 def test_language_model_difference(spark, frequent):
     target, other = ["red green blue red green blue"] * 30, ["one two three four one two"] * 60
