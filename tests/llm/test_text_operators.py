@@ -124,6 +124,19 @@ def test_personal_data_model_and_redaction(spark):
     assert personal_data.fit(docs.limit(0)).threshold == np.inf
 
 
+def test_loose_personal_data_is_found_and_look_alikes_are_not(spark):
+    # made-up personal data for the test
+    texts = [f"{('call me at', 'my number:', 'ring')[k % 3]} +1 (377) 555-{k:04d} or mail x{k}@mail.example.com ok"
+             for k in range(300)]
+    texts += [f"call me at (377) 555-{k:04d} tonight" for k in range(300)]
+    model = personal_data.fit(documents(spark, texts))
+    found = lambda text: [(x[0], text[x[1]:x[2]]) for x in personal_data.find_spans(text, model)]
+    assert found("(377) 555-0271") == found("call (377) 555-0271 tonight") == [("phone", "(377) 555-0271")]
+    assert found("ring 0049 377 555 0271 or so") == [("phone", "0049 377 555 0271")]
+    assert found("mail jo.doe [at] mail.example.com ok") == [("email", "jo.doe [at] mail.example.com")]
+    assert found("your order no. 377-555-0271 has left") == found("see version 377.555.0271") == []
+
+
 def test_boosted_trees_learn_and_handle_single_class():
     draw = np.random.default_rng(0)
     x = draw.normal(size=(3000, 5))
