@@ -8,6 +8,8 @@ for negative remainders.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,13 +37,14 @@ def floor_to(c, width: int) -> Column:
 def nanos(time_sec, time_nanosec) -> Column:
     """time_sec * 10^9 + time_nanosec, or null when the result does not fit a BIGINT.
 
-    Whole seconds are carried out of time_nanosec first and both parts get the same sign, so
-    no step overflows unless the sum does.
+    The plain sum settles all times but those at the ends of the range, where the product
+    alone overflows; these are summed as decimals. Each input is named only twice, since Spark
+    copies the payload decoding into every use.
     """
-    sec = F.try_add(as_col(time_sec), floor_div(time_nanosec, NS_PER_SEC))
-    rest = F.pmod(as_col(time_nanosec), F.lit(NS_PER_SEC))
-    below = (sec < 0).cast("long")
-    return F.try_add(F.try_multiply(sec + below, F.lit(NS_PER_SEC)), rest - below * NS_PER_SEC)
+    sec, rest = as_col(time_sec), as_col(time_nanosec)
+    plain = F.try_add(F.try_multiply(sec, F.lit(NS_PER_SEC)), rest)
+    wide = sec.cast("decimal(19,0)") * F.lit(Decimal(NS_PER_SEC)) + rest.cast("decimal(19,0)")
+    return F.coalesce(plain, wide.try_cast("long"))
 
 
 def gap_ns(later, earlier) -> Column:
