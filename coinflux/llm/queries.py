@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinflux.llm import (embedding_dedup, jaccard_join, licences, line_dedup, lm_score, mixing,
-                          nearest_vectors, personal_data, quality, sentencepiece_codec)
+from coinflux.llm import (embedding_dedup, filter_audit, jaccard_join, lexical_search, licences, line_dedup,
+                          lm_score, mixing, nearest_vectors, packing, personal_data, quality, sentencepiece_codec)
 from coinflux.llm.tables import written
 
 
@@ -107,3 +107,24 @@ def page_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = _table(spark, sf_dir, "pages").select(
         "page_id", line_dedup.host(F.col("url")).alias("host"), line_dedup.page_text(F.col("html")).alias("text"))
     return line_dedup.drop_boilerplate(written(pages), "page_id", "host")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 1,024 tokens, with a checksum of each
+    piece's token ids."""
+    packed = packing.pack(_table(spark, sf_dir, "documents"), "doc_id", "text")
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they can be applied in."""
+    docs = _table(spark, sf_dir, "documents")
+    failing = filter_audit.failing_ids(docs, "doc_id", "text")
+    return filter_audit.audit(docs, "doc_id", "source", failing, _table(spark, sf_dir, "labels"))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    rows = lexical_search.index(_table(spark, sf_dir, "documents"), "doc_id", "text")
+    return lexical_search.search(_table(spark, sf_dir, "benchmark"), "item_id", "text", rows, k=10)
