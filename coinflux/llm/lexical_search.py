@@ -32,10 +32,10 @@ from coinflux.llm.tables import written
 
 #: Bytes to lower case; those outside terms become spaces. Bytes of non-ASCII characters stay.
 FOLDED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
-#: Sketch cells for each different term, in each of two rows with their own hash.
+#: Sketch bytes for each different term; each byte holds a cell of two hashes, four bits each.
 CELLS = 8
 #: A frequency that a cell cannot hold counts as unlimited; its impact stays below LIMIT.
-MOST, LIMIT = 255, 1_000_000
+MOST, LIMIT = 15, 1_000_000
 #: Query terms handled in one pass, highest bounds of a query scored first, documents of a block.
 BLOCK_TERMS, FIRST, SLICE = 20_000, 32, 256
 #: Candidates up to this number are sent to the tasks; more are joined.
@@ -56,10 +56,10 @@ def _hashes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def sketch(words: list[bytes], counts: list[int]) -> bytes:
     """The largest count in each cell, for two hashes; their number is a power of two."""
     width = 1 << max(3, (CELLS * len(words) - 1).bit_length())
-    cells, held = np.zeros((2, width), dtype=np.uint8), np.minimum(counts, MOST).astype(np.uint8)
+    cells, held = np.zeros((2, width), dtype=np.uint8), np.minimum(counts, MOST)
     for row, h in zip(cells, _hashes(words)):
         np.maximum.at(row, (h % np.uint64(width)).astype(np.int64), held)
-    return cells.tobytes()
+    return (cells[0] | cells[1] << 4).tobytes()
 
 
 def index(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -104,12 +104,12 @@ class Queries:
     def bounds(self, n: np.ndarray, sketches: list[bytes]) -> np.ndarray:
         """Documents by queries: no score is above its bound."""
         out = np.empty((len(n), len(self.weights)), dtype=np.int64)
-        widths = np.array([len(s) // 2 for s in sketches])
+        widths = np.array([len(s) for s in sketches])
         for width in np.unique(widths):
             own = np.flatnonzero(widths == width)
-            cells = np.frombuffer(b"".join([sketches[k] for k in own]), dtype=np.uint8).reshape(len(own), 2, width)
+            cells = np.frombuffer(b"".join([sketches[k] for k in own]), dtype=np.uint8).reshape(len(own), width)
             a, b = ((h % np.uint64(width)).astype(np.int64) for h in self.hashes)
-            most = np.minimum(cells[:, 0, a], cells[:, 1, b])
+            most = np.minimum(cells[:, a] & MOST, cells[:, b] >> 4)
             doc, term = np.nonzero(most)
             count = most[doc, term].astype(np.int64)
             impact = np.zeros(most.shape, dtype=np.int64)
