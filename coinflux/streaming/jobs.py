@@ -21,6 +21,7 @@ from coinflux.schemas import HIT_KEY
 from coinflux.sources.messages import RECORD_ID
 from coinflux.streaming import pipelines as P
 from coinflux.streaming import runner
+from coinflux.streaming.debounce import debounced
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,15 @@ def hit_labels(hit_messages: DataFrame, track_messages: DataFrame, folders: Stre
             quarantine(hit_messages, track_messages, folders, **kw)]
 
 
+def debounced_hits(hit_messages: DataFrame, track_messages: DataFrame, folders: StreamFolders,
+                   params: Defaults = DEFAULTS, hold_ms: int = 1000, **kw) -> list[StreamingQuery]:
+    """Each hit once its copies have stopped for ``hold_ms``, with its label. Timers need a
+    query that keeps running, so the default trigger does."""
+    out = debounced(hit_messages, track_messages, params, hold_ms=hold_ms)
+    kw.setdefault("trigger", {"processingTime": f"{hold_ms} milliseconds"})
+    return [runner.start_file_sink(out, folders.sink("released"), folders.checkpoint("released"), **kw)]
+
+
 def hits_per_track(hit_messages: DataFrame, track_messages: DataFrame, folders: StreamFolders,
                    params: Defaults = DEFAULTS, **kw) -> list[StreamingQuery]:
     groups = P.stream_pair_groups(P.track_stream(track_messages, params),

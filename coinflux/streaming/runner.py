@@ -10,6 +10,7 @@ earlier attempt without anything being deleted.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -76,6 +77,21 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise RuntimeError(f"streaming query failed: {exc}")
 
 
+def drain(query: StreamingQuery, timeout_s: float = 600) -> None:
+    """Stop a query with timers once its input is read and its state is empty."""
+    end = time.monotonic() + timeout_s
+    while query.isActive and time.monotonic() < end:
+        last = query.lastProgress
+        if last and not last.numInputRows and not any(op.numRowsTotal for op in last.stateOperators):
+            break
+        time.sleep(0.2)
+    late = query.isActive and time.monotonic() >= end
+    query.stop()
+    finish(query)
+    if late:
+        raise TimeoutError(f"the query still held rows after {timeout_s} s")
+
+
 def read_batches(spark, root: str, fmt: str = "parquet") -> DataFrame:
     """All rows written by :func:`write_batch` under ``root``: the newest complete version
     of every batch folder."""
