@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinflux.config import DEFAULTS
+from coinflux.config import DEFAULTS, checkpoint_root
 from coinflux.functions.timefn import NS_PER_MINUTE, NS_PER_SEC, floor_div, floor_to, gap_ns
 from coinflux.operators.matching import flag_covered, range_join
 from coinflux.operators.runs import assign_runs
@@ -185,27 +185,29 @@ def pixel_time_offsets(track_rows: DataFrame, hit_rows: DataFrame,
                        min_residuals: int = 5) -> DataFrame:
     """Per pixel timing offset from track-hit residuals with repeated sigma clipping.
 
-    Residuals are hit - track over distinct (track, hit key) pairs. Each round computes
-    mean and population standard deviation per pixel (a partial aggregate, so a hot pixel
-    is combined map-side) and keeps residuals within ``n_sigma`` of the mean.
+    Residuals are hit - track over distinct (track, hit key) pairs, joined once and counted per
+    pixel and difference. Each round computes mean and population standard deviation per
+    pixel from the counts and keeps residuals within ``n_sigma`` of the mean.
     """
     tracks = distinct_tracks(track_rows).select(F.col("t_ns").alias("_t_t"),
                                                 *[F.col(c).alias(f"_t_{c}") for c in TRACK_KEY])
     hits = distinct_hit_keys(hit_rows)
     pairs = range_join(tracks, hits, "_t_t", "t_ns", lower_ns, upper_ns)
-    res = pairs.select("ix", "iy", (F.col("t_ns") - F.col("_t_t")).cast("double").alias("r"))
-    counts = res.groupBy("ix", "iy").agg(F.count(F.lit(1)).alias("_n0"))
-    eligible = counts.filter(F.col("_n0") >= min_residuals).select("ix", "iy")
-    kept = res.join(eligible, ["ix", "iy"], "left_semi")
+    checkpoint_root(hit_rows.sparkSession)
+    kept = (pairs.groupBy("ix", "iy", (F.col("t_ns") - F.col("_t_t")).alias("r")).agg(F.count(F.lit(1)).alias("n"))
+            .checkpoint())
+    n, r = F.col("n"), F.col("r").cast("double")
+
+    def stats() -> DataFrame:
+        mean = F.sum(n * r) / F.sum(n)
+        spread = F.sqrt(F.greatest(F.lit(0.0), F.sum(n * r * r) / F.sum(n) - mean * mean))
+        return kept.groupBy("ix", "iy").agg(mean.alias("offset_ns"), spread.alias("spread_ns"), F.sum("n").alias("kept"))
+
+    kept = kept.join(stats().filter(F.col("kept") >= min_residuals).select("ix", "iy"), ["ix", "iy"], "left_semi")
     for _ in range(iterations):
-        stats = kept.groupBy("ix", "iy").agg(F.avg("r").alias("_m"),
-                                             F.stddev_pop("r").alias("_s"))
-        kept = (kept.join(stats, ["ix", "iy"])
-                .filter(F.abs(F.col("r") - F.col("_m")) <= F.lit(n_sigma) * F.col("_s"))
-                .select("ix", "iy", "r"))
-    return kept.groupBy("ix", "iy").agg(F.avg("r").alias("offset_ns"),
-                                        F.stddev_pop("r").alias("spread_ns"),
-                                        F.count(F.lit(1)).alias("kept"))
+        near = F.abs(r - F.col("offset_ns")) <= F.lit(n_sigma) * F.col("spread_ns")
+        kept = kept.join(stats(), ["ix", "iy"]).filter(near).select("ix", "iy", "r", "n").checkpoint()
+    return stats()
 
 
 def signal_rows_per_window(hit_rows: DataFrame, track_rows: DataFrame,
@@ -225,8 +227,7 @@ def signal_rows_per_window(hit_rows: DataFrame, track_rows: DataFrame,
                  F.sum(F.when(F.col("_sig"), F.col("_rows")).otherwise(0)).alias("signal")))
 
 
-def spill_summary(track_rows: DataFrame, labelled: DataFrame, max_gap_ns: int = 5 * NS_PER_SEC,
-                  chunk_ns: int = NS_PER_SEC // 10) -> DataFrame:
+def spill_summary(track_rows: DataFrame, labelled: DataFrame, max_gap_ns: int = 5 * NS_PER_SEC) -> DataFrame:
     """Beam spills: runs of distinct tracks and signal hits with gaps of at most
     ``max_gap_ns`` (a spill lasts a few seconds and spills are further apart than the
     default gap). Per spill: first and last time, distinct tracks and signal hit keys.
@@ -236,7 +237,7 @@ def spill_summary(track_rows: DataFrame, labelled: DataFrame, max_gap_ns: int =
     """
     tracks = distinct_tracks(track_rows).select("t_ns", F.lit(1).alias("_trk"), F.lit(0).alias("_sig"))
     signal = labelled.filter("is_signal").select("t_ns", F.lit(0).alias("_trk"), F.lit(1).alias("_sig"))
-    rows = assign_runs(tracks.unionByName(signal), [], "t_ns", max_gap_ns, chunk_ns, ["_sig"])
+    rows = assign_runs(tracks.unionByName(signal), [], "t_ns", max_gap_ns, order_cols=["_sig"])
     return (rows.groupBy(F.col("run_start_ns").alias("spill_start_ns"))
             .agg(F.max("t_ns").alias("spill_end_ns"), F.sum("_trk").cast("long").alias("tracks"),
                  F.sum("_sig").cast("long").alias("signal_hits"))

@@ -7,12 +7,13 @@ split into balanced ranges whose summaries carry state across range edges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
 from coinflux.functions.timefn import NS_PER_US, floor_div, gap_ns, minute_of
 from coinflux.operators.ranges import with_range
+from coinflux.schemas import TRACK_FLOATS
 from coinflux.sources.messages import RECORD_ID, distinct_records
 
 US_PER_SEC = 1_000_000
@@ -137,20 +138,26 @@ def time_field_checks(records: DataFrame) -> DataFrame:
                     F.pmod("t_ns", F.lit(1_000_000_000)).alias("norm_nanosec")))
 
 
-def track_quality_flags(tracks: DataFrame, unit_tolerance: float = 1e-3) -> DataFrame:
-    """Tracks with a non-finite coordinate or a direction whose norm is not 1."""
-    comps = ["x", "y", "z", "vx", "vy", "vz"]
+def _direction_norm() -> Column:
+    return F.sqrt(sum((F.col(c).cast("double") * F.col(c).cast("double") for c in ["vx", "vy", "vz"]), F.lit(0.0)))
+
 
-    def finite(c):
+def _non_finite() -> Column:
+    bad = F.lit(False)
+    for c in TRACK_FLOATS:
         d = F.col(c).cast("double")
-        return ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-
-    non_finite = None
-    for c in comps:
-        bad = ~finite(c)
-        non_finite = bad if non_finite is None else non_finite | bad
-    norm = F.sqrt(sum((F.col(c).cast("double") * F.col(c).cast("double") for c in
-                       ["vx", "vy", "vz"]), F.lit(0.0)))
+        bad = bad | F.isnan(d) | (F.abs(d) == F.lit(float("inf")))
+    return bad
+
+
+def well_measured(unit_tolerance: float = 1e-3) -> Column:
+    """Whether a track has finite coordinates and a direction of length 1."""
+    return ~_non_finite() & (F.abs(_direction_norm() - 1.0) <= unit_tolerance)
+
+
+def track_quality_flags(tracks: DataFrame, unit_tolerance: float = 1e-3) -> DataFrame:
+    """Tracks with a non-finite coordinate or a direction whose norm is not 1."""
+    non_finite, norm = _non_finite(), _direction_norm()
     flagged = tracks.select("partition", "offset", "t_ns", non_finite.alias("non_finite"),
                             norm.alias("direction_norm"))
     norm_finite = ~F.isnan("direction_norm") & (F.col("direction_norm") != F.lit(float("inf")))

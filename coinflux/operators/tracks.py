@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS
 from coinflux.functions.text import report_line
-from coinflux.functions.timefn import floor_to
+from coinflux.functions.timefn import floor_div, floor_to
 from coinflux.operators.matching import PAIR_IDS
+from coinflux.operators.sweep import minus, sweep
+from coinflux.sources.messages import RECORD_ID
 
 PAIR_TRACK = ["x", "y", "z", "vx", "vy", "vz", "track_time_sec", "track_time_nanosec"]
 TRACK_OUT = ["x", "y", "z", "vx", "vy", "vz", "time_sec", "time_nanosec"]
@@ -74,6 +76,37 @@ def group_sizes(pairs: DataFrame, window_ns: int = DEFAULTS.group_window_ns,
             .agg(count.alias("hit_count")))
 
 
+def counted_groups(hits: DataFrame, tracks: DataFrame, window_ns: int = DEFAULTS.group_window_ns,
+                   anchor: str = "pair", lower_ns: int = DEFAULTS.lower_ns,
+                   upper_ns: int = DEFAULTS.upper_ns) -> DataFrame:
+    """The groups of :func:`group_sizes` without forming pairs, from hit and track records that
+    may repeat rows.
+
+    A pair's time is the later of its two times, so a track's hits fall into its own window up
+    to the next edge, and beyond it into the windows of the hits. Each (track, window) is a
+    stretch of hit time with its own bounds, whose hits one pass over time counts.
+    """
+    events = hits.select(*RECORD_ID, "t_ns").dropDuplicates(RECORD_ID)
+    t = F.col("t_ns")
+    own = (tracks.groupBy(*TRACK_OUT, "t_ns").agg(F.count_distinct("partition", "offset").alias("_copies"))
+           .withColumns({"_first": minus(t, -lower_ns), "_last": minus(t, -upper_ns)}))
+    if anchor == "pair":
+        start = floor_to("t_ns", window_ns)
+        later = F.greatest(F.lit(0), floor_div(F.try_subtract("_last", start), window_ns))
+        own = own.withColumn("_n", F.explode(F.sequence(F.lit(0).cast("long"), later)))
+        own = own.withColumn("window_start_ns", start + F.col("_n") * window_ns)
+        own = own.withColumns({
+            "_first": F.when(F.col("_n") == 0, F.col("_first")).otherwise(F.greatest("_first", "window_start_ns")),
+            "_last": F.least("_last", minus(F.col("window_start_ns"), 1 - window_ns))})
+    elif anchor == "track":
+        own = own.withColumn("window_start_ns", floor_to("t_ns", window_ns))
+    else:
+        raise ValueError(f"anchor must be 'pair' or 'track', not {anchor!r}")
+    keys = [*TRACK_OUT, "window_start_ns"]
+    counted = sweep(own, "t_ns", events, "t_ns", [*keys, "_copies"], between={"_hits": (F.col("_first"), F.col("_last"))})
+    return counted.filter("_hits > 0").select(*keys, (F.col("_hits") * F.col("_copies")).alias("hit_count"))
+
+
 def track_stats(groups: DataFrame, window_ns: int = DEFAULTS.stats_window_ns) -> DataFrame:
     """Per epoch-aligned window of the group windows: group count and mean hits per group.
 

@@ -237,7 +237,7 @@ def approx_active_pixels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_hits_per_track_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    groups = tracks.group_sizes(core.record_pairs(spark, base_dir), anchor="pair")
+    groups = core.counted_groups(spark, base_dir)
     return sketches.hits_per_track_quantiles(groups)
 
 

@@ -100,14 +100,19 @@ def hits_per_track_by_track(spark: SparkSession, base_dir: str) -> DataFrame:
     return tracks.hits_per_track(record_pairs(spark, base_dir), anchor="track")
 
 
+def counted_groups(spark: SparkSession, base_dir: str, anchor: str = "pair") -> DataFrame:
+    """Number of hits per track and millisecond, without forming pairs."""
+    return tracks.counted_groups(hit_rows(spark, base_dir), track_rows(spark, base_dir), anchor=anchor)
+
+
 def track_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per second: track groups and mean hits per group (pair-time windows)."""
-    return tracks.track_stats(tracks.group_sizes(record_pairs(spark, base_dir), anchor="pair"))
+    return tracks.track_stats(counted_groups(spark, base_dir))
 
 
 def track_stats_by_track(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per second: tracks with hits and their mean hits (track-time windows)."""
-    return tracks.track_stats(tracks.group_sizes(record_pairs(spark, base_dir), anchor="track"))
+    return tracks.track_stats(counted_groups(spark, base_dir, anchor="track"))
 
 
 def stats_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -539,6 +539,61 @@ FROM frames GROUP BY ALL
 """)
 
 # Name -> SQL for every query stated above.
+_TRACK_SHOWN = ", ".join(f"CASE WHEN {c} = 0 THEN 0::FLOAT ELSE {c} END AS {c}" for c in ("x", "y", "z", "vx", "vy", "vz"))
+
+DETECTOR_EVENTS_SQL = _with(f""",
+shown AS (SELECT DISTINCT {_TRACK_SHOWN}, time_sec, time_nanosec, t_ns FROM track_ids),
+links AS (SELECT DISTINCT t.t_ns AS track_t, h.t_ns AS hit_t FROM shown t JOIN hit_keys h
+          ON h.t_ns - t.t_ns BETWEEN -70000 AND 70000),
+times AS (SELECT track_t, min(hit_t) AS first_hit, max(hit_t) AS last_hit FROM links GROUP BY track_t),
+cuts AS (SELECT track_t, coalesce(first_hit > max(last_hit) OVER (ORDER BY track_t ROWS BETWEEN UNBOUNDED PRECEDING
+                                                                  AND 1 PRECEDING), true) AS cut FROM times),
+numbered AS (SELECT track_t, sum(cut::INT) OVER (ORDER BY track_t) AS event FROM cuts),
+of_tracks AS (SELECT event, count(*) AS track_count, min(t_ns) AS t0, max(t_ns) AS t1,
+    list({{'x': x, 'y': y, 'z': z, 'vx': vx, 'vy': vy, 'vz': vz, 'time_sec': time_sec, 'time_nanosec': time_nanosec}}
+         ORDER BY t_ns, x, y, z, vx, vy, vz, time_sec) AS tracks
+  FROM shown JOIN numbered ON t_ns = track_t GROUP BY event),
+of_hits AS (SELECT event, count(*) AS hit_count, min(t_ns) AS t0, max(t_ns) AS t1,
+    list({{'ix': ix, 'iy': iy, 'time_sec': time_sec, 'time_nanosec': time_nanosec}} ORDER BY t_ns, ix, iy, time_sec) AS hits
+  FROM hit_keys JOIN (SELECT hit_t, min(event) AS event FROM links JOIN numbered USING (track_t) GROUP BY hit_t)
+    ON t_ns = hit_t GROUP BY event)
+SELECT least(t.t0, h.t0) AS start_ns, greatest(t.t1, h.t1) AS end_ns, track_count, hit_count, tracks, hits
+FROM of_tracks t JOIN of_hits h USING (event)
+""")
+
+CLOCK_SHIFT_PER_MINUTE_SQL = _with(""",
+near AS (SELECT t.t_ns - (t.t_ns % 60000000000) AS minute, h.t_ns - t.t_ns AS gap
+         FROM track_ids t JOIN hit_keys h ON h.t_ns - t.t_ns BETWEEN -1070000 AND 1070000),
+shifted AS (SELECT minute, s * 10000 AS shift, count(*) AS n FROM near JOIN range(-100, 101) AS r(s)
+            ON gap - s * 10000 BETWEEN -70000 AND 70000 GROUP BY ALL),
+minutes AS (SELECT t_ns - (t_ns % 60000000000) AS minute, count(*) AS tracks FROM track_ids GROUP BY 1)
+SELECT m.minute AS minute_start_ns, any_value(tracks) AS tracks,
+       coalesce(max(n) FILTER (WHERE shift = 0), 0) AS pairs,
+       first(shift ORDER BY n DESC, abs(shift), shift) AS best_shift_ns, coalesce(max(n), 0) AS best_pairs
+FROM minutes m LEFT JOIN shifted s ON m.minute = s.minute GROUP BY m.minute
+""")
+
+ASSIGN_HITS_TO_TRACKS_SQL = _with(f""",
+good AS (SELECT DISTINCT {_TRACK_SHOWN}, time_sec, time_nanosec, t_ns FROM track_ids
+         WHERE isfinite(x) AND isfinite(y) AND isfinite(z) AND isfinite(vx) AND isfinite(vy) AND isfinite(vz)
+           AND x BETWEEN -30 AND 30 AND y BETWEEN -30 AND 30
+           AND abs(sqrt(vx::DOUBLE * vx + vy::DOUBLE * vy + vz::DOUBLE * vz) - 1) <= 0.001),
+options AS (SELECT h.ix, h.iy, h.time_sec, h.time_nanosec, t.x, t.y, t.z, t.vx, t.vy, t.vz, t.t_ns,
+                   t.time_sec AS track_time_sec, t.time_nanosec AS track_time_nanosec,
+                   count(*) OVER (PARTITION BY h.ix, h.iy, h.time_sec, h.time_nanosec) AS candidates
+            FROM hit_keys h JOIN good t ON h.t_ns - t.t_ns BETWEEN -70000 AND 70000
+            WHERE h.ix BETWEEN 0 AND 239 AND h.iy BETWEEN 0 AND 239),
+fit AS (SELECT regr_intercept(ix, x::DOUBLE) AS a, regr_slope(ix, x::DOUBLE) AS b,
+               regr_intercept(iy, y::DOUBLE) AS c, regr_slope(iy, y::DOUBLE) AS d FROM options WHERE candidates = 1),
+placed AS (SELECT *, sqrt(pow(ix - (a + b * x::DOUBLE), 2) + pow(iy - (c + d * y::DOUBLE), 2)) AS distance
+           FROM options, fit),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ix, iy, time_sec, time_nanosec ORDER BY
+                abs(distance - (SELECT avg(distance) FROM placed WHERE candidates = 1)), t_ns, x, y, z, vx, vy, vz,
+                track_time_sec) AS k FROM placed)
+SELECT ix, iy, time_sec, time_nanosec, candidates, x, y, z, vx, vy, vz, track_time_sec, track_time_nanosec, distance
+FROM ranked WHERE k = 1
+""")
+
 ALL: dict[str, str] = {
     "ingest_hits": INGEST_HITS_SQL,
     "ingest_tracks": INGEST_TRACKS_SQL,
@@ -588,4 +643,7 @@ ALL: dict[str, str] = {
     "label_hits_job": LABEL_HITS_JOB_SQL,
     "resume_labels_after_stop": RESUME_LABELS_AFTER_STOP_SQL,
     "live_view": LIVE_VIEW_SQL,
+    "detector_events": DETECTOR_EVENTS_SQL,
+    "clock_shift_per_minute": CLOCK_SHIFT_PER_MINUTE_SQL,
+    "assign_hits_to_tracks": ASSIGN_HITS_TO_TRACKS_SQL,
 }

@@ -3,7 +3,7 @@ raw tables (decoded by DuckDB itself, ranges joined with plain BETWEEN)."""
 
 import pytest
 
-from coinflux.plans import analytics, core, jobs, reference_sql
+from coinflux.plans import advanced, analytics, core, jobs, reference_sql
 from tests.compare import assert_same_rows, duck_with_tables, rows_of_duck, rows_of_spark
 
 QUERIES = {
@@ -55,10 +55,13 @@ QUERIES = {
     "label_hits_job": jobs.label_hits_job_query,
     "resume_labels_after_stop": jobs.resume_labels_after_stop_query,
     "live_view": analytics.live_view,
+    "detector_events": advanced.detector_events,
+    "clock_shift_per_minute": advanced.clock_shift_per_minute,
+    "assign_hits_to_tracks": advanced.assign_hits_to_tracks,
 }
 
 # Residual statistics go through different summation orders in the two engines.
-DIGITS = {"pixel_time_offsets": 9, "arrival_delay_stats": 12}
+DIGITS = {"pixel_time_offsets": 9, "arrival_delay_stats": 12, "assign_hits_to_tracks": 9}
 
 
 def test_every_reference_query_is_tested():
