@@ -35,6 +35,12 @@ def _with_time_and_reason(decoded: DataFrame, size: int) -> DataFrame:
     return decoded.withColumn("t_ns", t_ns).withColumn("reason", reason)
 
 
+def payload_time(value, size: int) -> Column:
+    """``t_ns`` of a hit or track payload of ``size`` bytes, whose last 16 hold the two time
+    fields; null for payloads that are rejected."""
+    return F.when(byte_length(value) >= size, nanos(be_int64(value, size - 16), be_int64(value, size - 8)))
+
+
 def decode_hits(messages: DataFrame, size: int = DEFAULTS.hit_size) -> DataFrame:
     """Decode every hit row and name why it is invalid (``reason`` is null when valid).
 

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinflux.config import DEFAULTS, Defaults
 from coinflux.functions.text import feed_line, report_line
+from coinflux.functions.timefn import event_time
 from coinflux.operators import feed, ingest, pixels
 from coinflux.schemas import HIT_KEY
-from coinflux.sources.messages import RECORD_ID
 from coinflux.streaming import pipelines as P
 from coinflux.streaming import runner
 from coinflux.streaming.debounce import debounced
+from coinflux.streaming.records import first_copies, stamped
 
 
 @dataclass(frozen=True)
@@ -40,16 +41,27 @@ def raw_records(messages: DataFrame, folders: StreamFolders, *, exported: bool =
                 **kw) -> list[StreamingQuery]:
     """One row per broker record with its byte length; nothing decoded or filtered.
     ``exported`` files may repeat records; a broker source delivers each offset once and
-    needs no comparison with what is written."""
-    recs = messages.select("topic", "partition", "offset", "timestamp", "value",
-                           F.length("value").alias("value_length"))
-    sink = folders.sink("records")
+    needs no memory of what was written."""
+    recs = (first_copies(messages) if exported else messages).withColumn("value_length", F.length("value"))
+    return [runner.start_file_sink(recs, folders.sink("records"), folders.checkpoint("records"), **kw)]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = runner.unseen(batch, sink, batch_id, RECORD_ID) if exported else batch
-        runner.write_batch(rows, sink, batch_id)
 
-    return [runner.start_foreach_batch(recs, write, folders.checkpoint("records"), **kw)]
+def archive_topics(hit_messages: DataFrame, track_messages: DataFrame, folders: StreamFolders,
+                   params: Defaults = DEFAULTS, **kw) -> list[StreamingQuery]:
+    """Every record of both topics once and unchanged, divided by topic and event hour, so that a
+    job on an hour of the run reads that hour only."""
+    queries = []
+    for name, messages, size in (("hits", hit_messages, params.hit_size), ("tracks", track_messages, params.track_size)):
+        rows = stamped(first_copies(messages), size)
+        queries.append(runner.start_file_sink(rows, folders.sink(f"archive/{name}"), folders.checkpoint(f"archive/{name}"),
+                                              partition_by=["event_hour"], **kw))
+    return queries
+
+
+def read_archive(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The records of both topics in the archive, with ``t_ns`` and ``event_hour``."""
+    hits, tracks = (spark.read.parquet(folders.sink(f"archive/{name}")) for name in ("hits", "tracks"))
+    return hits.unionByName(tracks)
 
 
 def ingest_hits(messages: DataFrame, folders: StreamFolders, *, exported: bool = True,
@@ -57,24 +69,16 @@ def ingest_hits(messages: DataFrame, folders: StreamFolders, *, exported: bool =
     """Decode hit records as they arrive; valid hits to ``hits``, bad records with their
     reason to ``quarantine``. Both sinks come from one pass over each micro-batch;
     ``exported`` is as in :func:`raw_records`."""
-    decoded = ingest.decode_hits(messages)
-
-    def write_new(rows: DataFrame, name: str, batch_id: int) -> None:
-        if exported:
-            rows = runner.unseen(rows, folders.sink(name), batch_id, ["partition", "offset"])
-        runner.write_batch(rows, folders.sink(name), batch_id)
+    decoded = ingest.decode_hits(first_copies(messages) if exported else messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             good = batch.filter(F.col("reason").isNull()).select(
                 "partition", "offset", "timestamp", *ingest.HIT_FIELDS, "t_ns",
-                F.timestamp_micros(F.call_function("div", F.col("t_ns"), F.lit(1000))
-                                   - F.when(F.col("t_ns") % 1000 < 0, 1).otherwise(0))
-                .alias("event_time"),
-                F.lit(False).alias("is_signal"))
-            write_new(good, "hits", batch_id)
-            write_new(ingest.rejects(batch), "quarantine", batch_id)
+                event_time("t_ns").alias("event_time"), F.lit(False).alias("is_signal"))
+            runner.write_batch(good, folders.sink("hits"), batch_id)
+            runner.write_batch(ingest.rejects(batch), folders.sink("quarantine"), batch_id)
         finally:
             batch.unpersist()
 
@@ -113,10 +117,12 @@ def hit_labels(hit_messages: DataFrame, track_messages: DataFrame, folders: Stre
 
 
 def debounced_hits(hit_messages: DataFrame, track_messages: DataFrame, folders: StreamFolders,
-                   params: Defaults = DEFAULTS, hold_ms: int = 1000, **kw) -> list[StreamingQuery]:
+                   params: Defaults = DEFAULTS, hold_ms: int = 1000, slot_ns: int = 100_000_000,
+                   **kw) -> list[StreamingQuery]:
     """Each hit once its copies have stopped for ``hold_ms``, with its label. Timers need a
-    query that keeps running, so the default trigger does."""
-    out = debounced(hit_messages, track_messages, params, hold_ms=hold_ms)
+    query that keeps running, so the default trigger does. A slot of ``slot_ns`` of event time
+    is handled by one task and should hold some hundreds of hits or more."""
+    out = debounced(hit_messages, track_messages, params, hold_ms=hold_ms, slot_ns=slot_ns)
     kw.setdefault("trigger", {"processingTime": f"{hold_ms} milliseconds"})
     return [runner.start_file_sink(out, folders.sink("released"), folders.checkpoint("released"), **kw)]
 

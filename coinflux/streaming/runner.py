@@ -14,17 +14,19 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinflux.sources import sinks
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parquet",
-                    name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                    name: str | None = None, trigger: dict | None = None,
+                    partition_by: list[str] = ()) -> StreamingQuery:
     """Append a stream to a file sink with its own checkpoint."""
     w = (df.writeStream.format(fmt).outputMode("append").option("path", path)
          .option("checkpointLocation", checkpoint))
+    if partition_by:
+        w = w.partitionBy(*partition_by)
     if name:
         w = w.queryName(name)
     w = w.trigger(**(trigger or {"availableNow": True}))
@@ -52,21 +54,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     sinks.write_version(df, batch_folder(root, batch_id), fmt=fmt)
 
 
-def unseen(batch: DataFrame, root: str, batch_id: int, key: list[str]) -> DataFrame:
-    """One row for each ``key`` (which has an ``offset``) of a micro-batch that no other
-    batch has written under ``root``. However far one partition lags behind another, none
-    of its records is lost. Only written files with offsets in the batch's range are read."""
-    spark, batch = batch.sparkSession, batch.dropDuplicates(key)
-    own = batch_folder(root, batch_id)
-    others = [sinks.current_version_path(spark, b) for b in sinks.list_folders(spark, root) if b != own]
-    others = [path for path in others if path is not None]
-    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-    if not others or low is None:
-        return batch
-    written = spark.read.parquet(*others).filter(F.col("offset").between(low, high)).select(*key)
-    return batch.join(written, key, "left_anti")
-
-
 def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an available-now query to drain its input, raising its failure if any."""
     query.awaitTermination(timeout_s)
