@@ -88,12 +88,12 @@ def lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    encoded = _table(spark, sf_dir, "documents").select(
-        "doc_id", sentencepiece_codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(sentencepiece_codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = _table(spark, sf_dir, "documents").select(
+        "doc_id", sentencepiece_codec.round_trip(F.col("text")).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +28,27 @@ SPACE = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 #: Runs of letters and runs of other characters, each with the space marks before it.
 WORDS = re.compile(f"{SPACE}*(?:[^\\W\\d_²³¹¼-¾]+|(?:[\\W\\d_²³¹¼-¾](?<!{SPACE}))+)|{SPACE}+").findall
-#: Encoded words kept by a Python worker, and the longest that is kept.
-CACHE_WORDS, CACHE_CHARS = 200_000, 40
+#: Bytes that a Python worker keeps of encoded words, the longest word that is kept, and the
+#: overhead of an entry; pairs of tokens that it remembers as compatible or not.
+CACHE_BYTES, CACHE_CHARS, ENTRY_BYTES, CACHE_PAIRS = 48_000_000, 40, 200, 250_000
+
+
+class Words(dict):
+    """Ids of words as 32-bit integers, encoded when first asked for. Cleared when full."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode, self.bytes = encode, 0
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.encode(word), dtype=np.int32).tobytes()
+        if len(word) <= CACHE_CHARS:
+            self.bytes += len(word) + len(ids) + ENTRY_BYTES
+            if self.bytes > CACHE_BYTES:
+                self.clear()
+                self.bytes = 0
+            self[word] = ids
+        return ids
 
 
 class Codec:
@@ -53,7 +73,7 @@ class Codec:
         # boundaries (words, runs of other characters) is encoded on its own.
         self.words = WORDS if all(len(WORDS(text)) == 1 for text in self.ids) else lambda x: [x]
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.cache: dict[str, list[int]] = {}
+        self.cache = Words(self.encode_word)
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text by repeated merging of the best-scored neighbours."""
@@ -71,7 +91,7 @@ class Codec:
         key = (left, right)
         known = self.pairs.get(key)
         if known is None:
-            if len(self.pairs) >= 4 * CACHE_WORDS:
+            if len(self.pairs) >= CACHE_PAIRS:
                 self.pairs.clear()
             known = self.pairs[key] = self.merged(left + right) == ([left, right] if left else [right])
         return known
@@ -97,21 +117,10 @@ class Codec:
                 out.append(self.unknown)
         return out
 
-    def encode(self, text: str | None) -> list[int]:
-        if not text:
-            return []
-        out: list[int] = []
-        cache = self.cache
-        for word in self.words(SPACE + text.replace(" ", SPACE)):
-            ids = cache.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(word) <= CACHE_CHARS:
-                    if len(cache) >= CACHE_WORDS:
-                        cache.clear()
-                    cache[word] = ids
-            out += ids
-        return out
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids as 32-bit integers."""
+        words = self.words(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self.cache.__getitem__, words)), dtype=np.int32)
 
     def decode(self, ids: list[int]) -> str:
         texts, values = self.texts, self.byte_values
@@ -169,6 +178,21 @@ def encode(text: Column, model_path: str | None = None) -> Column:
     return ids(text)
 
 
+def round_trip(text: Column, model_path: str | None = None) -> Column:
+    """struct<ids: array<int>, text: string>: the token ids, and the text decoded from them, in
+    one pass through Python."""
+    model = _read(model_path)
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(model)
+        for texts in batches:
+            ids = [own.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [own.decode(x.tolist()) for x in ids]})
+
+    return both(text)
+
+
 def decode(ids: Column, model_path: str | None = None) -> Column:
     """The text of an array of token ids; the space that encoding puts first is removed."""
     model = _read(model_path)

@@ -24,13 +24,14 @@ def test_tokens_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = ODD + ["Hello  world, 12 ² ³. x", "日本語 text 😀", "<s> <unk> <0x0A>", " leading", "a\n\nb"]
     ids = sentencepiece_codec.encode(F.col("text"), path)
-    rows = documents(spark, texts).select("doc_id", ids.alias("ids")).withColumn(
-        "back", sentencepiece_codec.decode(F.col("ids"), path)).collect()
+    rows = documents(spark, texts).select("doc_id", ids.alias("ids"), sentencepiece_codec.round_trip(F.col("text"), path).alias(
+        "both")).withColumn("back", sentencepiece_codec.decode(F.col("ids"), path)).collect()
     assert len(rows) == len(texts)
     for row in rows:
         expected = library.encode(texts[row.doc_id] or "")
         assert row.ids == expected
         assert row.back == library.decode(expected)
+        assert row.both == (expected, row.back)
 
 
 def test_licence_phrases_words_and_suppression():
