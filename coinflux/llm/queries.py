@@ -92,7 +92,8 @@ def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", sentencepiece_codec.round_trip(F.col("text")).alias("coded"))
     return coded.select(
         "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.replace(F.col("coded.ids").cast("string"), F.lit(", "), F.lit(",")), F.lit("[]")), 256)
+        .alias("ids_sha256"),
         F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 

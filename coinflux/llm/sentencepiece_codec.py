@@ -31,6 +31,8 @@ WORDS = re.compile(f"{SPACE}*(?:[^\\W\\d_²³¹¼-¾]+|(?:[\\W\\d_²³¹¼-¾](?
 #: Bytes that a Python worker keeps of encoded words, the longest word that is kept, and the
 #: overhead of an entry; pairs of tokens that it remembers as compatible or not.
 CACHE_BYTES, CACHE_CHARS, ENTRY_BYTES, CACHE_PAIRS = 48_000_000, 40, 200, 250_000
+#: Texts whose ids are returned at once.
+SLICE = 256
 
 
 class Words(dict):
@@ -173,7 +175,8 @@ def encode(text: Column, model_path: str | None = None) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = codec(model)
         for texts in batches:
-            yield pd.Series([own.encode(t) for t in texts], dtype=object)
+            for at in range(0, len(texts), SLICE):
+                yield pd.Series([own.encode(t) for t in texts.iloc[at:at + SLICE]], dtype=object)
 
     return ids(text)
 
@@ -187,8 +190,9 @@ def round_trip(text: Column, model_path: str | None = None) -> Column:
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model)
         for texts in batches:
-            ids = [own.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [own.decode(x.tolist()) for x in ids]})
+            for at in range(0, len(texts), SLICE):
+                ids = [own.encode(t) for t in texts.iloc[at:at + SLICE]]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": [own.decode(x.tolist()) for x in ids]})
 
     return both(text)
 

@@ -1,3 +1,4 @@
+import hashlib
 import os
 import re
 from collections import Counter
@@ -8,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from coinflux.llm import (boosting, licences, line_dedup, lm_score, mixing, personal_data, quality,
-                          sentencepiece_codec)
+                          queries, sentencepiece_codec)
 
 #: Made-up texts with odd cases: none, empty, only separators, very long words.
 ODD = [None, "", "  \n\t ", "a", "MIT License", "▁▁ x  y▁", "é" * 3000, "ab" * 5000, "\x00\x01 ok\r\n"]
@@ -34,6 +35,16 @@ def test_tokens_equal_the_library(spark):
         assert row.both == (expected, row.back)
 
 
+def test_digests_of_many_texts_equal_the_library(spark, tmp_path):
+    library = sentencepiece.SentencePieceProcessor(model_file=sentencepiece_codec.default_model())
+    texts = [*ODD, *[f"text {k}, number {k * k}" for k in range(700)]]
+    documents(spark, texts).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = lambda x: hashlib.sha256(x.encode()).hexdigest()
+    for row in queries.token_ids(spark, str(tmp_path)).collect():
+        ids = library.encode(texts[row.doc_id] or "")
+        assert tuple(row)[1:] == (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+
+
 def test_licence_phrases_words_and_suppression():
     text = "The MIT\n license; GNU Lesser General Public License, version 2.1. mit-license x"
     n_words, found = licences.scan(text)
