@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from coinflux.llm.vectors import forest
 from coinflux.operators.clusters import components
 
+#: Documents whose keys are held at once.
+SLICE = 1000
 _RANDOM = np.random.default_rng(20_240_601)
 _BYTE = _RANDOM.integers(0, 2 ** 64, 256, dtype=np.uint64)
 _ODD = _RANDOM.integers(0, 2 ** 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -266,9 +268,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pd.DataFrame({"size": [len(x) for x in sets], "first": sums[:, 0], "second": sums[:, 1]})
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """(key, id) with each key once in a batch: rows of a batch that share a key are
+        """(key, id) with each key once in a slice of rows: rows of a slice that share a key are
         connected here, and have a key of their own in common instead."""
-        for rows in batches:
+        for rows in (b.iloc[at:at + SLICE] for b in batches for at in range(0, len(b), SLICE)):
             ids = rows["id"].to_numpy()
             found = [slice_keys(x, percent) if len(x := shingles(text, n)) else x for text in rows["text"]]
             owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
@@ -277,7 +279,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             first = np.zeros(len(keys), np.int64)
             first[place] = root[owner]
             moved = np.flatnonzero(root != np.arange(len(root)))
-            # any key of the root is one that only this group has in the batch
+            # any key of the root is one that only this group has in the slice
             own = np.zeros(len(found), np.uint64)
             own[first] = keys
             yield pd.DataFrame({"key": _longs(np.concatenate([keys, own[root[moved]]])),
