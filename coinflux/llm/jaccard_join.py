@@ -32,6 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinflux.llm.tables import written
 from coinflux.llm.vectors import forest
 from coinflux.operators.clusters import components
 
@@ -303,7 +304,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     near = (texts.mapInPandas(keyed, f"key bigint, id {kind}").select(least.alias("u"), F.col("id").alias("v"))
             .filter("u < v").distinct())
     families = components(near).select(F.col("node").alias("id"), F.col("root").alias("region"))
-    families = families.join(classes.select("id").distinct(), "id", "left_semi")
+    # as a table, whose size Spark knows: while it is small, the texts need no shuffle
+    families = written(families.join(classes.select("id").distinct(), "id", "left_semi"))
     sets = (texts.join(families, "id").dropDuplicates(["id", "text"])
             .select("id", members("text").alias("members"), F.xxhash64("region").alias("region")))
     regions, links = _regions(sets, percent, region_size)
