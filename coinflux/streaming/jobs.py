@@ -43,7 +43,8 @@ def raw_records(messages: DataFrame, folders: StreamFolders, *, exported: bool =
     ``exported`` files may repeat records; a broker source delivers each offset once and
     needs no memory of what was written."""
     recs = (first_copies(messages) if exported else messages).withColumn("value_length", F.length("value"))
-    return [runner.start_file_sink(recs, folders.sink("records"), folders.checkpoint("records"), **kw)]
+    write = lambda batch, batch_id: runner.write_batch(batch, folders.sink("records"), batch_id)
+    return [runner.start_foreach_batch(recs, write, folders.checkpoint("records"), **kw)]
 
 
 def archive_topics(hit_messages: DataFrame, track_messages: DataFrame, folders: StreamFolders,
