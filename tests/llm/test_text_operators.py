@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from coinflux.llm import (boosting, licences, line_dedup, lm_score, mixing, personal_data, quality,
+from coinflux.llm import (boosting, licences, line_dedup, lm_score, mixing, packing, personal_data, quality,
                           queries, sentencepiece_codec)
 
 #: Made-up texts with odd cases: none, empty, only separators, very long words.
@@ -239,34 +239,49 @@ def test_language_model_difference(spark, frequent):
     texts = target + other + ODD
     docs = documents(spark, texts)
     docs = docs.unionByName(docs.filter("doc_id = 3"))
-    counts = lm_score.pair_counts(docs, "text", F.col("doc_id") < 30).agg(F.sum("target"), F.sum("background")).first()
+    counts = lm_score.pair_counts(docs, "text", F.col("doc_id") < 30, os.environ["TOKENIZER_DIR"]).agg(F.sum("target"), F.sum("background")).first()
     assert counts[1] > counts[0] == 186
     rows = lm_score.differences(docs, F.col("doc_id") < 30, frequent=frequent).collect()
     assert len(rows) == len(texts) + 1
     score = {r.doc_id: r.score for r in rows}
     assert score[0] < 0 < score[40] and score[90] == score[91] == 0.0
-    assert {r.n_words for r in rows if r.doc_id < 90} == {6}
-
-
-def test_language_model_counts_every_word_and_pair(spark):
-    texts = [" ".join(f"w{k * 50 + j}" for j in range(50)) for k in range(800)] + ["w1 w2 w1 w2"]
-    counts, models = [Counter(), Counter()], (texts[:400], texts)
-    for own, part in zip(counts, models):
-        for text in part:
-            words = text.split()
-            own.update(zip(["", *words], words))
-    alone, before = [Counter(), Counter()], [Counter(), Counter()]
-    for k, own in enumerate(counts):
-        for (a, b), n in own.items():
-            alone[k][b] += n
-            before[k][a] += n
-    size = len(alone[1])
-    docs = documents(spark, texts)
-    found = {r.doc_id: r for r in lm_score.differences(docs, F.col("doc_id") < 400, frequent=5e-5).collect()}
-    assert size == 40_000 and len(found) == len(texts)
-    for doc in (0, 399, 400, 799, 800):
-        words = texts[doc].split()
-        for k, loss in enumerate((found[doc].target_loss, found[doc].background_loss)):
-            p = [(counts[k][a, b] + 50 * (alone[k][b] + 0.5) / (alone[k].total() + 0.5 * size)) / (before[k][a] + 50)
-                 for a, b in zip(["", *words], words)]
-            assert loss == pytest.approx(-np.log(p).mean(), rel=1e-9)
+    assert {r.n_tokens for r in rows if r.doc_id < 90} == {6}
+
+
+def test_language_model_equals_plain_counting(spark):
+    texts = [" ".join(f"w{k * 7 + j}" for j in range(50)) for k in range(300)] + ["w1 w2 w1 w2", "w1 w2 w1 w2", "zyx"]
+    target = lambda k: k < 100 or k == 300
+    encode = packing.tokenizer(os.environ["TOKENIZER_DIR"])
+    ids = [[-1, *map(int, encode(t))] for t in texts]
+    own = [Counter(zip(x, x[1:])) for x in ids]
+    models = [sum((x for k, x in enumerate(own) if target(k)), Counter()), sum(own, Counter())]
+    scales = 1.0, models[0].total() / models[1].total()
+    size = len({b for _, b in models[1]})
+
+    def loss(doc, m):
+        counts = Counter(models[m])
+        if m or target(doc):
+            counts.subtract(own[doc])
+        alone, before = Counter(), Counter()
+        for (a, b), n in counts.items():
+            alone[b] += n * scales[m]
+            before[a] += n * scales[m]
+        p = [(counts[a, b] * scales[m] + 50 * (alone[b] + 0.5) / (alone.total() + 0.5 * size)) / (before[a] + 50)
+             for a, b in zip(ids[doc], ids[doc][1:])]
+        return -np.log(p).mean()
+
+    chosen = (F.col("doc_id") < 100) | (F.col("doc_id") == 300)
+    for frequent in (0.0, 1e-3, 2.0):
+        found = {r.doc_id: r for r in lm_score.differences(documents(spark, texts), chosen, frequent=frequent).collect()}
+        assert len(found) == len(texts)
+        for doc in (0, 99, 100, 299, 300, 301, 302):
+            assert found[doc].n_tokens == len(ids[doc]) - 1
+            assert found[doc].target_loss == pytest.approx(loss(doc, 0), rel=1e-9)
+            assert found[doc].background_loss == pytest.approx(loss(doc, 1), rel=1e-9)
+
+
+def test_language_model_without_documents_or_target(spark):
+    docs = documents(spark, ["a b", None, ""])
+    assert lm_score.differences(docs.limit(0), F.lit(True)).collect() == []
+    assert {r.score for r in lm_score.differences(docs, F.lit(None).cast("boolean")).collect()} == {0.0}
+
