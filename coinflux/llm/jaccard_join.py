@@ -7,9 +7,10 @@ that are joined on their own:
 2. A set is cut into slices by the hashes of its members, more slices than a similar set
    can differ in. Similar sets therefore agree in a slice, and documents that share one of
    their least slice keys are connected to families. No link leaves its family.
-3. A family too large for one task is cut by the sizes of its sets, then gets pivots. Documents similar to a pivot are linked to it,
-   and those that meet through pivots are tied: they need no comparison with each other.
-   Once few documents are loose, they are compared with all others, in blocks.
+3. A family too large for one task is cut by the sizes of its sets, then gets pivots.
+   Documents similar to a pivot are linked to it, and those that meet through pivots are tied:
+   they need no comparison with each other. Once few documents are loose, they are compared
+   with all others, in blocks.
 4. Until then the pivots' nearest documents form Voronoi regions. A document also enters the
    region of every pivot that is at most twice the distance threshold farther than its
    nearest: by the triangle inequality it meets all its similar documents. Regions that are
@@ -82,7 +83,7 @@ def slicing(percent: int) -> list[tuple[int, int, int]]:
     smaller is in the class and that are similar enough differ in so many members at most."""
     found, low = [], 1
     while low < 2 ** 40:
-        high = max(low + 1, low * 5 // 4)
+        high = max(low + 1, low * 3 // 2)
         most = (high - 1) * (100 - percent) // percent
         slices = most + 2
         for _ in range(20):  # leave room for slices that are empty
@@ -97,7 +98,9 @@ def slice_keys(members: np.ndarray, percent: int) -> np.ndarray:
 
     A set has a key for every slice that is not empty, in each size class that the smaller of
     two similar sets can be in. If all but d keys of both sets agree, the least common key is
-    among the d + 1 least keys of either, so no others are needed.
+    among the d + 1 least keys of either, so no others are needed. Two similar sets differ in
+    at most (100 - percent) / percent of the smaller one's size, and in at most
+    (100 - percent) / (100 + percent) of the sum of both sizes.
     """
     classes, n, keys = slicing(percent), len(members), []
     last = int(np.searchsorted([c[0] for c in classes], n, side="right")) - 1
@@ -108,15 +111,19 @@ def slice_keys(members: np.ndarray, percent: int) -> np.ndarray:
             break
         if not most:
             continue  # so small sets are similar only if they are equal
-        needed = min(most, n * (100 - percent) // percent) + 1
+        if number == last:
+            differ = n * (100 - percent) // percent
+        else:  # the other set is the smaller one, and of this class
+            differ = (n + classes[number + 1][0] - 1) * (100 - percent) // (100 + percent)
+        needed = min(most, differ) + 1
         for salt in range(1, 9):
             own = np.sort(_mixed(members, salt))
             place = ((own >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(place, prepend=np.uint64(2 ** 63)))
             tag = _mixed(place[starts] + np.uint64((number * 16 + salt) << 32), 9)
             keys.append(np.sort(_mixed(np.add.reduceat(_mixed(own, 10), starts) ^ tag, 11))[:needed])
-            if slices - len(starts) < slices - most:
-                break  # similar sets agree in more slices than are empty
+            if len(starts) >= needed:
+                break  # similar sets agree in a slice that is not empty
         else:
             keys.append(np.sort(_mixed(members, 12))[:needed])
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
