@@ -30,7 +30,7 @@ from coinflux.llm.packing import tokenizer
 from coinflux.llm.tables import written
 
 #: A pair with at least this share of all pairs is frequent.
-FREQUENT = 1e-5
+FREQUENT = 1e-6
 #: Texts handled at once, and pairs that a task holds before it hands on their sums.
 SLICE, CHUNK = 256, 2_000_000
 #: Bits of a token's number. Numbers are ids plus 1; 0 stands before every text.

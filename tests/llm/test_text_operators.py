@@ -239,7 +239,8 @@ def test_language_model_difference(spark, frequent):
     texts = target + other + ODD
     docs = documents(spark, texts)
     docs = docs.unionByName(docs.filter("doc_id = 3"))
-    counts = lm_score.pair_counts(docs, "text", F.col("doc_id") < 30, os.environ["TOKENIZER_DIR"]).agg(F.sum("target"), F.sum("background")).first()
+    counts = lm_score.pair_counts(docs, "text", F.col("doc_id") < 30, os.environ["TOKENIZER_DIR"])
+    counts = counts.agg(F.sum("target"), F.sum("background")).first()
     assert counts[1] > counts[0] == 186
     rows = lm_score.differences(docs, F.col("doc_id") < 30, frequent=frequent).collect()
     assert len(rows) == len(texts) + 1
@@ -284,4 +285,3 @@ def test_language_model_without_documents_or_target(spark):
     docs = documents(spark, ["a b", None, ""])
     assert lm_score.differences(docs.limit(0), F.lit(True)).collect() == []
     assert {r.score for r in lm_score.differences(docs, F.lit(None).cast("boolean")).collect()} == {0.0}
-
