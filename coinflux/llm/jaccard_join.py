@@ -82,8 +82,10 @@ def slicing(percent: int) -> list[tuple[int, int, int]]:
     """(first size, slices, differences) of each class of set sizes. Two sets of which the
     smaller is in the class and that are similar enough differ in so many members at most."""
     found, low = [], 1
+    # wider classes mean fewer keys, but slices of few members, which unlike documents share
+    width = min(max(percent / max(100 - percent, 1) / 3.2, 1.25), 1.5)
     while low < 2 ** 40:
-        high = max(low + 1, low * 3 // 2)
+        high = max(low + 1, int(low * width))
         most = (high - 1) * (100 - percent) // percent
         slices = most + 2
         for _ in range(20):  # leave room for slices that are empty
