@@ -28,11 +28,19 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates (five-word shingles, 80 %).
-    Documents without an id belong to no group and stay."""
+    Documents without an id belong to no group and stay; of rows with the same id, the one
+    whose columns come first in order stays.
+
+    Only ids to drop are joined to the documents, so texts are not shuffled while these are few.
+    """
     groups = jaccard_join.similar_documents(docs, n=5, percent=80)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id is null"))
+    ids = groups.filter("doc_id is not null").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("first"))
+    special = written(ids.filter("rows > 1 or first < doc_id"))
+    others = [c for c in docs.columns if c != "doc_id"]
+    repeated = (docs.join(special.filter("first = doc_id"), "doc_id", "left_semi")
+                .groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row")).select("doc_id", "row.*"))
+    return docs.join(special, "doc_id", "left_anti").unionByName(repeated)
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
