@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
+from coinflux.sources.sinks import written
 
-from pyspark.sql import DataFrame
-
-from coinflux.config import checkpoint_root
-
-
-def written(rows: DataFrame) -> DataFrame:
-    """The rows, written once as Parquet and read back: later steps read only the columns
-    they need, and a lost executor repeats nothing that came before."""
-    spark = rows.sparkSession
-    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+__all__ = ["written"]

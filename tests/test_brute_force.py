@@ -65,6 +65,20 @@ def test_hit_clusters_match_union_find(spark):
         assert (r.cluster_t_ns, r.cluster_ix, r.cluster_iy, r.size) == expected[(r.ix, r.iy, r.time_sec * 10 ** 9 + r.time_nanosec)]
 
 
+def test_clusters_reach_over_ranges_of_time(spark):
+    """Chains longer than the ranges that tasks cluster on their own stay whole."""
+    rnd = random.Random(5)
+    base = 1_772_409_600 * 10 ** 9
+    hits = {(30 + k % 2, 40, base + k * 65_000) for k in range(90)}
+    hits |= {(rnd.randint(0, 12), rnd.randint(0, 12), base + rnd.randint(0, 6_000_000)) for _ in range(500)}
+    expected = _components(sorted(hits))
+    keys = coincidence.distinct_hit_keys(_hit_rows(spark, sorted(hits)))
+    got = clusters.hit_clusters(keys, ranges=120).collect()
+    assert len(got) == len(hits)
+    for r in got:
+        assert (r.cluster_t_ns, r.cluster_ix, r.cluster_iy, r.size) == expected[(r.ix, r.iy, r.time_sec * 10 ** 9 + r.time_nanosec)]
+
+
 def test_ring_fit_recovers_a_circle(spark):
     base = 1_772_409_600 * 10 ** 9
     cx, cy, r = 100.0, 80.0, 30.0
