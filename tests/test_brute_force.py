@@ -137,6 +137,23 @@ def test_sampling_is_a_bernoulli_subset(spark, sf001):
     assert sample.distinct().count() == k
 
 
+def test_hit_features_count_neighbours_across_ranges(spark):
+    from coinflux.operators.classifier import hit_features
+    rnd = random.Random(3)
+    base = 1_772_409_600 * 10 ** 9
+    hits = sorted({(rnd.randint(0, 3), rnd.randint(0, 3), base + rnd.randint(0, 60_000_000)) for _ in range(900)})
+    rows = {(r.ix, r.iy, r.t_ns): r for r in hit_features(_hit_rows(spark, hits), ranges=12).collect()}
+    assert len(rows) == len(hits)
+    for x, y, t in hits:
+        gaps = [(abs(t - other), (x, y) == pixel) for *pixel, other in hits for pixel in [tuple(pixel)]]
+        got = rows[x, y, t]
+        assert got.near == sum(gap <= 50_000 for gap, _ in gaps) - 1
+        assert got.near_wide == sum(gap <= 500_000 for gap, _ in gaps) - 1
+        assert got.same_pixel == sum(gap <= 1_000_000 and same for gap, same in gaps) - 1
+        assert got.busy == pytest.approx(math.log1p(sum(o // 10 ** 7 == t // 10 ** 7 for _, _, o in hits)))
+        assert got.pixel_share == pytest.approx(math.log1p(sum(same for _, same in gaps)))
+
+
 def test_classifier_held_out_auc(spark, sf001, scratch_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from coinflux.operators.classifier import score_hits
