@@ -30,14 +30,19 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.llm.vectors import forest
 from coinflux.operators.clusters import components
+from coinflux.sources.sinks import written
 
 #: Documents whose keys are held at once.
 SLICE = 1000
+#: Bytes of a slice key that are compared, and set members for each bucket of keys.
+KEY_BYTES, BUCKET = 5, 500_000
+#: Rows of a region that are placed among its pivots at once.
+PLACED = 2000
 _RANDOM = np.random.default_rng(20_240_601)
 _BYTE = _RANDOM.integers(0, 2 ** 64, 256, dtype=np.uint64)
 _ODD = _RANDOM.integers(0, 2 ** 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -90,6 +95,8 @@ def slicing(percent: int) -> list[tuple[int, int, int]]:
         slices = most + 2
         for _ in range(20):  # leave room for slices that are empty
             slices = min(2 * most + 2, most + 2 + int(1.5 * slices * np.exp(-low / slices))) if most else 1
+        if most and low < 5 * slices:  # and for slices of one member, whose keys come last
+            slices += slices // 5
         found.append((low, slices, most))
         low = high
     return found
@@ -99,8 +106,8 @@ def slice_keys(members: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two similar, unequal sets share one.
 
     A set has a key for every slice that is not empty, in each size class that the smaller of
-    two similar sets can be in. If all but d keys of both sets agree, the least common key is
-    among the d + 1 least keys of either, so no others are needed. Two similar sets differ in
+    two similar sets can be in. If all but d keys of both sets agree, the first common key is
+    among the d + 1 first keys of either in any fixed order, so no others are needed. Two similar sets differ in
     at most (100 - percent) / percent of the smaller one's size, and in at most
     (100 - percent) / (100 + percent) of the sum of both sizes.
     """
@@ -123,7 +130,9 @@ def slice_keys(members: np.ndarray, percent: int) -> np.ndarray:
             place = ((own >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(place, prepend=np.uint64(2 ** 63)))
             tag = _mixed(place[starts] + np.uint64((number * 16 + salt) << 32), 9)
-            keys.append(np.sort(_mixed(np.add.reduceat(_mixed(own, 10), starts) ^ tag, 11))[:needed])
+            found = _mixed(np.add.reduceat(_mixed(own, 10), starts) ^ tag, 11)
+            # unlike documents rarely share all members of a large slice
+            keys.append(found[np.lexsort((found, -np.diff(starts, append=n)))][:needed])
             if len(starts) >= needed:
                 break  # similar sets agree in a slice that is not empty
         else:
@@ -154,6 +163,54 @@ def _longs(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _packed(numbers: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of each number."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpacked(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return out.view("<u8").ravel()
+
+
+def _dealt(keys: np.ndarray, nodes: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Keys and the node of each, packed into one row for each bucket of keys. Of a key, its
+    bucket and KEY_BYTES bytes are kept; should two keys become equal, more sets are compared."""
+    order = np.lexsort((keys, keys % np.uint64(buckets)))
+    keys, nodes = keys[order], nodes[order]
+    bucket, starts = np.unique(keys % np.uint64(buckets), return_index=True)
+    first = nodes.min(initial=np.iinfo(np.int64).max)
+    steps = (nodes - first).view(np.uint64)
+    width = max(1, (int(steps.max(initial=0)).bit_length() + 7) // 8)
+    part = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+    return pd.DataFrame({"bucket": bucket.astype(np.int64), "first": first, "width": width,
+                         "keys": [_packed(keys[x] >> np.uint64(64 - 8 * KEY_BYTES), KEY_BYTES) for x in part],
+                         "nodes": [_packed(steps[x], width) for x in part]})
+
+
+def _meeting(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (u, v) from the least node of each key of a bucket to its others."""
+    keys = np.concatenate([_unpacked(x, KEY_BYTES) for x in rows["keys"]])
+    nodes = np.concatenate([_longs(_unpacked(x, width)) + first
+                            for x, width, first in zip(rows["nodes"], rows["width"], rows["first"])])
+    order = np.argsort(keys, kind="stable")
+    keys, nodes = keys[order], nodes[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    least = np.repeat(np.minimum.reduceat(nodes, starts), np.diff(starts, append=len(keys)))
+    return pd.DataFrame({"u": least, "v": nodes})[least < nodes].drop_duplicates()
+
+
+def _overlaps(sets: list[np.ndarray], sizes: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Matrix of how many members each set shares with each of the others."""
+    own, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    shared = np.zeros((len(sets), len(others)), np.int64)
+    for k, x in enumerate(others):
+        at = np.minimum(np.searchsorted(x, own), len(x) - 1)
+        shared[:, k] = np.bincount(row[x[at] == own], minlength=len(sets))
+    return shared
+
+
 def _hub(groups: list[dict], pivots: int) -> tuple[int, int]:
     """Pivots that rows connect with each other and with the tied rows, as a bit mask, and the
     number of rows that stay loose. groups: rows by tied, near (mask of similar pivots)."""
@@ -174,16 +231,18 @@ def _regions(sets: DataFrame, percent: int, limit: int, pivots: int = 8) -> tupl
     all sets are to be compared, and the links (u, v) that pivots found."""
     window = 2 * (1 - percent / 100) + 1e-9
 
-    @F.pandas_udf("homes array<int>, near int")
-    def placed(members: pd.Series, centres: pd.Series) -> pd.DataFrame:
-        out = []
-        for own, others in zip(members, centres):
-            shared = np.array([len(np.intersect1d(own, x, assume_unique=True)) for x in others])
-            union = len(own) + np.array([len(x) for x in others]) - shared
+    def placed(key: tuple, rows: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        sizes = np.array([len(x) for x in rows["members"]], np.int64)
+        if len(centres):
+            shared = _overlaps(list(rows["members"]), sizes, list(centres["members"]))
+            union = sizes[:, None] + np.array([len(x) for x in centres["members"]]) - shared
             gaps = 1.0 - shared / union
-            near = int(((100 * shared >= percent * union) << np.arange(len(others))).sum())
-            out.append((np.flatnonzero(gaps <= gaps.min() + window).astype(np.int32), near))
-        return pd.DataFrame(out, columns=["homes", "near"])
+            near = ((100 * shared >= percent * union) << np.arange(len(centres))).sum(axis=1)
+            homes = [np.flatnonzero(x) for x in gaps <= gaps.min(axis=1, keepdims=True) + window]
+        else:
+            near, homes = 0, [np.zeros(1, np.int64)] * len(rows)
+        pivots = list(centres["id"]) or None
+        return rows.drop(columns="part").assign(homes=homes, near=near, pivots=[pivots] * len(rows))
 
     @F.pandas_udf("hub int, still_loose bigint")
     def joined(groups: pd.Series) -> pd.DataFrame:
@@ -210,13 +269,17 @@ def _regions(sets: DataFrame, percent: int, limit: int, pivots: int = 8) -> tupl
             continue
         # about as many loose rows of each region as it needs pivots, by a hash of their ids
         chance = F.pmod(F.xxhash64("id", "region", "loose"), F.lit(1 << 40)) / (1 << 40)
-        centres = (large.filter((F.col("tied") == 0) & (chance < 4 * pivots / F.col("loose"))).groupBy("region")
+        centres = (large.filter((F.col("tied") == 0) & (chance < 4 * pivots / F.col("loose"))).groupBy("region", "rows")
                    .agg(F.slice(F.collect_list(F.struct("id", "members")), 1, pivots).alias("centres")))
-        cut = (large.join(centres, "region", "left")
-               .withColumn("at", placed("members", F.coalesce("centres.members", F.array("members"))))
-               .select(*columns, "rows", "loose", "tied", "at.homes", F.col("centres.id").alias("pivots"),
-                       F.when(F.col("centres").isNull(), 0).otherwise(F.col("at.near")).alias("near"))
-               .checkpoint())
+        # a region's rows are placed in parts, so that each part gets the pivots once
+        parts = F.ceil(F.col("rows") / PLACED)
+        centres = (centres.select(F.col("region").alias("home"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+                                  .alias("home_part"), "centres").select("home", "home_part", F.inline("centres")))
+        large = large.select(*columns, "rows", "loose", "tied", F.pmod(F.xxhash64("id"), parts).alias("part"))
+        kinds = {name: kind for name, kind in large.dtypes if name != "part"}
+        result = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+        cut = (large.groupBy("region", "part").cogroup(centres.groupBy("home", "home_part"))
+               .applyInPandas(placed, f"{result}, homes array<int>, near int, pivots array<{kinds['id']}>").checkpoint())
         found = (cut.select(F.col("id").alias("v"), F.posexplode("pivots").alias("k", "u"), "near")
                  .filter("u != v and shiftright(near, k) % 2 = 1").select("u", "v"))
         links = found if links is None else links.unionByName(found)
@@ -263,6 +326,22 @@ def _local_roots(keys: np.ndarray, owner: np.ndarray, rows: int) -> np.ndarray:
         root = lower
 
 
+def _node(name: str, kind: str) -> Column:
+    """A number for an id. If two ids have the same, more sets are compared."""
+    return F.col(name).cast("long") if kind in ("tinyint", "smallint", "int", "bigint") else F.xxhash64(name)
+
+
+def _marked(texts: DataFrame, families: DataFrame) -> DataFrame:
+    """Texts whose node is in a family, and few others: every task gets a bitmap of 4 MB at
+    most, so that texts without a family are not shuffled."""
+    bit = F.pmod(F.xxhash64("node"), F.lit(1 << 25))
+    place = F.bitmap_bit_position(bit)
+    marks = families.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(marks), F.bitmap_bucket_number(bit) == F.col("bucket"))
+            .filter(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "bits"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                       percent: int = 80, region_size: int = 250) -> DataFrame:
     """One row per row of ``docs``: id_col, n_shingles (size of its set) and component_id,
@@ -277,10 +356,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pd.DataFrame({"size": [len(x) for x in sets], "first": sums[:, 0], "second": sums[:, 1]})
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """(key, id) with each key once in a slice of rows: rows of a slice that share a key are
-        connected here, and have a key of their own in common instead."""
+        """Packed keys and nodes with each key once in a slice of rows: rows of a slice that share
+        a key are connected here, and have a key of their own in common instead."""
         for rows in (b.iloc[at:at + SLICE] for b in batches for at in range(0, len(b), SLICE)):
-            ids = rows["id"].to_numpy()
+            nodes = rows["node"].to_numpy(np.int64)
             found = [slice_keys(x, percent) if len(x := shingles(text, n)) else x for text in rows["text"]]
             owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
             keys, place = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_inverse=True)
@@ -291,12 +370,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             # any key of the root is one that only this group has in the slice
             own = np.zeros(len(found), np.uint64)
             own[first] = keys
-            yield pd.DataFrame({"key": _longs(np.concatenate([keys, own[root[moved]]])),
-                                "id": np.concatenate([ids[first], ids[moved]])})
+            yield _dealt(np.concatenate([keys, own[root[moved]]]), np.concatenate([nodes[first], nodes[moved]]),
+                         buckets)
 
     @F.pandas_udf("array<bigint>")
     def members(texts: pd.Series) -> pd.Series:
-        return pd.Series([_longs(shingles(t, n)) for t in texts], dtype=object)
+        return pd.Series([np.sort(_longs(shingles(t, n))) for t in texts], dtype=object)
 
     def connect(table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values("id", ignore_index=True)
@@ -305,17 +384,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pd.DataFrame({"u": root, "v": ids})[root != ids]
 
     same = ["size", "first", "second"]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
+    texts = (docs.select(F.col(id_col).alias("id"), _node(id_col, kind).alias("node"), F.col(text_col).alias("text"))
+             .filter("id is not null"))
     all_rows = docs.select(F.col(id_col).alias("id"), measured(text_col).alias("m")).select("id", "m.*").checkpoint()
     classes = all_rows.filter("size > 0").groupBy(*same).agg(F.min("id").alias("id"))
-    least = F.min("id").over(Window.partitionBy("key"))
-    near = (texts.mapInPandas(keyed, f"key bigint, id {kind}").select(least.alias("u"), F.col("id").alias("v"))
-            .filter("u < v").distinct())
-    families = components(near).select(F.col("node").alias("id"), F.col("root").alias("region"))
-    families = families.join(classes.select("id").distinct(), "id", "left_semi")
-    sets = (texts.join(families, "id").dropDuplicates(["id", "text"])
-            .select("id", members("text").alias("members"), F.xxhash64("region").alias("region")))
-    regions, links = _regions(sets, percent, region_size)
+    buckets = 1 + (all_rows.agg(F.sum("size")).first()[0] or 0) // BUCKET
+    near = (texts.select("node", "text").mapInPandas(keyed, "bucket long, first long, width int, keys binary, nodes binary")
+            .groupBy("bucket").applyInPandas(_meeting, "u long, v long").distinct())
+    families = components(near).select("node", F.col("root").alias("region"))
+    firsts = classes.select("id").distinct().withColumn("node", _node("id", kind))
+    families = families.join(firsts, "node").checkpoint()
+    families = families.join(families.groupBy("region").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"), "region")
+    families = written(families.select("id", "node", "region", "rows"))
+    sets = (_marked(texts, families).join(families.drop("node"), "id").dropDuplicates(["id", "text"])
+            .select("id", members("text").alias("members"), F.xxhash64("region").alias("region"), "rows"))
+    regions, links = _regions(sets.filter(F.col("rows") > region_size).drop("rows"), percent, region_size)
+    regions = regions.unionByName(sets.filter(F.col("rows") <= region_size).drop("rows"))
     compared = regions.groupBy("region").applyInPandas(connect, f"u {kind}, v {kind}")
     links = (compared if links is None else compared.unionByName(links)).distinct()
     roots = components(links).withColumnRenamed("node", "id")

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,22 @@ def test_similar_sets_share_a_slice_key(percent):
             assert len(np.intersect1d(*keys))
 
 
+def test_common_members_do_not_connect_unlike_sets():
+    draw = np.random.default_rng(3)
+    common = draw.integers(0, 2 ** 63, 8, dtype=np.uint64)
+    sets = [np.append(common, draw.integers(0, 2 ** 63, 300, dtype=np.uint64)) for _ in range(100)]
+    keys = np.concatenate([jaccard_join.slice_keys(np.unique(x), 80) for x in sets])
+    assert len(keys) - len(np.unique(keys)) < 20
+
+
+def test_packed_keys_meet_again():
+    keys = np.array([7, 2 ** 64 - 1, 5 << 40, 2 ** 64 - 1, 5 << 40, 9 << 50], np.uint64)
+    nodes = np.array([-2 ** 63, 2 ** 63 - 1, 3, -4, 2 ** 40, 8])
+    rows = pd.concat([jaccard_join._dealt(keys[x], nodes[x], 3) for x in (slice(0, 3), slice(3, 6))])
+    links = pd.concat([jaccard_join._meeting(x) for _, x in rows.groupby("bucket")])
+    assert sorted(zip(links["u"], links["v"])) == [(-4, 2 ** 63 - 1), (3, 2 ** 40)]
+
+
 def vectors(spark, draw):
     centres = draw.normal(size=(20, 16))
     x = [(centres[k % 20] + draw.normal(size=16) * 0.12).tolist() for k in range(600)]
