@@ -6,7 +6,7 @@ that are joined on their own:
 1. Documents with equal sets are collapsed; the smallest id stands for them.
 2. A set is cut into slices by the hashes of its members, more slices than a similar set
    can differ in. Similar sets therefore agree in a slice, and documents that share one of
-   their least slice keys are connected to families. No link leaves its family.
+   their first slice keys are connected to families. No link leaves its family.
 3. A family too large for one task is cut by the sizes of its sets, then gets pivots.
    Documents similar to a pivot are linked to it, and those that meet through pivots are tied:
    they need no comparison with each other. Once few documents are loose, they are compared
