@@ -135,3 +135,12 @@ def test_stream_ingest_and_quarantine(spark, scratch_dir):
     bad = runner.read_batches(spark, out.sink("quarantine"))
     assert good.count() == len(HIT_TIMES)
     assert sorted(r.reason for r in bad.collect()) == ["null", "short"]
+
+
+def test_removing_repeats_keeps_each_hit_in_state_once(spark, scratch_dir):
+    _stage(f"{scratch_dir}/in", [(golden_hit_rows(), [])], closing=False)
+    out = jobs.StreamFolders(f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    query, = jobs.dedup_hits(_streams(spark, f"{scratch_dir}/in")[0], out)
+    runner.finish(query)
+    assert spark.read.parquet(out.sink("hits")).count() == 10
+    assert max(sum(op.numRowsTotal for op in p.stateOperators) for p in query.recentProgress) <= 10
