@@ -1,34 +1,26 @@
 """Structured Streaming forms of the detector job.
 
-Every input carries a one-second disorder bound (``withWatermark`` on its event time).
-Stateful operators release state once the watermark passes it: the joins through an
-event-time bound in their condition, the aggregations because they group by an event-time
-column or window. All outputs are append-mode, so a row, once written, is final.
-
-Plans that Spark accepts for the pair-time windows: a window on ``greatest(track, hit)``
-has no watermark, so pairs are produced by two joins — hit at or before the track (pair
-time is the track's) and hit after the track (pair time is the hit's) — whose union is
-windowed on the watermarked pair time.
+Every input carries a one-second disorder bound (``withWatermark`` on its event time), and
+state is released once the watermark passes it. Pairs, labels, groups, statistics and live
+frames are worked out in slots of event time (:mod:`coinflux.streaming.slots`). All outputs are
+append-mode, so a row, once written, is final.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.config import DEFAULTS, Defaults
 from coinflux.operators import ingest
-from coinflux.operators.matching import bucket_width, point_bucket, window_buckets
-from coinflux.schemas import HIT_KEY, TRACK_KEY
+from coinflux.operators.matching import PAIR_COLUMNS
+from coinflux.schemas import HIT_KEY, TRACK_FLOATS, TRACK_KEY
 from coinflux.sources.messages import RECORD_ID
-
-_MS_NS = 1_000_000
-
-
-def _interval_ms(ns: int) -> Column:
-    """A literal interval of ``ns`` rounded outward to whole milliseconds."""
-    ms = -(-abs(ns) // _MS_NS)
-    return F.expr(f"INTERVAL {ms} MILLISECONDS")
+from coinflux.streaming import slots
 
 
 def with_lateness(df: DataFrame, delay: str = DEFAULTS.disorder,
@@ -69,119 +61,91 @@ def track_stream(messages: DataFrame, params: Defaults = DEFAULTS, *,
     return trks
 
 
-def _bounded(left_et: Column, right_et: Column, lower_ns: int, upper_ns: int) -> Column:
-    """right_et - left_et within [lower, upper] rounded outward to milliseconds: the
-    condition from which Spark derives when join state can be dropped."""
-    lo = _interval_ms(lower_ns) if lower_ns < 0 else F.expr("INTERVAL 0 MILLISECONDS")
-    hi = _interval_ms(upper_ns) if upper_ns > 0 else F.expr("INTERVAL 0 MILLISECONDS")
-    return (right_et >= left_et - lo) & (right_et <= left_et + hi)
-
-
-def _stream_range_join(tracks: DataFrame, hits: DataFrame, lower_ns: int, upper_ns: int,
-                       how: str = "inner") -> DataFrame:
-    """Tracks copied into buckets, hits in one; exact range plus event-time bound."""
-    width = bucket_width(lower_ns, upper_ns)
-    t = tracks.select(*[F.col(c).alias(f"t_{c}") for c in ["x", "y", "z", "vx", "vy", "vz",
-                                                             "time_sec", "time_nanosec"]],
-                      F.col("t_ns").alias("t_t_ns"), F.col("event_time").alias("t_event_time"),
-                      F.explode(window_buckets("t_ns", lower_ns, upper_ns, width)).alias("_tb"))
-    h = hits.select("ix", "iy", F.col("time_sec").alias("h_time_sec"),
-                    F.col("time_nanosec").alias("h_time_nanosec"),
-                    F.col("t_ns").alias("h_t_ns"), F.col("event_time").alias("h_event_time"),
-                    point_bucket(F.col("t_ns"), width).alias("_hb"))
-    cond = ((F.col("_tb") == F.col("_hb"))
-            & (F.col("h_t_ns") - F.col("t_t_ns")).between(lower_ns, upper_ns)
-            & _bounded(F.col("t_event_time"), F.col("h_event_time"), lower_ns, upper_ns))
-    if how == "inner":
-        return t.join(h, cond, "inner")
-    return h.join(t, cond, how)
-
-
-def _pair_columns(j: DataFrame) -> list[Column]:
-    return [F.col(f"t_{c}").alias(c) for c in ["x", "y", "z", "vx", "vy", "vz"]] + [
-        F.col("t_time_sec").alias("track_time_sec"),
-        F.col("t_time_nanosec").alias("track_time_nanosec"),
-        F.col("t_t_ns").alias("track_t_ns"), "ix", "iy",
-        F.col("h_time_sec").alias("hit_time_sec"), F.col("h_time_nanosec").alias("hit_time_nanosec"),
-        F.col("h_t_ns").alias("hit_t_ns"),
-        F.greatest("t_t_ns", "h_t_ns").alias("pair_t_ns")]
+def stream_pairs(tracks: DataFrame, hits: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
+    """Each track-hit pair of two streams of decoded records, as soon as both have arrived."""
+    names = {"track": [*TRACK_KEY, "t_ns"], "hit": [*HIT_KEY, "t_ns"]}
 
+    def work(slot: int, rows: np.ndarray, old: int) -> Iterator[pd.DataFrame]:
+        h_rows, t_rows, h, t, later = slots.pairs(slot, rows, old, params)
+        sides = {"track": t_rows[t], "hit": h_rows[h]}
+        yield pd.DataFrame({f"{side}_{c}": rows[c] for side, rows in sides.items() for c in names[side]} | {"pair_t_ns": later})
+
+    schema = ", ".join([f"{side}_{c} {slots.SQL[slots.TYPES[c]]}" for side in names for c in names[side]] + ["pair_t_ns long"])
+    found = slots.by_slot(hits, tracks, work, schema, params, columns=list(slots.TYPES), at_once=True, **_pair_reach(params))
+    short = {f"track_{c}": c for c in TRACK_FLOATS} | {"hit_ix": "ix", "hit_iy": "iy"}
+    return _with_nan(found.withColumnsRenamed(short)).select(*PAIR_COLUMNS)
 
-def stream_pairs(tracks: DataFrame, hits: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
-    """Track-hit pairs of two watermarked streams; state older than the bound is dropped."""
-    j = _stream_range_join(tracks, hits, params.lower_ns, params.upper_ns)
-    return j.select(*_pair_columns(j))
+
+def _pair_reach(params: Defaults) -> dict[str, tuple[int, int]]:
+    """How far the later time of a pair can lie behind its hit and behind its track."""
+    return {"hit_reach": (0, max(0, -params.lower_ns)), "track_reach": (0, max(0, params.upper_ns))}
+
+
+def _with_nan(rows: DataFrame) -> DataFrame:
+    """Track fields as decoded: they are never null, but Arrow turns NaN into null."""
+    return rows.withColumns({c: F.coalesce(c, F.lit(float("nan")).cast("float")) for c in TRACK_FLOATS})
 
 
 def stream_labels(hits: DataFrame, tracks: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
-    """One labelled row per hit key, emitted once its event time passes the watermark.
+    """One labelled row per hit key, emitted once no track in time can still match it. Signal
+    wins, and repeated copies collapse."""
 
-    A left outer join keeps unmatched hits (they leave as noise when the watermark proves
-    no track can still match) and an aggregate on (hit key, event time) lets signal win
-    and collapses repeated copies.
-    """
-    j = _stream_range_join(tracks.select("x", "y", "z", "vx", "vy", "vz", "time_sec",
-                                         "time_nanosec", "t_ns", "event_time"),
-                           hits, params.lower_ns, params.upper_ns, how="left_outer")
-    agg = (j.groupBy("ix", "iy", "h_time_sec", "h_time_nanosec", "h_event_time")
-           .agg(F.first("h_t_ns").alias("t_ns"),
-                F.max(F.col("t_t_ns").isNotNull()).alias("is_signal")))
-    return agg.select("ix", "iy", F.col("h_time_sec").alias("time_sec"),
-                      F.col("h_time_nanosec").alias("time_nanosec"), "t_ns",
-                      F.col("h_event_time").alias("event_time"), "is_signal")
+    def work(slot: int, rows: np.ndarray, old: int) -> Iterator[pd.DataFrame]:
+        yield slots.labelled(rows, params)
+
+    return slots.by_slot(hits, tracks, work, "ix int, iy int, time_sec long, time_nanosec long, t_ns long, is_signal boolean",
+                         params, columns=slots.TIMED_HIT, hit_reach=(0, 0), track_reach=(params.lower_ns, params.upper_ns))
 
 
 def stream_pair_groups(tracks: DataFrame, hits: DataFrame,
                        params: Defaults = DEFAULTS) -> DataFrame:
-    """Hit lists per track and window of pair time (the later of the two times).
+    """Hit lists per track and window of pair time (the later of the two times), each emitted
+    once its window closes."""
 
-    Two joins give the pairs with the hit at or before the track (pair time = track time)
-    and after it (pair time = hit time); their union is windowed on the watermarked pair
-    time and each group is emitted once its window closes.
-    """
-    before = _stream_range_join(tracks, hits, params.lower_ns, min(0, params.upper_ns))
-    before = before.select(*_pair_columns(before), F.col("t_event_time").alias("pair_time"))
-    after = _stream_range_join(tracks, hits, max(1, params.lower_ns), params.upper_ns)
-    after = after.select(*_pair_columns(after), F.col("h_event_time").alias("pair_time"))
-    pairs = before.unionByName(after)
-    window = F.window("pair_time", f"{params.group_window_ns // 1000} microseconds")
-    elem = F.struct(F.col("hit_t_ns").alias("t_ns"), "ix", "iy",
-                    F.col("hit_time_sec").alias("time_sec"),
-                    F.col("hit_time_nanosec").alias("time_nanosec"))
-    grouped = (pairs.groupBy(window.alias("window"), "x", "y", "z", "vx", "vy", "vz",
-                             "track_time_sec", "track_time_nanosec")
-               .agg(F.sort_array(F.collect_list(elem)).alias("_hits")))
-    hits_out = F.transform("_hits", lambda h: F.struct(
-        h["ix"].alias("ix"), h["iy"].alias("iy"), h["time_sec"].alias("time_sec"),
-        h["time_nanosec"].alias("time_nanosec")))
-    return grouped.select(
-        "window", "x", "y", "z", "vx", "vy", "vz",
-        F.col("track_time_sec").alias("time_sec"),
-        F.col("track_time_nanosec").alias("time_nanosec"),
-        (F.unix_micros(F.col("window.start")) * 1000).alias("window_start_ns"),
-        F.size("_hits").cast("long").alias("hit_count"), hits_out.alias("hits"))
-
-
-def stream_stats(groups: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
-    """Per statistics window of the group windows: group count and mean hits, chained on
-    the groups' window time and emitted once the window closes."""
-    window = F.window(F.window_time("window"), f"{params.stats_window_ns // 1000} microseconds")
-    agg = groups.groupBy(window.alias("stats_window")).agg(
-        F.count(F.lit(1)).alias("track_count"), F.sum("hit_count").alias("_total"))
-    return agg.select((F.unix_micros(F.col("stats_window.start")) * 1000).alias("window_start_ns"),
-                      "track_count",
-                      (F.col("_total") / F.col("track_count")).alias("avg_hits_per_track"))
-
-
-def stream_live(labels: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
-    """Live-map frames from a labelled stream: every ``step`` a frame of the last ``ttl``
-    of event time per pixel, emitted once the frame closes."""
-    window = F.window("event_time", f"{params.live_ttl_ns // 1000} microseconds",
-                      f"{params.live_step_ns // 1000} microseconds")
-    agg = labels.groupBy(window.alias("frame"), "ix", "iy").agg(
-        F.count(F.lit(1)).alias("hits"), F.count_if("is_signal").alias("signal"))
-    return agg.select((F.unix_micros(F.col("frame.end")) * 1000).alias("frame_end_ns"),
-                      "ix", "iy", "hits", "signal")
+    def work(slot: int, rows: np.ndarray, old: int) -> Iterator[pd.DataFrame]:
+        found, hits, begins = slots.groups(slot, rows, params)
+        if len(found):
+            yield found.assign(**{f"_{c}": pd.Series(np.split(hits[c], begins[1:]), dtype=object) for c in HIT_KEY})
+
+    schema = (", ".join(f"{c} float" for c in TRACK_FLOATS) + ", time_sec long, time_nanosec long, window_start_ns long, "
+              "hit_count long, _ix array<int>, _iy array<int>, _time_sec array<long>, _time_nanosec array<long>")
+    found = slots.by_slot(hits, tracks, work, schema, params, columns=list(slots.TYPES), **_pair_reach(params))
+    lists = F.transform(F.arrays_zip(*[f"_{c}" for c in HIT_KEY]),
+                        lambda h: F.struct(*[h[f"_{c}"].alias(c) for c in HIT_KEY]))
+    return _with_nan(found).select(*TRACK_KEY, "window_start_ns", "hit_count", lists.alias("hits"))
+
+
+def stream_stats(tracks: DataFrame, hits: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
+    """Groups of :func:`stream_pair_groups` and their hits per statistics window, in parts: all
+    parts of a window leave in one micro-batch, once the window closes. Sum them up with
+    :func:`whole_stats`."""
+
+    def work(slot: int, rows: np.ndarray, old: int) -> Iterator[pd.DataFrame]:
+        found = slots.groups(slot, rows, params)[0]
+        window = found["window_start_ns"] // params.stats_window_ns * params.stats_window_ns
+        yield found.groupby(window)["hit_count"].agg(track_count="size", total="sum").reset_index()
+
+    return slots.by_slot(hits, tracks, work, "window_start_ns long, track_count long, total long", params,
+                         columns=list(slots.TYPES), whole_ns=params.stats_window_ns, **_pair_reach(params))
+
+
+def whole_stats(parts: DataFrame) -> DataFrame:
+    """Group count and mean hits per statistics window, from a micro-batch of parts."""
+    sums = parts.groupBy("window_start_ns").agg(F.sum("track_count").alias("track_count"), F.sum("total").alias("total"))
+    return sums.select("window_start_ns", "track_count", (F.col("total") / F.col("track_count")).alias("avg_hits_per_track"))
+
+
+def stream_live(hits: DataFrame, tracks: DataFrame, params: Defaults = DEFAULTS) -> DataFrame:
+    """Live-map frames: every ``step`` a frame of the labelled hits of the last ``ttl`` of event
+    time per pixel, emitted once the frame closes."""
+    steps = -(-params.live_ttl_ns // params.live_step_ns) - 1
+
+    def work(slot: int, rows: np.ndarray, old: int) -> Iterator[pd.DataFrame]:
+        yield slots.frames(slot, rows, params)
+
+    shown = steps * params.live_step_ns
+    return slots.by_slot(hits, tracks, work, "frame_end_ns long, ix int, iy int, hits long, signal long", params,
+                         columns=slots.TIMED_HIT, hit_reach=(0, shown), track_reach=(params.lower_ns, params.upper_ns + shown))
 
 
 def stream_dedup(hits: DataFrame) -> DataFrame:
@@ -189,6 +153,3 @@ def stream_dedup(hits: DataFrame) -> DataFrame:
     watermark, so state for old times is released and late copies are dropped."""
     return (hits.dropDuplicates([*HIT_KEY, "event_time"])
             .select(*HIT_KEY, "t_ns", F.lit(False).alias("is_signal")))
-
-
-TRACK_IDENTITY = TRACK_KEY
