@@ -39,7 +39,7 @@ def _rows(df, columns):
     return Counter(repr([r[c] for c in columns]) for r in df.collect())
 
 
-@pytest.mark.parametrize("start", [jobs.hit_labels, jobs.fan_out, jobs.hits_per_track, jobs.live_hits, jobs.track_stats])
+@pytest.mark.parametrize("start", [jobs.hit_labels, jobs.fan_out, jobs.hits_per_track, jobs.live_hits, jobs.track_stats, jobs.interval_join])
 def test_state_has_a_row_for_each_slot_and_not_for_each_record(spark, scratch_dir, start):
     _, query = _run(spark, scratch_dir, start, DEFAULTS)
     held = max(op.numRowsTotal for p in query.recentProgress for op in p.stateOperators)
