@@ -144,3 +144,17 @@ def test_removing_repeats_keeps_each_hit_in_state_once(spark, scratch_dir):
     runner.finish(query)
     assert spark.read.parquet(out.sink("hits")).count() == 10
     assert max(sum(op.numRowsTotal for op in p.stateOperators) for p in query.recentProgress) <= 10
+
+
+def test_state_has_no_more_partitions_than_the_cores_need(spark, scratch_dir):
+    _stage(scratch_dir, [(golden_hit_rows(), golden_track_rows())])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        [query] = jobs.live_hits(*_streams(spark, scratch_dir), jobs.StreamFolders(f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    runner.finish(query)
+    opened = {op.numShufflePartitions for p in query.recentProgress for op in p.stateOperators}
+    assert opened == {2 * spark.sparkContext.defaultParallelism}
