@@ -1,8 +1,8 @@
-"""Histogram gradient-boosted trees in numpy, stored as flat arrays.
+"""Gradient-boosted trees, stored as flat arrays.
 
-A bounded training matrix is fitted in memory; the resulting :class:`Forest` is a few
-small arrays that travel to the executors with the task and score batches of rows by
-stepping all of them through one tree level at a time.
+A bounded training matrix is fitted in memory, a table of any size by MLlib; the resulting
+:class:`Forest` is a few small arrays that travel to the executors with the task and score
+batches of rows by stepping all of them through one tree level at a time.
 """
 
 from __future__ import annotations
@@ -10,6 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -44,11 +48,11 @@ def fit(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, bins: int
     forest has no trees and predicts the smoothed share of class 1.
     """
     y = np.asarray(y, dtype=np.float64)
-    share = (y.sum() + 0.5) / (len(y) + 1.0)
-    base, inner = float(np.log(share / (1.0 - share))), 2 ** depth - 1
+    inner = 2 ** depth - 1
+    none = _constant((y.sum() + 0.5) / (len(y) + 1.0), inner)
+    base = none.base
     if len(y) == 0 or y.min() == y.max():
-        return Forest(base, np.zeros((0, inner), np.int64), np.zeros((0, inner)),
-                      np.zeros((0, inner + 1)))
+        return none
     x = np.nan_to_num(np.asarray(x, dtype=np.float64), posinf=0.0, neginf=0.0)
     width = x.shape[1]
     cuts = np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], axis=0)
@@ -89,3 +93,35 @@ def fit(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, bins: int
         thresholds.append(threshold)
         leaves.append(value)
     return Forest(base, np.array(features), np.array(thresholds), np.array(leaves))
+
+
+def _constant(share: float, inner: int) -> Forest:
+    return Forest(float(np.log(share / (1.0 - share))), np.zeros((0, inner), np.int64), np.zeros((0, inner)),
+                  np.zeros((0, inner + 1)))
+
+
+def fit_table(rows: DataFrame, features: str, label: str, weight: str, trees: int = 60, depth: int = 4,
+              bins: int = 64, rate: float = 0.15) -> Forest:
+    """Fit trees to all rows of a table with arrays of finite features and 0/1 labels. As in
+    :func:`fit`, there are no trees without rows or with one class only."""
+    inner = 2 ** depth - 1
+    n, ones = (x or 0.0 for x in rows.agg(F.sum(weight), F.sum(F.col(weight) * F.col(label))).first())
+    if ones in (0, n):
+        return _constant((ones + 0.5) / (n + 1.0), inner)
+    model = GBTClassifier(featuresCol="_features", labelCol=label, weightCol=weight, maxIter=trees, maxDepth=depth,
+                          maxBins=bins, stepSize=rate, seed=7).fit(
+        rows.select(array_to_vector(features).alias("_features"), label, weight))
+    feature, threshold = np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf)
+    leaf = np.zeros((trees, inner + 1))
+    for k, (tree, share) in enumerate(zip(model.trees, model.treeWeights)):
+        open_nodes = [(0, tree._call_java("rootNode"))]
+        while open_nodes:
+            at, node = open_nodes.pop()
+            if at >= inner:
+                leaf[k, at - inner] = 2 * share * node.prediction()  # MLlib's margin is half the log odds
+            elif node.subtreeDepth():
+                feature[k, at], threshold[k, at] = node.split().featureIndex(), node.split().threshold()
+                open_nodes += [(2 * at + 1, node.leftChild()), (2 * at + 2, node.rightChild())]
+            else:  # an early leaf: every row goes left from here
+                open_nodes.append((2 * at + 1, node))
+    return Forest(0.0, feature, threshold, leaf)

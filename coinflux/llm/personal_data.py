@@ -24,12 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.llm import boosting
-from coinflux.llm.sampling import sample_rows
+from coinflux.llm.tables import written
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int,score:double,certain:boolean>>"
-#: Documents whose candidates train the trees, at most.
-TRAINING_DOCS = 20_000
+#: Distance of the scores that can be the threshold.
+STEP = 1 / 4096
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -158,31 +158,31 @@ class Model:
     threshold: float
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        training_docs: int = TRAINING_DOCS, precision: float = 0.99) -> Model:
-    """Learn from the cases in a bounded sample of documents. A fifth of the documents is held out to set the threshold: the
-    lowest score from which on the wanted share of candidates is positive; without one,
-    no candidate is added."""
+def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.99) -> Model:
+    """Learn from the cases of every document. Equal cases are one row with a weight. A fifth of
+    the documents is held out to set the threshold: the lowest score, in steps of ``STEP``, from
+    which on the wanted share of candidates is positive; without one, no candidate is added."""
 
     @F.pandas_udf("array<array<double>>")
     def described(texts: pd.Series) -> pd.Series:
         return pd.Series([cases(t) for t in texts.fillna("")], dtype=object)
 
-    chosen = docs.select(id_col, text_col).join(
-        F.broadcast(sample_rows(docs, id_col, training_docs)), id_col)
-    rows = (chosen.select(id_col, F.explode(described(text_col)).alias("x"))
-            .withColumn("held", F.pmod(F.xxhash64(id_col), F.lit(5)) == 0).toPandas())
-    rows = rows.assign(x=[tuple(x) for x in rows["x"]]).sort_values([id_col, "x"])
-    held = rows["held"].to_numpy(dtype=bool)
-    if not len(rows) or held.all():
-        return Model(boosting.fit(np.zeros((0, 1)), np.zeros(0)), np.inf)
-    x = np.array(rows["x"].tolist())
-    forest = boosting.fit(x[~held, :-1], x[~held, -1], trees=40, depth=3)
-    scores, truth = forest.predict(x[held, :-1]), x[held, -1]
-    order = np.argsort(-scores, kind="stable")
-    share = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero((share >= precision) & (np.diff(scores[order], append=-1) < 0))
-    return Model(forest, float(scores[order][good[-1]]) if len(good) else np.inf)
+    held = F.pmod(F.xxhash64(id_col), F.lit(5)) == 0
+    rows = written(docs.select(held.alias("held"), F.explode(described(text_col)).alias("x"))
+                   .groupBy("held", "x").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+                   .select("held", F.slice("x", 1, F.size("x") - 1).alias("x"), F.element_at("x", -1).alias("label"), "weight"))
+    forest = boosting.fit_table(rows.filter(~F.col("held")), "x", "label", "weight", trees=40, depth=3)
+
+    @F.pandas_udf("long")
+    def step(x: pd.Series) -> pd.Series:
+        return pd.Series(np.floor(forest.predict(np.stack(x)) / STEP).astype(np.int64) if len(x) else [], dtype="int64")
+
+    steps = (rows.filter("held").groupBy(step("x").alias("step"))
+             .agg(F.sum("weight").alias("all"), F.sum(F.col("weight") * F.col("label")).alias("true"))
+             .toPandas().sort_values("step", ascending=False))
+    good = steps["step"][steps["true"].cumsum() >= precision * steps["all"].cumsum()]
+    learnt = len(forest.feature) and len(good)
+    return Model(forest, float(good.iloc[-1] * STEP) if learnt else np.inf)
 
 
 def find_spans(text: str, model: Model) -> list[tuple[str, int, int, float, bool]]:

@@ -149,6 +149,26 @@ def test_loose_personal_data_is_found_and_look_alikes_are_not(spark):
     assert found("your order no. 377-555-0271 has left") == found("see version 377.555.0271") == []
 
 
+def test_personal_data_is_learnt_from_every_document(spark):
+    # made-up phone numbers for the test, in a third of many documents: those whose ids have the largest hashes
+    number = F.format_string("call me at +1 (377) 555-%04d tonight", F.col("id") % 10_000)
+    docs = spark.range(45_000).select(F.col("id").alias("doc_id"), F.when(F.xxhash64("id") > 3 * 10 ** 18, number).otherwise("none").alias("text"))
+    model = personal_data.fit(docs)
+    assert [x[0] for x in personal_data.find_spans("call me at (377) 555-0271 tonight", model)] == ["phone"]
+
+
+def test_boosted_trees_of_a_table(spark):
+    draw = np.random.default_rng(0)
+    x = draw.integers(0, 9, (3000, 3)).astype(float)
+    y = ((x[:, 0] > 4) ^ (x[:, 1] > 6)).astype(float)
+    rows = spark.createDataFrame([(a.tolist(), float(b), 1.0) for a, b in zip(x, y)], "x array<double>, y double, w double")
+    forest = boosting.fit_table(rows, "x", "y", "w", trees=20, depth=3)
+    assert ((forest.predict(x) > 0.5) == y).mean() > 0.99
+    one = boosting.fit_table(rows.filter("y = 1"), "x", "y", "w")
+    assert (one.predict(x) > 0.99).all()
+    assert boosting.fit_table(rows.limit(0), "x", "y", "w").predict(x)[0] == 0.5
+
+
 def test_boosted_trees_learn_and_handle_single_class():
     draw = np.random.default_rng(0)
     x = draw.normal(size=(3000, 5))
