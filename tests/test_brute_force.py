@@ -225,3 +225,12 @@ def test_nearest_events_match_brute_force(spark):
         before_k = [u for kk, u in evs if kk == k and u <= t]
         after_k = [u for kk, u in evs if kk == k and u >= t]
         assert got_k[i] == (max(before_k) if before_k else None, min(after_k) if after_k else None)
+
+
+def test_sweep_counts_all_events_for_points_without_a_time_and_drops_those_without_a_key(spark):
+    from coinflux.operators.sweep import sweep
+    p = spark.createDataFrame([(1, 1, 5), (2, 1, None), (3, None, 5), (4, 2, 7)], "id int, k int, t long")
+    e = spark.createDataFrame([(1, 3), (1, 5), (1, 5), (2, 9), (None, 5)], "k int, t long")
+    found = lambda **kw: sorted(tuple(r) for r in sweep(p, "t", e, "t", ["id"], {"n": (-2, 2)}, True, ranges=1, **kw).collect())
+    assert found() == [(1, 4, 5, 5), (2, 5, None, 3), (3, 4, 5, 5), (4, 4, 5, 9)]
+    assert found(match_keys=["k"]) == [(1, 3, 5, 5), (2, 3, None, 3), (4, 1, None, 9)]

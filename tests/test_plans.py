@@ -57,3 +57,11 @@ def test_label_aggregate_reuses_the_join_partitioning(shuffle_joins, sf001):
 def test_record_pairs_dedup_on_the_join_partitioning(shuffle_joins, sf001):
     plan = _plan(core.interval_join(shuffle_joins, sf001))
     assert plan.count("Exchange") == 2
+
+
+def test_nearest_tracks_take_one_sort_in_a_task_for_each_range(spark, sf001):
+    lines = _plan(analytics.nearest_track_per_hit(spark, sf001)).split("\n")
+    sorts = [i for i, line in enumerate(lines) if "Sort [" in line and "_t#" in line]
+    assert len(sorts) == 1
+    shuffle = next(line for line in lines[sorts[0]:] if "Exchange" in line)
+    assert "direct_shuffle_partition_id(_c#" in shuffle
