tolerance_scan: sweep over the tracks once, by distinct time

Symptom: tolerance_scan spilled to disk and ran its largest step twice.
Evidence: Over 0.08 GB of records it spilled 382 MB and shuffled 958 MB. The pairs and the matched tracks were summed up in two aggregates, and each repeated the sweep of 13 million rows, which carried all eight track fields.
Fix: One aggregate takes both figures from one sweep. Tracks of the same time share their counts, so the sweep carries the time and the number of tracks instead of the fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3059 -> 1716 s, shuffle 9.98 -> 7.10 GB, spill 0.92 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 85 -> 65 s, peak JVM execution memory of a task 1418 -> 470 MB; at 6 GB of input CPU 18898 -> 7922 s, shuffle 59.68 -> 42.43 GB, spill 40.64 -> 0.00 GB, read 6.26 -> 6.26 GB, longest task 96 -> 101 s, peak JVM execution memory of a task 1812 -> 638 MB; with hot keys, at 1 GB of input CPU 2767 -> 1448 s, shuffle 9.98 -> 7.10 GB, spill 1.14 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 73 -> 49 s, peak JVM execution memory of a task 1418 -> 470 MB.

@@ -142,39 +142,34 @@ def tolerance_scan(track_rows: DataFrame, hit_rows: DataFrame,
                    tolerances: list[int] | None = None) -> DataFrame:
     """Pairs, signal hits and matched tracks for each coincidence tolerance.
 
-    All pair-free: pairs per tolerance are summed from per-track window counts (one sweep
+    All pair-free: pairs per tolerance are summed from window counts of the tracks (one sweep
     with a window per tolerance); a hit is signal at a tolerance when its nearest track is
-    within it, and a track matched when its nearest hit is (nearest-event sweeps). The
-    per-tolerance figures come out of one aggregate and are unpivoted to one row each.
+    within it, and a track matched when its nearest hit is (nearest-event sweeps). Tracks of one
+    time have the same hits around them, so each track time is looked up once, and one aggregate
+    takes all figures of the tracks from that sweep. The per-tolerance figures are unpivoted to
+    one row each.
     """
     tols = sorted(tolerances or [10_000 * k for k in range(1, 11)])
     tracks = distinct_tracks(track_rows)
     hits = distinct_hit_keys(hit_rows)
-    trk_near = sweep(tracks, "t_ns", hits.select("t_ns"), "t_ns", [*TRACK_KEY, "t_ns"],
+    track_times = tracks.groupBy("t_ns").agg(F.count(F.lit(1)).alias("_tracks"))
+    trk_near = sweep(track_times, "t_ns", hits.select("t_ns"), "t_ns", ["t_ns", "_tracks"],
                      {f"_p{i}": (-t, t) for i, t in enumerate(tols)}, nearest=True)
-    pair_sums = trk_near.agg(*[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(len(tols))])
-
-    def nearest_distance(df):
-        return F.least(gap_ns("t_ns", "prev_t"), gap_ns("next_t", "t_ns"))
-
     hit_near = nearest_events(hits, "t_ns", tracks.select("t_ns"), "t_ns", [*HIT_KEY, "t_ns"])
-    hit_sums = hit_near.select(nearest_distance(hit_near).alias("_d")).agg(
+
+    distance = F.least(gap_ns("t_ns", "prev_t"), gap_ns("next_t", "t_ns")).alias("_d")
+    trk_sums = trk_near.select("*", distance).agg(
+        *[F.sum(F.col("_tracks") * F.col(f"_p{i}")).alias(f"_p{i}") for i in range(len(tols))],
+        *[F.sum(F.when(F.col("_d") <= t, F.col("_tracks"))).alias(f"_m{i}") for i, t in enumerate(tols)])
+    hit_sums = hit_near.select(distance).agg(
         *[F.count_if(F.col("_d") <= t).alias(f"_h{i}") for i, t in enumerate(tols)])
-    trk_sums = trk_near.select(nearest_distance(trk_near).alias("_d")).agg(
-        *[F.count_if(F.col("_d") <= t).alias(f"_m{i}") for i, t in enumerate(tols)])
-    # three one-row aggregates, combined by a union and a final aggregate (no join)
-    parts = [pair_sums, hit_sums, trk_sums]
-    cols = [c for part in parts for c in part.columns]
-    union = None
-    for part in parts:
-        filled = part.select(*[(F.col(c) if c in part.columns else F.lit(None).cast("long")).alias(c)
-                               for c in cols])
-        union = filled if union is None else union.unionByName(filled)
-    row = union.agg(*[F.max(c).alias(c) for c in cols])
+    # two one-row aggregates, combined by a union and a final aggregate (no join)
+    row = trk_sums.unionByName(hit_sums, allowMissingColumns=True)
+    row = row.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in row.columns])
     levels = F.array(*[F.struct(F.lit(t).cast("long").alias("tolerance_ns"),
-                                F.coalesce(F.col(f"_p{i}"), F.lit(0)).cast("long").alias("pairs"),
-                                F.col(f"_h{i}").cast("long").alias("signal_hits"),
-                                F.col(f"_m{i}").cast("long").alias("matched_tracks"))
+                                F.col(f"_p{i}").alias("pairs"),
+                                F.col(f"_h{i}").alias("signal_hits"),
+                                F.col(f"_m{i}").alias("matched_tracks"))
                        for i, t in enumerate(tols)])
     return row.select(F.explode(levels).alias("_l")).select("_l.*")
 

@@ -234,3 +234,24 @@ def test_sweep_counts_all_events_for_points_without_a_time_and_drops_those_witho
     found = lambda **kw: sorted(tuple(r) for r in sweep(p, "t", e, "t", ["id"], {"n": (-2, 2)}, True, ranges=1, **kw).collect())
     assert found() == [(1, 4, 5, 5), (2, 5, None, 3), (3, 4, 5, 5), (4, 4, 5, 9)]
     assert found(match_keys=["k"]) == [(1, 3, 5, 5), (2, 3, None, 3), (4, 1, None, 9)]
+
+
+def _timed(spark, times, floats=""):
+    """Rows of distinct records at the given nanosecond times; equal times come as several records."""
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t_ns long")
+    numbers = [f"cast(i AS float) AS {c}" for c in floats.split()] or ["i AS ix", "0 AS iy"]
+    return rows.selectExpr(*numbers, "t_ns div 1000000000 AS time_sec", "t_ns % 1000000000 AS time_nanosec", "t_ns")
+
+
+def test_tolerance_scan_counts_every_track_of_a_shared_time(spark):
+    from coinflux.operators.coincidence import tolerance_scan
+    rnd = random.Random(12)
+    hits = [10 ** 18 + rnd.randint(0, 10 ** 6) for _ in range(80)]
+    tracks = [10 ** 18 + rnd.randint(0, 10 ** 6) for _ in range(20)] + 15 * [10 ** 18 + 500_000] + [10 ** 18 - 10 ** 9]
+    trk = _timed(spark, tracks, "x y z vx vy vz")
+    got = sorted(tuple(r) for r in tolerance_scan(trk.union(trk), _timed(spark, hits), [0, 3_000, 40_000]).collect())
+    assert got == [(d, sum(abs(h - t) <= d for h in hits for t in tracks),
+                    sum(any(abs(h - t) <= d for t in tracks) for h in hits),
+                    sum(any(abs(h - t) <= d for h in hits) for t in tracks)) for d in (0, 3_000, 40_000)]
+    none = tolerance_scan(trk.limit(0), _timed(spark, hits), [0, 3_000])
+    assert sorted(tuple(r) for r in none.collect()) == [(0, 0, 0, 0), (3_000, 0, 0, 0)]

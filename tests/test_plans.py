@@ -65,3 +65,8 @@ def test_nearest_tracks_take_one_sort_in_a_task_for_each_range(spark, sf001):
     assert len(sorts) == 1
     shuffle = next(line for line in lines[sorts[0]:] if "Exchange" in line)
     assert "direct_shuffle_partition_id(_c#" in shuffle
+
+
+def test_tolerance_scan_evaluates_each_sweep_once(spark, sf001):
+    plan = _plan(analytics.tolerance_scan(spark, sf001))
+    assert plan.count("Scan ExistingRDD") == 4  # two sweeps, each with its rows and their summary
