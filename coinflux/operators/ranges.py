nearest_track_per_hit: count in finer ranges of time and find them faster

Symptom: On ten times the records, nearest_track_per_hit still spilled while it counted the tracks around the hits.
Evidence: Over 0.79 GB in 80 tasks that step spilled 18421 MB of memory, 464 MB on disk. Each task held its rows twice: sorted, and again as one whole range. Finer ranges alone would be slow, because the conditions that find a row's range grow too long for the JVM to compile: 30 million rows took 0.6 s with 80 ranges and 8.2 s with 160.
Fix: A task now counts its rows in four ranges, one after the other, so it holds only one of them twice. Spark's Bucketizer finds the range of a row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1574 -> 950 s, shuffle 5.84 -> 5.49 GB, spill 0.07 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 973 -> 470 MB; at 6 GB of input CPU 10100 -> 5146 s, shuffle 35.18 -> 32.69 GB, spill 48.85 -> 0.42 GB, read 3.13 -> 3.13 GB, longest task 68 -> 15 s, peak JVM execution memory of a task 2919 -> 839 MB; with hot keys, at 1 GB of input CPU 1571 -> 1058 s, shuffle 5.84 -> 5.49 GB, spill 0.09 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 1007 -> 470 MB.

@@ -5,11 +5,14 @@ that each fit one task, with a small per-range summary carrying state across ran
 edges. The range of a row must be the same wherever the plan is evaluated, since the rows
 and the summary are computed in different branches; so the cut points are computed once,
 as approximate quantiles of the sort value (``n - 1`` numbers), and each row's range is
-found by a binary search over them in a column expression.
+found by a binary search over them.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +66,13 @@ def with_range(df: DataFrame, value: Column, ranges: int | None = None,
     checkpoint_root(df.sparkSession)
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df = df.checkpoint(eager=True)
-    return df.withColumn(name, range_index(value, cut_points(df, value, n)))
+    cuts = cut_points(df, value, n)
+    if not cuts:
+        return df.withColumn(name, F.lit(0))
+    # conditions for more than a hundred cuts make a method too long for the JVM to compile
+    found = Bucketizer(splits=[-math.inf, *map(float, cuts), math.inf], inputCol="_value", outputCol=name).transform(
+        df.withColumn("_value", F.coalesce(value.cast("double"), F.lit(math.inf))))
+    return found.withColumn(name, F.col(name).cast("int")).drop("_value")
 
 
 def in_reach(df: DataFrame, t: str, cuts: list[int], before: int, after: int) -> DataFrame:

@@ -2,6 +2,7 @@
 scans, and aggregates that reuse the join's partitioning."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from coinflux.plans import analytics, core
 
@@ -59,7 +60,7 @@ def test_record_pairs_dedup_on_the_join_partitioning(shuffle_joins, sf001):
     assert plan.count("Exchange") == 2
 
 
-def test_nearest_tracks_take_one_sort_in_a_task_for_each_range(spark, sf001):
+def test_nearest_tracks_take_one_sort_of_evenly_dealt_ranges(spark, sf001):
     lines = _plan(analytics.nearest_track_per_hit(spark, sf001)).split("\n")
     sorts = [i for i, line in enumerate(lines) if "Sort [" in line and "_t#" in line]
     assert len(sorts) == 1
@@ -70,3 +71,14 @@ def test_nearest_tracks_take_one_sort_in_a_task_for_each_range(spark, sf001):
 def test_tolerance_scan_evaluates_each_sweep_once(spark, sf001):
     plan = _plan(analytics.tolerance_scan(spark, sf001))
     assert plan.count("Scan ExistingRDD") == 4  # two sweeps, each with its rows and their summary
+
+
+def test_many_ranges_keep_the_plan_short_and_the_order(spark):
+    from coinflux.operators.ranges import with_range
+    times = [10 ** 18 + 1000 * i for i in range(3000)] + 50 * [10 ** 18 + 700_000] + [None, -2 ** 63, 2 ** 63 - 1]
+    found = with_range(spark.createDataFrame([(t,) for t in times], "t long"), F.col("t"), 300)
+    assert _plan(found).count("CASE WHEN") == 0
+    rows = sorted(found.collect(), key=lambda r: 2 ** 63 if r.t is None else r.t)
+    in_order = [r["_c"] for r in rows]
+    assert in_order == sorted(in_order) and in_order[-1] == in_order[-2]  # rows without a time are in the last range
+    assert 200 < len(set(in_order)) <= 300 and len({r["_c"] for r in rows if r.t == 10 ** 18 + 700_000}) == 1
